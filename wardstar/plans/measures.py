@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardstar.operators import readmission as R
 from wardstar.operators.current import current_encounters
+from wardstar.plans.sql_common import CURRENT_STAYS, READMISSION_FLAGS, with_ctes
 from wardstar.sources import Extracts
 
 AS_OF = "2025-12-31"
@@ -24,3 +25,14 @@ def flag_readmissions(spark: SparkSession, root: str) -> DataFrame:
     """One row per index stay with its 30-day unplanned readmission flag."""
     enc = current_encounters(Extracts(spark, root)["encounter"])
     return R.flag_readmissions(enc).select("encounter_id", "patient_id", "discharge_date", "readmitted")
+
+
+READMISSION_RATE_SQL = with_ctes(CURRENT_STAYS, READMISSION_FLAGS) + """
+SELECT facility_id, count(*) AS index_stays, count(*) FILTER (WHERE readmitted) AS readmissions,
+       CAST(count(*) FILTER (WHERE readmitted) AS DOUBLE) / nullif(count(*), 0) AS readmission_rate
+FROM flags WHERE discharge_date + INTERVAL 30 DAY <= DATE '2025-12-31' GROUP BY facility_id
+"""
+
+FLAG_READMISSIONS_SQL = with_ctes(CURRENT_STAYS, READMISSION_FLAGS) + """
+SELECT encounter_id, patient_id, discharge_date, readmitted FROM flags
+"""
