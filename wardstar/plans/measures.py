@@ -1,16 +1,26 @@
-"""Measure jobs over the raw extracts."""
+"""Measure, period and join jobs over the raw extracts under ``root``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstar.functions import month_str
+from wardstar.operators import joins as J
+from wardstar.operators import measures as M
+from wardstar.operators import periods as P
 from wardstar.operators import readmission as R
+from wardstar.operators.builders import fill_drg_weight
 from wardstar.operators.current import current_encounters
-from wardstar.plans.sql_common import CURRENT_STAYS, READMISSION_FLAGS, with_ctes
+from wardstar.plans.sql_common import (
+    ACCEPTED_PATIENTS, CURRENT_BOOKINGS, CURRENT_STAYS, DISTINCT_VISITS, LOCATIONS, LOOKUPS, READMISSION_FLAGS,
+    with_ctes,
+)
+from wardstar.plans.warehouse import AS_OF, FIRST_MONDAY, LAST_MONDAY, Warehouse
 from wardstar.sources import Extracts
 
-AS_OF = "2025-12-31"
+
+# ---------------------------------------------------------------- readmissions
 
 
 def readmission_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -27,6 +37,286 @@ def flag_readmissions(spark: SparkSession, root: str) -> DataFrame:
     return R.flag_readmissions(enc).select("encounter_id", "patient_id", "discharge_date", "readmitted")
 
 
+# ---------------------------------------------------------------- stays and money
+
+
+def length_of_stay(spark: SparkSession, root: str) -> DataFrame:
+    """Average stay in midnights per facility and discharge month, with observed over expected days."""
+    return M.length_of_stay(Warehouse(spark, root).enc)
+
+
+def case_mix_index(spark: SparkSession, root: str) -> DataFrame:
+    """Mean DRG weight of discharged stays per facility and discharge month."""
+    wh = Warehouse(spark, root)
+    return M.case_mix_index(fill_drg_weight(wh.enc, wh.lookups))
+
+
+def encounter_financials(spark: SparkSession, root: str) -> DataFrame:
+    """Charges, payments, adjustments and net revenue per facility and payer."""
+    return M.encounter_financials(Warehouse(spark, root).enc)
+
+
+def payer_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Each payer's share of a facility's discharged stays and net revenue."""
+    return M.payer_mix(Warehouse(spark, root).enc)
+
+
+def top_drgs(spark: SparkSession, root: str) -> DataFrame:
+    """Top five DRGs by discharged stays per facility, codes with at least ten stays."""
+    return M.top_drgs(Warehouse(spark, root).enc, 5, 10)
+
+
+def hierarchy_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Net revenue subtotals over facility, year, quarter and month with a level marker."""
+    return M.hierarchy_totals(Warehouse(spark, root).revenue)
+
+
+# ---------------------------------------------------------------- emergency department
+
+
+def ed_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Visits and exact mean, median and 90th-percentile minutes per facility and acuity."""
+    return M.ed_throughput(Warehouse(spark, root).accepted_ed_visits)
+
+
+def ed_throughput_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 90th-percentile minutes from a bounded mergeable histogram (within 0.5%)."""
+    return M.ed_throughput_approx(Warehouse(spark, root).accepted_ed_visits, 0.01)
+
+
+def ed_disposition(spark: SparkSession, root: str) -> DataFrame:
+    """Disposition shares per facility and arrival month."""
+    return M.ed_disposition(Warehouse(spark, root).ed_visits)
+
+
+def rolling_ed_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing seven-day arrivals per facility over every calendar day, empty days as zero."""
+    visits = Warehouse(spark, root).ed_visits
+    per_day = visits.groupBy("facility_id", F.col("arrival_date").alias("day")).agg(F.count("*").alias("arrivals"))
+    spine = visits.select("facility_id").distinct().select(
+        "facility_id", F.explode(F.sequence(F.to_date(F.lit("2024-01-01")), F.to_date(F.lit("2025-12-31")))).alias(
+            "day"))
+    daily = spine.join(per_day, ["facility_id", "day"], "left").withColumn(
+        "arrivals", F.coalesce(F.col("arrivals"), F.lit(0)).cast("long"))
+    return P.rolling_window(daily, "facility_id", "day", "arrivals", 7).select(
+        "facility_id", "day", "arrivals", "arrivals_7d", "mean_7d")
+
+
+# ---------------------------------------------------------------- clinics
+
+
+def appointment_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Completed, cancelled and late-cancelled shares and no-show rate per clinic and month."""
+    return M.appointment_outcomes(Warehouse(spark, root).appts)
+
+
+def appointment_waits(spark: SparkSession, root: str) -> DataFrame:
+    """Booking-to-visit days and check-in delay of completed visits per clinic and type."""
+    return M.appointment_waits(Warehouse(spark, root).appts)
+
+
+def provider_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Completed visits, planned minutes and distinct patients per provider."""
+    wh = Warehouse(spark, root)
+    return M.provider_workload(wh.appts, wh.raw["provider"])
+
+
+def access_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Third-next-available days per clinic in 2025 and the share within 14 days."""
+    return M.access_summary(Warehouse(spark, root).tna, 2025, 14)
+
+
+# ---------------------------------------------------------------- beds, devices, infections, surveys
+
+
+def bed_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Occupied over staffed bed-days, average census and days over capacity per unit and month."""
+    return M.bed_occupancy(Warehouse(spark, root).census)
+
+
+def device_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Device days over patient days per unit, month and device type."""
+    wh = Warehouse(spark, root)
+    return M.device_utilization(wh.census, wh.device_days)
+
+
+def infection_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Device-associated infections per 1,000 device days and others per 10,000 patient days."""
+    wh = Warehouse(spark, root)
+    return M.infection_rate(wh.infections, wh.census, wh.device_days, wh.lookups, wh.raw["care_site"])
+
+
+def survey_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Responses, top-box rate, mean score and score counts per instrument and domain."""
+    return M.survey_scores(Warehouse(spark, root).survey)
+
+
+# ---------------------------------------------------------------- receivables and revenue periods
+
+
+def ar_aging(spark: SparkSession, root: str) -> DataFrame:
+    """Receivables per aging bucket and facility at the 2025-12-31 month end."""
+    return M.ar_aging(Warehouse(spark, root).ar, "2025-12-31")
+
+
+def days_in_ar(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end balance over average daily net revenue of the trailing 90 days."""
+    wh = Warehouse(spark, root)
+    return M.days_in_ar(wh.ar, wh.revenue, 90)
+
+
+def period_to_date_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Month-, quarter-, year- and fiscal-year-to-date net revenue per facility and day."""
+    rev = Warehouse(spark, root).revenue
+    return P.period_to_date(rev, "facility_id", "revenue_date", "net_patient_revenue", 7)
+
+
+def prior_period_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue against the prior month and the same month last year."""
+    rev = Warehouse(spark, root).revenue
+    monthly = rev.groupBy("facility_id", month_str("revenue_date").alias("month")).agg(
+        F.sum("net_patient_revenue").cast("decimal(28,2)").alias("revenue"))
+    spine = P.month_spine(rev.select("facility_id").distinct(), "2024-01-01", "2025-12-01")
+    dense = spine.join(monthly, ["facility_id", "month"], "left")
+    return P.prior_period(dense, "facility_id", "revenue").withColumn(
+        "prior_month", F.col("prior_month").cast("decimal(28,2)")).withColumn(
+        "prior_year", F.col("prior_year").cast("decimal(28,2)"))
+
+
+def period_end_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Closing receivables per facility and quarter: the quarter's last snapshot, summed over payers."""
+    return P.period_end_value(Warehouse(spark, root).ar, "facility_id", "snapshot_date", "ar_balance")
+
+
+# ---------------------------------------------------------------- patients
+
+
+def patient_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Visits and distinct patients by sex and ten-year age band at the visit."""
+    wh = Warehouse(spark, root)
+    return M.patient_volume(M.visit_rows(wh.enc, wh.ed_visits, wh.appts), wh.patients)
+
+
+def patient_volume_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Visits and approximate distinct patients per facility and month (HyperLogLog++)."""
+    wh = Warehouse(spark, root)
+    return M.patient_volume_approx(M.visit_rows(wh.enc, wh.ed_visits, wh.appts), 0.01)
+
+
+def patient_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """One timeline of stays, emergency visits, bookings and infections per patient."""
+    wh = Warehouse(spark, root)
+    return J.patient_timeline(wh.enc, wh.ed_visits, wh.appts, wh.infections)
+
+
+def setting_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Patients seen in 2025 as inpatients, in the emergency department, or both."""
+    wh = Warehouse(spark, root)
+    inp = wh.enc.filter(F.year("admit_dt") == 2025)
+    ed = wh.ed_visits.filter(F.year("arrival_dt") == 2025)
+    return J.setting_overlap(inp, ed, "inpatient", "ed").select("patient_id", "in_inpatient", "in_ed", "setting")
+
+
+def patient_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Stays of female patients aged 65 to 79 at 2025-12-31 living in ZIP 85000 to 85999."""
+    wh = Warehouse(spark, root)
+    cohort = J.patient_cohort(wh.patients, AS_OF, "F", 65, 79, 85000, 85999).select("patient_id", "age")
+    return wh.enc.join(cohort, "patient_id", "inner").select("encounter_id", "patient_id", "age")
+
+
+def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Stable integer keys for patients: those known before 2025 first, then the rest after them."""
+    wh = Warehouse(spark, root)
+    first_seen = wh.raw["patient"].groupBy(F.rtrim("patient_id").alias("patient_id")).agg(
+        F.min("updated_at").alias("first_seen"))
+    members = wh.patients.select("patient_id")
+    earlier = members.join(first_seen.filter(F.col("first_seen") < F.lit("2025-01-01").cast("timestamp_ntz")),
+                           "patient_id", "left_semi")
+    existing = J.number_in_order(earlier, "patient_id", name="patient_key")
+    return J.assign_surrogate_keys(members, existing)
+
+
+# ---------------------------------------------------------------- slices and joins
+
+
+def slice_period(spark: SparkSession, root: str) -> DataFrame:
+    """Current stays discharged in the third quarter of 2025."""
+    enc = Warehouse(spark, root).enc
+    return J.slice_period(enc, "discharge_date", "2025-07-01", "2025-09-30").select(
+        "encounter_id", "facility_id", "discharge_date")
+
+
+def slice_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Completed visits at facility F01's clinics with family medicine providers."""
+    wh = Warehouse(spark, root)
+    return J.slice_attributes(wh.appts, wh.raw["care_site"], wh.raw["provider"], "F01", "Family Medicine").select(
+        "appt_id", "clinic_id", "provider_id", "appt_date")
+
+
+def star_join_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Stays with facility, payer and provider attributes (required) and service line and DRG (optional)."""
+    wh = Warehouse(spark, root)
+    return J.star_join_encounters(wh.enc, wh.raw["care_site"], wh.lookups, wh.raw["provider"]).select(
+        "encounter_id", "facility_name", "payer", "specialty", "service_line", "drg_name")
+
+
+def snowflake_tna_facility(spark: SparkSession, root: str) -> DataFrame:
+    """Access snapshot rows with the facility reached through their clinic."""
+    wh = Warehouse(spark, root)
+    return J.snowflake_facility(wh.tna, wh.raw["care_site"], "clinic_id").select(
+        "snapshot_date", "clinic_id", "appt_type_id", "facility_id", "facility_name", "tna_days")
+
+
+def calendar_roles(spark: SparkSession, root: str) -> DataFrame:
+    """Stays with calendar attributes of their admit date and of their discharge date."""
+    wh = Warehouse(spark, root)
+    return J.calendar_roles(wh.enc, wh.calendar, {"admit": "admit_date", "discharge": "discharge_date"}).select(
+        "encounter_id", "admit_year", "admit_month_name", "admit_is_weekend", "discharge_year",
+        "discharge_month_name", "discharge_is_weekend")
+
+
+def survey_context(spark: SparkSession, root: str) -> DataFrame:
+    """Survey responses with patient, provider and payer of the linked stay, else the linked booking."""
+    wh = Warehouse(spark, root)
+    return J.survey_context(wh.responses, wh.enc, wh.appts)
+
+
+def drill_across_facility_day(spark: SparkSession, root: str) -> DataFrame:
+    """Admissions, ED arrivals, completed visits and infections per facility and day."""
+    wh = Warehouse(spark, root)
+    by = ["facility_id", "activity_date"]
+    measures = {
+        "admissions": wh.enc.groupBy("facility_id", F.col("admit_date").alias("activity_date")).agg(
+            F.count("*").alias("admissions")),
+        "ed_arrivals": wh.ed_visits.groupBy("facility_id", F.col("arrival_date").alias("activity_date")).agg(
+            F.count("*").alias("ed_arrivals")),
+        "completed_visits": wh.appts.filter(F.col("status") == "Completed").groupBy(
+            "facility_id", F.col("appt_date").alias("activity_date")).agg(F.count("*").alias("completed_visits")),
+        "infections": wh.infections.groupBy("facility_id", F.col("event_date").alias("activity_date")).agg(
+            F.count("*").alias("infections")),
+    }
+    return J.drill_across(measures, by)
+
+
+def snapshot_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each completed booking with the access snapshot of its clinic and type in force on its date."""
+    wh = Warehouse(spark, root)
+    probes = wh.appts.filter(F.col("status") == "Completed").select("appt_id", "clinic_id", "appt_type_id",
+                                                                     "appt_date")
+    out = J.snapshot_as_of(probes, "appt_date", wh.tna, ["clinic_id", "appt_type_id"], ["tna_days"],
+                           FIRST_MONDAY, LAST_MONDAY)
+    return out.select("appt_id", "appt_date", "snapshot_date", "tna_days")
+
+
+def attribute_infections(spark: SparkSession, root: str) -> DataFrame:
+    """Each infection event with the stay that contains it (latest admission wins), or null."""
+    wh = Warehouse(spark, root)
+    return J.attribute_infections(wh.raw["infection_event"].dropDuplicates(["infection_event_id"]), wh.enc)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
 READMISSION_RATE_SQL = with_ctes(CURRENT_STAYS, READMISSION_FLAGS) + """
 SELECT facility_id, count(*) AS index_stays, count(*) FILTER (WHERE readmitted) AS readmissions,
        CAST(count(*) FILTER (WHERE readmitted) AS DOUBLE) / nullif(count(*), 0) AS readmission_rate
