@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions import month_str
 from wardstar.operators import joins as J
+from wardstar.operators import los_model
 from wardstar.operators import measures as M
 from wardstar.operators import periods as P
 from wardstar.operators import readmission as R
@@ -318,6 +319,13 @@ def attribute_infections(spark: SparkSession, root: str) -> DataFrame:
     return J.attribute_infections(wh.raw["infection_event"].dropDuplicates(["infection_event_id"]), wh.enc)
 
 
+def expected_los_model(spark: SparkSession, root: str) -> DataFrame:
+    """Expected stay per current stay from DRG, age band and sex, fitted on stays discharged before
+    2025-07-01 (later discharges are held out to measure the error)."""
+    wh = Warehouse(spark, root)
+    return los_model.expected_los(wh.enc, wh.patients, "2025-07-01")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 
