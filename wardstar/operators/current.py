@@ -3,7 +3,7 @@
 The feeds carry several versions per record (an admission row, later a discharge
 row; a booking, a reschedule, an outcome) plus exact repeats. The current version
 is the one with the greatest sequence. It is picked with one aggregation per key
-(``max_by`` over a struct), which combines map-side before the shuffle, so a key
+(``max_by`` per column), which combines map-side before the shuffle, so a key
 that holds a large share of the rows never lands whole in one task.
 """
 
@@ -17,13 +17,15 @@ from wardstar.model import APPT_STATUSES, DISPOSITIONS, ENCOUNTER_TYPES, INSTRUM
 
 
 def latest_by(df: DataFrame, key: Column, order: str, key_name: str) -> DataFrame:
-    """One row per key value: the row with the greatest ``order`` (ties are identical copies)."""
-    other = [c for c in df.columns]
-    packed = F.struct(*[F.col(c) for c in other])
-    return (
-        df.groupBy(key.alias(key_name))
-        .agg(F.max_by(packed, F.col(order)).alias("_row"))
-        .select(key_name, *[F.col(f"_row.{c}").alias(c) for c in other if c != key_name])
+    """One row per key value: the row with the greatest ``order`` (ties are identical copies).
+
+    Each column is its own ``max_by`` aggregate, all picking the row of the
+    greatest sequence. Aggregates whose column a job never uses are pruned by
+    the optimizer, so the scan reads only the columns the job needs.
+    """
+    others = [c for c in df.columns if c != key_name]
+    return df.groupBy(key.alias(key_name)).agg(
+        *[(F.max(order) if c == order else F.max_by(c, order)).alias(c) for c in others]
     )
 
 
