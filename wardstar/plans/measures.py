@@ -326,6 +326,12 @@ def expected_los_model(spark: SparkSession, root: str) -> DataFrame:
     return los_model.expected_los(wh.enc, wh.patients, "2025-07-01")
 
 
+def expected_los_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out mean absolute error of the stay-length model next to that of the training mean."""
+    wh = Warehouse(spark, root)
+    return los_model.held_out_error(los_model.expected_los(wh.enc, wh.patients, "2025-07-01"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 
