@@ -82,3 +82,19 @@ def test_expected_los_covers_every_current_stay(spark, data_dir):
         "SELECT count(DISTINCT rtrim(encounter_id)) FROM encounter").fetchone()[0]
     assert out.count() == n_current
     assert out.filter(F.col("expected_los_days").isNull()).count() == 0
+
+
+def test_bucketed_selection_is_exact_on_ties_skew_and_odd_values(spark):
+    from wardstar.operators.sketches import exact_quantiles
+
+    rnd = random.Random(11)
+    hot = [round(rnd.expovariate(0.01), 3) for _ in range(5000)] + [42.0] * 700 + [0.0] * 30 + [-3.5, -1e-3]
+    rows = [("hot", v) for v in hot] + [("one", 7.0), ("two", 1.0), ("two", 4.0), ("nulls", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    qs = {"p0": 0.0, "p37": 0.37, "p50": 0.5, "p90": 0.9, "p100": 1.0}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", qs).collect()}
+    want = {r.g: r for r in df.groupBy("g").agg(*[F.percentile("v", p).alias(n) for n, p in qs.items()]).collect()}
+    assert set(got) == {"hot", "one", "two"} and want["nulls"]["p50"] is None
+    for g in got:
+        for name in qs:
+            assert abs(got[g][name] - want[g][name]) <= 1e-9 * max(1.0, abs(want[g][name])), (g, name)

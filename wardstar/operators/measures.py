@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wardstar.functions import age_years, minutes_between, month_str, ratio
 from wardstar.model import DEVICE_TYPES
 from wardstar.operators.current import filled_net_revenue, is_discharged
-from wardstar.operators.sketches import approx_quantiles
+from wardstar.operators.sketches import approx_quantiles, exact_quantiles
 
 
 def los_days() -> Column:
@@ -76,14 +76,20 @@ def closed_minutes(visits: DataFrame) -> DataFrame:
 
 
 def ed_throughput(accepted_visits: DataFrame) -> DataFrame:
+    """Visits and exact mean, median and 90th-percentile minutes of closed visits.
+
+    Minutes are near-continuous, so the percentiles use the two-pass bucketed
+    selection instead of an aggregate that holds every distinct value of a group.
+    """
     v = closed_minutes(accepted_visits)
-    return v.groupBy("facility_id", "esi_acuity").agg(
+    counts = v.groupBy("facility_id", "esi_acuity").agg(
         F.count("*").alias("visits"),
         F.count("minutes").alias("closed_visits"),
         F.avg("minutes").alias("mean_minutes"),
-        F.percentile("minutes", 0.5).alias("median_minutes"),
-        F.percentile("minutes", 0.9).alias("p90_minutes"),
     )
+    q = exact_quantiles(v, ["facility_id", "esi_acuity"], "minutes", {"median_minutes": 0.5, "p90_minutes": 0.9})
+    return counts.join(q, ["facility_id", "esi_acuity"], "left").select(
+        "facility_id", "esi_acuity", "visits", "closed_visits", "mean_minutes", "median_minutes", "p90_minutes")
 
 
 def ed_throughput_approx(accepted_visits: DataFrame, rel_err: float = 0.01) -> DataFrame:

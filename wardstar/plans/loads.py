@@ -184,6 +184,12 @@ FACT_LAYOUT = {
 }
 
 
+# Dimensions whose size is fixed by the reference extracts or the calendar, written as one file.
+FIXED_DIMENSIONS = frozenset({"DimDate", "DimFacility", "DimUnit", "DimClinic", "DimProvider", "DimPayer",
+                              "DimServiceLine", "DimAppointmentType", "DimInfectionType", "DimSurveyDomain",
+                              "DimDRG"})
+
+
 def load_warehouse_full(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh: validate, quarantine, build and publish all 22 tables as a new version.
 
@@ -197,7 +203,7 @@ def load_warehouse_full(spark: SparkSession, root: str) -> DataFrame:
                            ("providers", wh.providers_split[1]), ("patients", wh.patients_split[1])]:
         write_plain(rejected, f"{out}/quarantine/{name}")
     tables = star_tables(wh)
-    base = TB.publish(spark, out, tables, FACT_LAYOUT)
+    base = TB.publish(spark, out, tables, FACT_LAYOUT, FIXED_DIMENSIONS)
     counts = None
     for name in tables:
         part = spark.read.parquet(f"{base}/{name}").agg(F.count("*").alias("rows_written")).select(

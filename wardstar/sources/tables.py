@@ -137,9 +137,13 @@ def _months_between(start: str, end: str) -> list[tuple[int, int]]:
 
 
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-            layout: dict[str, tuple[str, tuple[str, ...]]]) -> str:
+            layout: dict[str, tuple[str, tuple[str, ...]]], small: frozenset[str] = frozenset()) -> str:
     """Write every table into a new version folder, then point ``current`` at it.
 
+    Facts follow ``layout`` (month partitions, sorted files); tables named in
+    ``small`` (fixed-size dimensions) are written as one file; the rest keep
+    their partitioning.
+
     Readers resolve ``current`` first, so they switch to the new version only
     after all tables are written; a failure leaves the previous version current.
     """
@@ -149,8 +153,10 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
         if name in layout:
             date_col, sort_by = layout[name]
             write_clustered(df, f"{base}/{name}", date_col, sort_by)
-        else:
+        elif name in small:
             df.coalesce(1).write.mode("overwrite").parquet(f"{base}/{name}")
+        else:
+            df.write.mode("overwrite").parquet(f"{base}/{name}")
     pointer = spark.range(1).select(F.lit(base).alias("path"), F.current_timestamp().alias("published_at"))
     pointer.coalesce(1).write.mode("overwrite").json(f"{root}/current")
     return base
