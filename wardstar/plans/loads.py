@@ -129,7 +129,7 @@ def bi_mart(wh: Warehouse) -> DataFrame:
 
 def publish_bi_mart(spark: SparkSession, root: str) -> DataFrame:
     """Export the flat stay mart as Parquet for a BI import and return what was written."""
-    mart = bi_mart(Warehouse(spark, root))
+    mart = bi_mart(Warehouse(spark, root, reuse_stays=True))
     path = write_plain(mart, f"{fresh_dir(spark, 'bi-mart')}/stays")
     return read_table(spark, path, mart.schema)
 
@@ -197,7 +197,7 @@ def load_warehouse_full(spark: SparkSession, root: str) -> DataFrame:
     children of rejected facilities are rejected with them. Returns the rows
     written per table, counted from the published files.
     """
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, root, reuse_stays=True)
     out = fresh_dir(spark, "warehouse")
     for name, rejected in [("locations", wh.locations_split[1]), ("lookups", wh.lookups_split[1]),
                            ("providers", wh.providers_split[1]), ("patients", wh.patients_split[1])]:

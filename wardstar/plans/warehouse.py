@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardstar.operators import builders as B
 from wardstar.operators import current as C
+from wardstar.session import fresh_dir
 from wardstar.sources import Extracts
 
 # Reporting parameters of the warehouse: the period its periodic facts cover and
@@ -31,14 +32,24 @@ FISCAL_START_MONTH = 7
 class Warehouse:
     """Lazily built star tables over the raw extracts under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of: str = AS_OF):
+    def __init__(self, spark: SparkSession, root: str, as_of: str = AS_OF, reuse_stays: bool = False):
+        """``reuse_stays`` writes the current stays once to the shared folder, for jobs that read
+        them several times: each later read is a pruned columnar scan instead of another shuffle
+        of the whole change feed."""
         self.spark, self.root, self.as_of = spark, root, as_of
+        self.reuse_stays = reuse_stays
         self.raw = Extracts(spark, root)
 
+    def _written(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{fresh_dir(self.spark, name)}/data"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     # ---- cleaned feeds
     @cached_property
     def enc(self) -> DataFrame:
-        return C.current_encounters(self.raw["encounter"])
+        enc = C.current_encounters(self.raw["encounter"])
+        return self._written(enc, "current-stays") if self.reuse_stays else enc
 
     @cached_property
     def appts(self) -> DataFrame:
