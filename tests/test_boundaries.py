@@ -181,7 +181,7 @@ def test_infection_rate_zero_with_exposure_and_null_without(spark):
 def test_zip_prefix_keeps_leading_zero(spark):
     pats = spark.createDataFrame([("P1", "F", d("1950-06-01"), 2134)] * 5,
                                  "patient_id string, sex string, birth_date date, zip int")
-    out = Q.generalize_patients(pats, "2025-12-31", "salt", 5).collect()
+    out = Q.generalize_patients(pats, "2025-12-31", "salt", 5).collect()   # "salt" is a made-up test secret
     assert {r.zip3 for r in out} == {"021"} and {r.age_band for r in out} == {"75-79"}
     assert Q.generalize_patients(pats.limit(4), "2025-12-31", "salt", 5).count() == 0
 

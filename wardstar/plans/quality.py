@@ -62,7 +62,7 @@ def check_unique_natural(spark: SparkSession, root: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """Orphan references across the raw extracts (null references pass)."""
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, root, reuse_stays=True)
     raw = wh.raw
     sites = raw["care_site"].select(rtrim("site_id").alias("k"), rtrim("site_level").alias("level"))
     fac = sites.filter(F.col("level") == "facility").select("k")
@@ -164,9 +164,16 @@ def apply_defaults(spark: SparkSession, root: str) -> DataFrame:
     return Q.apply_defaults(responses, Q.STAR_DEFAULTS["FactSurveyResponse"])
 
 
+# Session setting that holds the pseudonymisation secret; the fallback is the published
+# demonstration value and must be replaced by a managed secret in production.
+PSEUDONYM_SECRET_CONF = "wardstar.pseudonym.secret"
+DEMO_SECRET = "s3cret"
+
+
 def generalize_patients(spark: SparkSession, root: str) -> DataFrame:
     """De-identified patients with groups smaller than five suppressed."""
-    return Q.generalize_patients(Warehouse(spark, root).patients, AS_OF, "s3cret", 5)
+    secret = spark.conf.get(PSEUDONYM_SECRET_CONF, DEMO_SECRET)
+    return Q.generalize_patients(Warehouse(spark, root).patients, AS_OF, secret, 5)
 
 
 def read_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -177,7 +184,7 @@ def read_extract(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_batch(spark: SparkSession, root: str) -> DataFrame:
     """Current stays split into accepted and rejected with reasons; writes both, and the surveys
     linked to rejected stays as rejected too."""
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, root, reuse_stays=True)
     raw = wh.raw
     verdicts = Q.quarantine_stays(wh.enc, raw["patient"], raw["provider"], raw["care_site"], raw["code_list"])
     out = fresh_dir(spark, "quarantine-stays")
