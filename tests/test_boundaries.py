@@ -241,3 +241,23 @@ def test_exact_median_interpolates(spark):
     assert (r.visits, r.closed_visits, r.median_minutes) == (3, 2, 15.0)
     assert abs(r.p90_minutes - 19.0) < 1e-9
     assert isinstance(r.mean_minutes, float) and Decimal(str(r.mean_minutes)) == Decimal("15.0")
+
+
+def test_subtotals_rollup_levels_and_cube_ids(spark):
+    df = spark.createDataFrame([("F1", 2024, 1, Decimal("1.00")), ("F1", 2025, 1, Decimal("2.00")),
+                                ("F2", 2024, 2, Decimal("4.00"))], "f string, y int, q int, v decimal(18,2)")
+    roll = M.subtotals(df, ["f", "y", "q"], {"v": F.sum("v")})
+    got = {(r.level, r.f, r.y, r.q): r.v for r in roll.collect()}
+    assert got[(3, None, None, None)] == Decimal("7.00") and got[(2, "F1", None, None)] == Decimal("3.00")
+    assert got[(1, "F1", 2025, None)] == Decimal("2.00") and got[(0, "F2", 2024, 2)] == Decimal("4.00")
+    assert len(got) == 3 + 3 + 2 + 1
+    cube = M.subtotals(df, ["f", "y"], {"v": F.sum("v")}, mode="cube")
+    ids = {(r.level, r.f, r.y): r.v for r in cube.collect()}
+    assert ids[(2, None, 2024)] == Decimal("5.00") and ids[(1, "F1", None)] == Decimal("3.00")
+
+
+def test_top_n_ranks_ties_by_code_and_drops_small_volumes(spark):
+    df = spark.createDataFrame([("F1", 300, 12), ("F1", 100, 12), ("F1", 200, 30), ("F1", 400, 9), ("F2", 1, 10)],
+                               "f string, code int, stays long")
+    got = [(r.f, r.rank, r.code) for r in M.top_n(df, ["f"], "stays", 2, ["code"], 10).orderBy("f", "rank").collect()]
+    assert got == [("F1", 1, 200), ("F1", 2, 100), ("F2", 1, 1)]

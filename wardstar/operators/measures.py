@@ -311,26 +311,49 @@ def patient_volume_approx(visit_list: DataFrame, rsd: float = 0.01) -> DataFrame
     )
 
 
+def subtotals(df: DataFrame, levels: list[str], measures: dict[str, Column], mode: str = "rollup") -> DataFrame:
+    """Subtotals over a hierarchy with a ``level`` marker.
+
+    ``rollup``: level 0 groups all ``levels``, level k rolls up the last k of
+    them, the last level is the grand total. ``cube``: every combination, with
+    ``level`` the grouping id (bit i set when ``levels[-1-i]`` is rolled up).
+    Rolled-up columns are null.
+    """
+    grouped = df.rollup(*levels) if mode == "rollup" else df.cube(*levels)
+    out = grouped.agg(F.grouping_id().alias("_gid"), *[m.alias(name) for name, m in measures.items()])
+    if mode == "rollup":
+        level = F.lit(0)
+        for k in range(1, len(levels) + 1):
+            level = F.when(F.col("_gid") == (1 << k) - 1, F.lit(k)).otherwise(level)
+    else:
+        level = F.col("_gid")
+    return out.select(level.cast("int").alias("level"), *levels, *measures)
+
+
 def hierarchy_totals(revenue: DataFrame) -> DataFrame:
+    """Net revenue subtotals over facility and the calendar hierarchy year, quarter, month."""
     r = revenue.select("facility_id", F.year("revenue_date").alias("year"), F.quarter("revenue_date").alias("quarter"),
                        F.month("revenue_date").alias("month"), "net_patient_revenue")
-    out = r.rollup("facility_id", "year", "quarter", "month").agg(
-        F.grouping_id().alias("_gid"), F.sum("net_patient_revenue").cast("decimal(28,2)").alias("net_revenue")
-    )
-    level = (F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).when(F.col("_gid") == 3, 2)
-             .when(F.col("_gid") == 7, 3).otherwise(4))
-    return out.select(level.cast("int").alias("level"), "facility_id", "year", "quarter", "month", "net_revenue")
+    return subtotals(r, ["facility_id", "year", "quarter", "month"],
+                     {"net_revenue": F.sum("net_patient_revenue").cast("decimal(28,2)")})
+
+
+def top_n(df: DataFrame, by: list[str], measure: str, n: int, order_ties: list[str],
+          min_volume: int | None = None) -> DataFrame:
+    """The ``n`` rows with the largest ``measure`` per group of ``by`` (ties by ``order_ties``),
+    ignoring rows under ``min_volume``; ``rank`` is 1..n. The input is already aggregated,
+    and ``row_number() <= n`` becomes a group limit applied before the shuffle."""
+    rows = df if min_volume is None else df.filter(F.col(measure) >= min_volume)
+    w = Window.partitionBy(*by).orderBy(F.col(measure).desc_nulls_last(), *[F.col(c).asc() for c in order_ties])
+    return rows.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
 
 
 def top_drgs(enc: DataFrame, n: int = 5, min_volume: int = 10) -> DataFrame:
     """Top ``n`` DRGs by discharged stays per facility; codes under ``min_volume`` ignored."""
     counts = enc.filter(is_discharged() & F.col("drg_code").isNotNull()).groupBy("facility_id", "drg_code").agg(
-        F.count("*").alias("stays")
-    ).filter(F.col("stays") >= min_volume)
-    w = Window.partitionBy("facility_id").orderBy(F.col("stays").desc(), F.col("drg_code").asc())
-    return counts.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n).select(
-        "facility_id", "rank", "drg_code", "stays"
-    )
+        F.count("*").alias("stays"))
+    return top_n(counts, ["facility_id"], "stays", n, ["drg_code"], min_volume).select(
+        "facility_id", "rank", "drg_code", "stays")
 
 
 # Device that exposes a patient to each device-associated infection type, by label.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardstar.functions import trimmed_int
 from wardstar.model import RAW_SCHEMAS
@@ -23,7 +24,8 @@ def read_raw(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -
     path = extract_path(root, table, fmt)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
-    reader = spark.read.schema(schema.add("_corrupt_record", "string")).option("mode", "PERMISSIVE")
+    with_corrupt = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType(), True)])
+    reader = spark.read.schema(with_corrupt).option("mode", "PERMISSIVE")
     reader = reader.option("columnNameOfCorruptRecord", "_corrupt_record")
     if fmt == "csv":
         return reader.option("header", "true").csv(path)
