@@ -4,7 +4,7 @@
 import pytest
 
 from oracle import assert_same
-from wardstar.plans import builders, loads, measures, quality, reports
+from wardstar.plans import builders, dashboards, loads, measures, quality, reports
 
 JOBS = [
     (builders, ["dim_date", "dim_locations", "dim_provider", "dim_patient", "dim_lookups", "fact_encounter",
@@ -27,6 +27,8 @@ JOBS = [
     (loads, ["write_clustered_facts", "publish_bi_mart", "load_summary", "replace_snapshot_dates",
              "load_encounters_incremental", "upsert_encounter_changes", "upsert_appointment_changes",
              "load_warehouse_full"]),
+    (dashboards, ["readmission_rate_by_service_line", "unit_census_peak", "ar_rollforward",
+                  "survey_readmission_link"]),
 ]
 
 CASES = [(mod, name) for mod, names in JOBS for name in names]
@@ -37,3 +39,10 @@ CASES = [(mod, name) for mod, names in JOBS for name in names]
 def test_job_matches_reference_sql(spark, data_dir, mod, name, scale):
     root = f"{data_dir}/{scale}"
     assert_same(getattr(mod, name)(spark, root), getattr(mod, name.upper() + "_SQL"), root)
+
+
+def test_receivables_roll_forward_balances(spark, data_dir):
+    rows = dashboards.ar_rollforward(spark, f"{data_dir}/sf0.01").collect()
+    assert rows
+    for r in rows:
+        assert r.opening_balance + r.charges + r.payments + r.adjustments == r.closing_balance, r
