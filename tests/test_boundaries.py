@@ -261,3 +261,16 @@ def test_top_n_ranks_ties_by_code_and_drops_small_volumes(spark):
                                "f string, code int, stays long")
     got = [(r.f, r.rank, r.code) for r in M.top_n(df, ["f"], "stays", 2, ["code"], 10).orderBy("f", "rank").collect()]
     assert got == [("F1", 1, 200), ("F1", 2, 100), ("F2", 1, 1)]
+
+
+def test_minutes_ignore_the_session_time_zone(spark):
+    visits = spark.createDataFrame(
+        [("F01", 1, ts("2025-03-09 01:30"), ts("2025-03-09 03:30"))],   # spans a daylight-saving jump
+        "facility_id string, esi_acuity int, arrival_dt timestamp_ntz, departure_dt timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        r = M.ed_throughput(visits).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert r.mean_minutes == 120.0 and r.median_minutes == 120.0

@@ -57,10 +57,19 @@ def ratio(num: Column | str, den: Column | str) -> Column:
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
 
 
+def ntz_micros(c: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, read from its calendar fields
+    so that the session time zone (and its daylight-saving shifts) never enters."""
+    t = _col(c)
+    days = F.unix_date(F.to_date(t)).cast("long") * F.lit(86_400_000_000)
+    clock = (F.hour(t) * 3600 + F.minute(t) * 60).cast("long") * F.lit(1_000_000)
+    seconds = (F.date_format(t, "ss.SSSSSS").cast("decimal(8,6)") * 1_000_000).cast("long")
+    return days + clock + seconds
+
+
 def minutes_between(start: Column | str, end: Column | str) -> Column:
-    """Elapsed minutes as a double (microsecond precision)."""
-    micros = F.unix_micros(F.to_timestamp(_col(end))) - F.unix_micros(F.to_timestamp(_col(start)))
-    return micros / F.lit(60_000_000.0)
+    """Elapsed minutes between two zone-less timestamps as a double (microsecond precision)."""
+    return (ntz_micros(end) - ntz_micros(start)) / F.lit(60_000_000.0)
 
 
 def age_years(birth: Column | str, on: Column | str) -> Column:
