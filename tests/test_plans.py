@@ -15,7 +15,7 @@ def full_plan(df) -> str:
 
 
 SAMPLE = [
-    (measures, "readmission_rate"), (measures, "snapshot_as_of"), (measures, "attribute_infections"),
+    (measures, "readmission_rate"), (measures, "snapshot_as_of"),
     (measures, "patient_volume"), (measures, "days_in_ar"), (reports, "executive_scorecard"),
     (builders, "fact_census_daily"), (builders, "fact_tna_snapshot"), (builders, "fact_ar_snapshot"),
     (quality, "check_foreign_keys"), (measures, "infection_rate"), (measures, "drill_across_facility_day"),
@@ -59,3 +59,10 @@ def test_reading_one_admit_month_reads_only_its_folder(spark, data_dir):
 def test_top_k_uses_a_group_limit_before_the_shuffle(spark, data_dir):
     plan = plan_text(builders.fact_tna_snapshot(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan
+
+
+def test_interval_sweep_runs_per_group_in_arrow_batches(spark, data_dir):
+    plan = full_plan(measures.attribute_infections(spark, f"{data_dir}/sf0.001"))
+    assert "FlatMapGroupsInPandas" in plan
+    for bad in ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin BuildLeft"):
+        assert bad not in plan, bad

@@ -3,11 +3,15 @@
 Dimension tables from the fixed location, code and provider extracts are tiny and
 do not grow with the facts, so they are broadcast. Patients and facts are joined
 by shuffle. Range and as-of joins are rewritten into equality joins on a bounded
-key (a day or a week) so that no join ever pairs all rows of a hot key.
+key (a day or a week) so that no join ever pairs all rows of a hot key; where an
+interval lookup needs a sorted sweep, it runs per bounded group in applyInPandas.
 """
 
 from __future__ import annotations
 
+import heapq
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -161,13 +165,44 @@ def snapshot_as_of(probes: DataFrame, date_col: str, snapshots: DataFrame, keys:
     return keyed.join(grid, [*keys, "monday"], "left").drop("monday")
 
 
+CONTAINING_STAY_SCHEMA = "infection_event_id string, encounter_id string"
+
+
+def _containing_stays(group: pd.DataFrame) -> pd.DataFrame:
+    """For the events of one (patient, facility, day), the containing stay with the latest admission.
+
+    Stays are taken in admission order (then encounter_id) and events in time
+    order; a heap holds the stays admitted so far, and those discharged by the
+    event time are dropped for good, since event times only increase. Each row
+    enters and leaves the heap once: no event is compared with every stay.
+    """
+    stays = group[group["kind"] == 1].sort_values(["admit_dt", "encounter_id"], kind="stable")
+    events = group[group["kind"] == 0].sort_values(["event_dt", "infection_event_id"], kind="stable")
+    admits = stays["admit_dt"].to_numpy()
+    discharges = stays["discharge_dt"].to_numpy()
+    ids = stays["encounter_id"].to_numpy()
+    heap: list[int] = []
+    nxt = 0
+    found = []
+    for t in events["event_dt"].to_numpy():
+        while nxt < len(admits) and admits[nxt] <= t:
+            heapq.heappush(heap, -nxt)
+            nxt += 1
+        while heap and not pd.isna(discharges[-heap[0]]) and discharges[-heap[0]] <= t:
+            heapq.heappop(heap)
+        found.append(ids[-heap[0]] if heap else None)
+    return pd.DataFrame({"infection_event_id": events["infection_event_id"].to_numpy(), "encounter_id": found})
+
+
 def attribute_infections(events: DataFrame, enc: DataFrame) -> DataFrame:
     """Each infection event with the stay of its patient and facility that contains the event time.
 
-    Stays are first narrowed to patients and facilities that have events, then
-    fanned out to the days they cover; events meet them by an equality join on
-    (patient, facility, day), so only stays present on the event's day are ever
-    paired with it. The latest admission (then greater encounter_id) wins.
+    Stays are narrowed to patients and facilities that have events and fanned
+    out to the days they cover; each (patient, facility, day) group then holds
+    that day's events and the stays present on it, and a sorted sweep picks the
+    latest-admitted containing stay (then the greater encounter_id). Work per
+    group grows with the stays present that day, never with events x stays, so a
+    placeholder patient with a large share of all stays stays tractable.
     """
     ev = events.select("infection_event_id", rtrim("patient_id").alias("patient_id"),
                        rtrim("facility_id").alias("facility_id"), "event_dt",
@@ -181,14 +216,16 @@ def attribute_infections(events: DataFrame, enc: DataFrame) -> DataFrame:
         F.explode(F.sequence("admit_date", F.coalesce("discharge_date", F.greatest("admit_date", "_last")))).alias(
             "day"),
     )
-    hits = ev.join(spans, ["patient_id", "facility_id", "day"], "inner").filter(
-        (F.col("admit_dt") <= F.col("event_dt"))
-        & (F.col("discharge_dt").isNull() | (F.col("event_dt") < F.col("discharge_dt")))
-    )
-    best = hits.groupBy("infection_event_id").agg(
-        F.max(F.struct("admit_dt", "encounter_id")).alias("_best"))
-    return ev.select("infection_event_id").join(best, "infection_event_id", "left").select(
-        "infection_event_id", F.col("_best.encounter_id").alias("encounter_id"))
+    rows = ev.select("patient_id", "facility_id", "day", F.lit(0).alias("kind"), "infection_event_id", "event_dt",
+                     F.lit(None).cast("string").alias("encounter_id"),
+                     F.lit(None).cast("timestamp_ntz").alias("admit_dt"),
+                     F.lit(None).cast("timestamp_ntz").alias("discharge_dt")).unionByName(
+        spans.join(ev.select("patient_id", "facility_id", "day").distinct(), ["patient_id", "facility_id", "day"],
+                   "left_semi").select(
+            "patient_id", "facility_id", "day", F.lit(1).alias("kind"),
+            F.lit(None).cast("string").alias("infection_event_id"), F.lit(None).cast("timestamp_ntz").alias("event_dt"),
+            "encounter_id", "admit_dt", "discharge_dt"))
+    return rows.groupBy("patient_id", "facility_id", "day").applyInPandas(_containing_stays, CONTAINING_STAY_SCHEMA)
 
 
 # ---------------------------------------------------------------- keys and sets
