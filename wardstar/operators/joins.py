@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions import age_years, rtrim
@@ -26,17 +26,25 @@ def slice_period(df: DataFrame, date_col: str, start: str, end: str) -> DataFram
     return df.filter(F.col(date_col).between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
 
 
+def filter_through(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: Column, condition: Column,
+                   small_dim: bool = True) -> DataFrame:
+    """Keep fact rows whose ``fact_key`` points to a dimension row meeting ``condition``.
+
+    A left semi join never duplicates fact rows; the fixed reference dimensions
+    are broadcast, the others joined by shuffle.
+    """
+    keys = dim.filter(condition).select(dim_key.alias("_k")).distinct()
+    keys = F.broadcast(keys) if small_dim else keys
+    return fact.join(keys, F.col(fact_key) == F.col("_k"), "left_semi")
+
+
 def slice_attributes(appts: DataFrame, care_site: DataFrame, provider: DataFrame, facility_id: str,
                      specialty: str, status: str = "Completed") -> DataFrame:
     """Bookings of a status at one facility's clinics with providers of one specialty."""
-    clinics = care_site.filter((rtrim("site_level") == "clinic") & (rtrim("facility_id") == facility_id)).select(
-        rtrim("site_id").alias("clinic_id"))
-    provs = provider.filter(F.col("specialty") == specialty).select(rtrim("provider_id").alias("provider_id"))
-    return (
-        appts.filter(F.col("status") == status)
-        .join(F.broadcast(clinics), "clinic_id", "left_semi")
-        .join(F.broadcast(provs), "provider_id", "left_semi")
-    )
+    clinic_of_facility = (rtrim("site_level") == "clinic") & (rtrim("facility_id") == facility_id)
+    booked = appts.filter(F.col("status") == status)
+    at_clinics = filter_through(booked, "clinic_id", care_site, rtrim("site_id"), clinic_of_facility)
+    return filter_through(at_clinics, "provider_id", provider, rtrim("provider_id"), F.col("specialty") == specialty)
 
 
 def patient_cohort(patients: DataFrame, as_of: str, sex: str, min_age: int, max_age: int, zip_lo: int,
@@ -55,6 +63,20 @@ def facility_sites(care_site: DataFrame) -> DataFrame:
         rtrim("site_id").alias("facility_id"), rtrim("site_name").alias("facility_name"))
 
 
+def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str, bool]], small: bool = True) -> DataFrame:
+    """Add dimension attributes along the fact's keys, joining only the dimensions asked for.
+
+    Each entry is (dimension with one row per key, key column, required). A
+    required key drops fact rows without a match (inner); an optional one keeps
+    them with null attributes (left). Dimensions must be unique on their key, so
+    the row count never grows; small dimensions are broadcast.
+    """
+    out = fact
+    for dim, key, required in dims:
+        out = out.join(F.broadcast(dim) if small else dim, key, "inner" if required else "left")
+    return out
+
+
 def star_join_encounters(enc: DataFrame, care_site: DataFrame, lookups: DataFrame, provider: DataFrame) -> DataFrame:
     """Attributes along required keys (facility, payer, provider; rows without a match are dropped)
     and optional keys (service line, DRG; null when missing)."""
@@ -64,13 +86,9 @@ def star_join_encounters(enc: DataFrame, care_site: DataFrame, lookups: DataFram
                                                    F.col("label").alias("service_line"))
     drgs = lookup(lookups, "drg").select(F.col("code").try_cast("int").alias("drg_code"),
                                          F.col("label").alias("drg_name"))
-    return (
-        enc.join(F.broadcast(facility_sites(care_site)), "facility_id", "inner")
-        .join(F.broadcast(payers), "payer_id", "inner")
-        .join(F.broadcast(provs), "provider_id", "inner")
-        .join(F.broadcast(lines), "service_line_id", "left")
-        .join(F.broadcast(drgs), "drg_code", "left")
-    )
+    return star_join(enc, [(facility_sites(care_site), "facility_id", True), (payers, "payer_id", True),
+                           (provs, "provider_id", True), (lines, "service_line_id", False),
+                           (drgs, "drg_code", False)])
 
 
 def snowflake_facility(rows: DataFrame, care_site: DataFrame, via: str = "clinic_id") -> DataFrame:

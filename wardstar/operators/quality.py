@@ -47,18 +47,29 @@ def _union(parts: Iterable[DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------- types, lengths, nulls
 
 
+def cast_failures(df: DataFrame, table: str, key: Column, targets: dict[str, str]) -> DataFrame:
+    """Values that are set but do not cast to their declared type (after trimming text).
+
+    ``targets`` maps a column to a Spark type name; integers must be whole
+    numbers in the text, other types use ``try_cast``. Nulls pass.
+    """
+    checks = []
+    for col, dtype in targets.items():
+        value = F.col(col)
+        cast = trimmed_int(value) if dtype in ("int", "integer", "bigint") else F.trim(value).try_cast(dtype)
+        checks.append((col, value.isNotNull() & cast.isNull()))
+    return _flagged(df, table, "type", key, checks)
+
+
 def check_types(ed_visit: DataFrame, patient: DataFrame, code_list: DataFrame) -> DataFrame:
     """Raw text values that cannot be cast to their declared types (nulls pass)."""
-    acuity = F.col("esi_acuity")
     zip_code = F.col("zip_code")
     drg = code_list.filter(F.col("list_name") == "drg")
     return _union([
-        _rows(ed_visit, "ed_visit", "type", F.col("ed_encounter_id"), "esi_acuity",
-              acuity.isNotNull() & trimmed_int(acuity).isNull()),
+        cast_failures(ed_visit, "ed_visit", F.col("ed_encounter_id"), {"esi_acuity": "int"}),
         _rows(patient, "patient", "type", F.col("patient_id"), "zip_code",
               zip_code.isNotNull() & ~zip_code.rlike(r"^[0-9]{5}(-[0-9]{4})?$")),
-        _rows(drg, "code_list", "type", F.col("code"), "code",
-              F.col("code").isNotNull() & trimmed_int("code").isNull()),
+        cast_failures(drg, "code_list", F.col("code"), {"code": "int"}),
     ])
 
 
