@@ -198,6 +198,27 @@ def orphans(child: DataFrame, table: str, key: Column, column: str, value: Colum
         F.lit(column).alias("column_name"), F.col("_ref").cast("string").alias("bad_value"))
 
 
+def orphans_of(parent_keys: DataFrame, references: list[tuple[DataFrame, str, Column, str, Column]],
+               broadcast_parent: bool) -> DataFrame:
+    """Orphans of every reference to one parent, found with a single anti-join.
+
+    References from all child tables to the same parent are stacked first, so
+    a large parent key list (patients, stays) is shuffled once, not once per
+    referring column. Keys are compared as text; null references pass.
+    """
+    refs = None
+    for child, table, key, column, value in references:
+        part = child.select(F.lit(table).alias("table_name"), key.cast("string").alias("row_key"),
+                            F.lit(column).alias("column_name"), value.cast("string").alias("_ref")).filter(
+            F.col("_ref").isNotNull())
+        refs = part if refs is None else refs.unionByName(part)
+    parent = parent_keys.select(F.col(parent_keys.columns[0]).cast("string").alias("_pk")).distinct()
+    parent = F.broadcast(parent) if broadcast_parent else parent
+    return refs.join(parent, F.col("_ref") == F.col("_pk"), "left_anti").select(
+        "table_name", F.lit("foreign_key").alias("rule"), "row_key", "column_name",
+        F.col("_ref").alias("bad_value"))
+
+
 def check_ranges(survey: DataFrame, ed_visit: DataFrame, appts: DataFrame, enc: DataFrame,
                  unit_stay: DataFrame) -> DataFrame:
     """Warnings for values outside plausible ranges and intervals that end before they start."""

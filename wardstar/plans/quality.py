@@ -82,37 +82,36 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     stays = raw["unit_stay"]
     care = raw["care_site"].filter(rtrim("site_level").isin("unit", "clinic"))
 
-    checks = [
-        (enc, "encounter", "encounter_id", "patient_id", patients, False),
-        (enc, "encounter", "encounter_id", "provider_id", providers, True),
-        (enc, "encounter", "encounter_id", "facility_id", fac, True),
-        (enc, "encounter", "encounter_id", "payer_id", codes("payer"), True),
-        (enc, "encounter", "encounter_id", "service_line_id", codes("service_line"), True),
-        (enc, "encounter", "encounter_id", "drg_code", codes("drg", True), True),
-        (ed, "ed_visit", "ed_encounter_id", "patient_id", patients, False),
-        (ed, "ed_visit", "ed_encounter_id", "facility_id", fac, True),
-        (ed, "ed_visit", "ed_encounter_id", "unit_id", unit, True),
-        (inf, "infection_event", "infection_event_id", "patient_id", patients, False),
-        (inf, "infection_event", "infection_event_id", "facility_id", fac, True),
-        (inf, "infection_event", "infection_event_id", "unit_id", unit, True),
-        (appt, "appointment", "appt_id", "clinic_id", clinic, True),
-        (appt, "appointment", "appt_id", "provider_id", providers, True),
-        (appt, "appointment", "appt_id", "patient_id", patients, False),
-        (appt, "appointment", "appt_id", "appt_type_id", codes("appointment_type"), True),
-        (svy, "survey_response", "response_id", "linked_encounter_id", encounters, False),
-        (svy, "survey_response", "response_id", "linked_appt_id", bookings, False),
-        (svy, "survey_response", "response_id", "survey_domain_id", codes("survey_domain"), True),
-        (care, "care_site", "site_id", "facility_id", fac, True),
-        (raw["provider"], "provider", "provider_id", "primary_facility_id", fac, True),
-        (stays, "unit_stay", "encounter_id", "encounter_id", encounters, False),
+    # parent key list, whether it is a fixed reference list (broadcast), and its referring columns
+    by_parent = [
+        (patients, False, [(enc, "encounter", "encounter_id", "patient_id"),
+                           (ed, "ed_visit", "ed_encounter_id", "patient_id"),
+                           (inf, "infection_event", "infection_event_id", "patient_id"),
+                           (appt, "appointment", "appt_id", "patient_id")]),
+        (providers, True, [(enc, "encounter", "encounter_id", "provider_id"),
+                           (appt, "appointment", "appt_id", "provider_id")]),
+        (fac, True, [(enc, "encounter", "encounter_id", "facility_id"),
+                     (ed, "ed_visit", "ed_encounter_id", "facility_id"),
+                     (inf, "infection_event", "infection_event_id", "facility_id"),
+                     (care, "care_site", "site_id", "facility_id"),
+                     (raw["provider"], "provider", "provider_id", "primary_facility_id")]),
+        (unit, True, [(ed, "ed_visit", "ed_encounter_id", "unit_id"),
+                      (inf, "infection_event", "infection_event_id", "unit_id")]),
+        (clinic, True, [(appt, "appointment", "appt_id", "clinic_id")]),
+        (codes("payer"), True, [(enc, "encounter", "encounter_id", "payer_id")]),
+        (codes("service_line"), True, [(enc, "encounter", "encounter_id", "service_line_id")]),
+        (codes("drg", True), True, [(enc, "encounter", "encounter_id", "drg_code")]),
+        (codes("appointment_type"), True, [(appt, "appointment", "appt_id", "appt_type_id")]),
+        (codes("survey_domain"), True, [(svy, "survey_response", "response_id", "survey_domain_id")]),
+        (encounters, False, [(svy, "survey_response", "response_id", "linked_encounter_id"),
+                             (stays, "unit_stay", "encounter_id", "encounter_id")]),
+        (bookings, False, [(svy, "survey_response", "response_id", "linked_appt_id")]),
     ]
-    parts = []
-    for df, table, key, col, parent, small in checks:
-        value = F.col(col) if col == "drg_code" else rtrim(col)
-        parts.append(Q.orphans(df, table, F.col(key), col, value, parent, small))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = None
+    for parent, small, refs in by_parent:
+        found = Q.orphans_of(parent, [(df, table, F.col(key), col, F.col(col) if col == "drg_code" else rtrim(col))
+                                      for df, table, key, col in refs], small)
+        out = found if out is None else out.unionByName(found)
     return out.dropDuplicates(["table_name", "row_key", "column_name"])
 
 
