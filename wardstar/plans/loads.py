@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions import canonical_nospace, month_str, rtrim
-from wardstar.model import APPT_STATUSES, RAW_SCHEMAS, RAW_TABLES
+from wardstar.model import APPT_STATUSES, RAW_SCHEMAS, RAW_TABLES, STAR_TABLES
 from wardstar.operators import builders as B
 from wardstar.operators.current import filled_net_revenue, is_discharged
 from wardstar.operators.joins import facility_sites
@@ -168,20 +168,10 @@ def star_tables(wh: Warehouse) -> dict[str, DataFrame]:
     return tables
 
 
-# Leading date of each fact: its month partitions the files, the date and the next
-# filter columns order rows within them.
-FACT_LAYOUT = {
-    "FactEncounter": ("admit_date", ("facility_id",)),
-    "FactEDVisit": ("arrival_date", ("facility_id", "esi_acuity")),
-    "FactAppointment": ("appt_date", ("clinic_id", "status")),
-    "FactCensusDaily": ("census_date", ("facility_id",)),
-    "FactDeviceDays": ("device_date", ("device_type",)),
-    "FactInfectionEvent": ("event_date", ("infection_type_id",)),
-    "FactSurveyResponse": ("response_date", ("survey_domain_id",)),
-    "FactRevenueDaily": ("revenue_date", ()),
-    "FactARSnapshot": ("snapshot_date", ()),
-    "FactTNA_Snapshot": ("snapshot_date", ()),
-}
+# Leading date of each fact (its month partitions the files) and the filter columns that
+# order rows within files after it, from the declared table specs.
+FACT_LAYOUT = {name: (spec.partition_date, spec.sort_by[1:]) for name, spec in STAR_TABLES.items()
+               if spec.partition_date}
 
 
 # Dimensions whose size is fixed by the reference extracts or the calendar, written as one file.
