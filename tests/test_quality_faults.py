@@ -55,7 +55,7 @@ def test_unknown_drg_is_an_orphan_and_null_passes(spark):
                                                       stay("E2", "P1", "2025-01-01 08:00")]))
     codes = spark.createDataFrame([(100,)], "k int")
     got = [(r.row_key, r.bad_value) for r in
-           Q.orphans(enc, "encounter", F.col("encounter_id"), "drg_code", F.col("drg_code"), codes, True).collect()]
+           Q.orphans(enc, "encounter", F.col("encounter_id"), "drg_code", F.col("drg_code"), codes).collect()]
     assert got == [("E1", "999")]
 
 

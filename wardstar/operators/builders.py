@@ -97,7 +97,7 @@ def dim_locations(care_site: DataFrame) -> tuple[DataFrame, DataFrame]:
     parents = fac_ok.select(F.col("site_id").alias("_parent"), F.lit(True).alias("_parent_ok"))
 
     children = sites.filter(level.isin("unit", "clinic")).join(
-        F.broadcast(parents), F.col("facility_id") == F.col("_parent"), "left"
+        parents, F.col("facility_id") == F.col("_parent"), "left"
     )
     is_unit = level == "unit"
     child = children.withColumn("reasons", _reasons(
@@ -178,8 +178,8 @@ def dim_provider(provider: DataFrame, locations: DataFrame, lookups: DataFrame)
             rtrim("specialty").alias("specialty"), rtrim("primary_facility_id").alias("primary_facility_id"),
             rtrim("service_line_id").alias("service_line_id"), "npi",
         )
-        .join(F.broadcast(fac), F.col("primary_facility_id") == F.col("_fac"), "left")
-        .join(F.broadcast(lines), F.col("service_line_id") == F.col("_line"), "left")
+        .join(fac, F.col("primary_facility_id") == F.col("_fac"), "left")
+        .join(lines, F.col("service_line_id") == F.col("_line"), "left")
     )
     prov = prov.withColumn("reasons", _reasons(
         ("provider_name", _len_ok("provider_name", 100)),
@@ -222,7 +222,7 @@ def fill_drg_weight(enc: DataFrame, lookups: DataFrame) -> DataFrame:
     """drg_weight: the row's value, else the weight of its DRG code in the code list."""
     drg = lookup(lookups, "drg").select(F.col("code").try_cast("int").alias("_drg"), F.col("weight").alias("_w"))
     return (
-        enc.join(F.broadcast(drg), F.col("drg_code") == F.col("_drg"), "left")
+        enc.join(drg, F.col("drg_code") == F.col("_drg"), "left")
         .withColumn("drg_weight", F.coalesce(F.col("drg_weight"), F.col("_w")).cast("decimal(10,3)"))
         .drop("_drg", "_w")
     )
@@ -337,7 +337,7 @@ def fact_device_days(unit_stay: DataFrame, care_site: DataFrame, as_of: str) ->
     counted = days.distinct().groupBy("device_date", "unit_id", "device_type").agg(
         F.count("*").cast("int").alias("device_days")
     )
-    return counted.join(F.broadcast(parents), "unit_id", "left").select(
+    return counted.join(parents, "unit_id", "left").select(
         "device_date", "facility_id", "unit_id", "device_type", "device_days"
     )
 

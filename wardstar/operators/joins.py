@@ -1,8 +1,11 @@
 """Joins along the star's keys, as-of and interval joins, set operations and slices.
 
-Dimension tables from the fixed location, code and provider extracts are tiny and
-do not grow with the facts, so they are broadcast. Patients and facts are joined
-by shuffle. Range and as-of joins are rewritten into equality joins on a bounded
+Dimensions from the fixed location, code and provider extracts are tiny and do not
+grow with the facts; no hint forces their broadcast, so Spark broadcasts them after
+checking their size (file statistics when planning, measured sizes under adaptive
+execution) and falls back to a shuffle join if a list ever outgrows the threshold.
+Patients and facts are joined by shuffle. Only one-row summaries are broadcast
+explicitly. Range and as-of joins are rewritten into equality joins on a bounded
 key (a day or a week) so that no join ever pairs all rows of a hot key; where an
 interval lookup needs a sorted sweep, it runs per bounded group in applyInPandas.
 """
@@ -26,15 +29,13 @@ def slice_period(df: DataFrame, date_col: str, start: str, end: str) -> DataFram
     return df.filter(F.col(date_col).between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
 
 
-def filter_through(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: Column, condition: Column,
-                   small_dim: bool = True) -> DataFrame:
+def filter_through(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: Column, condition: Column) -> DataFrame:
     """Keep fact rows whose ``fact_key`` points to a dimension row meeting ``condition``.
 
-    A left semi join never duplicates fact rows; the fixed reference dimensions
-    are broadcast, the others joined by shuffle.
+    A left semi join never duplicates fact rows; Spark broadcasts the key list
+    when it is small and shuffles it otherwise.
     """
     keys = dim.filter(condition).select(dim_key.alias("_k")).distinct()
-    keys = F.broadcast(keys) if small_dim else keys
     return fact.join(keys, F.col(fact_key) == F.col("_k"), "left_semi")
 
 
@@ -63,17 +64,18 @@ def facility_sites(care_site: DataFrame) -> DataFrame:
         rtrim("site_id").alias("facility_id"), rtrim("site_name").alias("facility_name"))
 
 
-def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str, bool]], small: bool = True) -> DataFrame:
+def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str, bool]]) -> DataFrame:
     """Add dimension attributes along the fact's keys, joining only the dimensions asked for.
 
     Each entry is (dimension with one row per key, key column, required). A
     required key drops fact rows without a match (inner); an optional one keeps
     them with null attributes (left). Dimensions must be unique on their key, so
-    the row count never grows; small dimensions are broadcast.
+    the row count never grows. Spark broadcasts dimensions under its size
+    threshold and shuffles larger ones.
     """
     out = fact
     for dim, key, required in dims:
-        out = out.join(F.broadcast(dim) if small else dim, key, "inner" if required else "left")
+        out = out.join(dim, key, "inner" if required else "left")
     return out
 
 
@@ -97,8 +99,8 @@ def snowflake_facility(rows: DataFrame, care_site: DataFrame, via: str = "clinic
         rtrim("site_id").alias(via), rtrim("facility_id").alias("_parent"))
     fac = facility_sites(care_site).withColumnRenamed("facility_id", "_fac_id")
     return (
-        rows.join(F.broadcast(parents), via, "left")
-        .join(F.broadcast(fac), F.col("_parent") == F.col("_fac_id"), "left")
+        rows.join(parents, via, "left")
+        .join(fac, F.col("_parent") == F.col("_fac_id"), "left")
         .withColumn("facility_id", F.col("_fac_id"))
         .drop("_parent", "_fac_id")
     )

@@ -164,7 +164,7 @@ def provider_workload(appts: DataFrame, provider: DataFrame) -> DataFrame:
     )
     spec = provider.select(F.rtrim("provider_id").alias("provider_id"), F.rtrim("specialty").alias("specialty"))
     spec = spec.dropDuplicates(["provider_id"])
-    return per.join(F.broadcast(spec), "provider_id", "left").select(
+    return per.join(spec, "provider_id", "left").select(
         "provider_id", "specialty", "completed_visits", "planned_minutes", "distinct_patients"
     )
 

@@ -3,8 +3,9 @@
 Parquet enforces none of the star schema's declared rules, so each rule is a job
 that returns violations as rows. Checks over one table are projections and
 filters (no shuffle); key checks group by the key; foreign-key checks are
-anti-joins against the parent keys (broadcast for the fixed reference lists,
-shuffled for patients and facts).
+anti-joins against the parent keys. Spark broadcasts a parent list when its
+measured size is under the broadcast threshold (the fixed reference lists) and
+shuffles otherwise (patients, stays, bookings).
 """
 
 from __future__ import annotations
@@ -187,19 +188,16 @@ def check_unique_natural(provider: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- references
 
 
-def orphans(child: DataFrame, table: str, key: Column, column: str, value: Column, parent_keys: DataFrame,
-            broadcast_parent: bool) -> DataFrame:
+def orphans(child: DataFrame, table: str, key: Column, column: str, value: Column, parent_keys: DataFrame) -> DataFrame:
     """Rows whose non-null reference has no parent key (a null reference passes)."""
     parent = parent_keys.select(F.col(parent_keys.columns[0]).alias("_pk")).distinct()
-    parent = F.broadcast(parent) if broadcast_parent else parent
     refs = child.select(key.cast("string").alias("row_key"), value.alias("_ref")).filter(F.col("_ref").isNotNull())
     return refs.join(parent, F.col("_ref") == F.col("_pk"), "left_anti").select(
         F.lit(table).alias("table_name"), F.lit("foreign_key").alias("rule"), "row_key",
         F.lit(column).alias("column_name"), F.col("_ref").cast("string").alias("bad_value"))
 
 
-def orphans_of(parent_keys: DataFrame, references: list[tuple[DataFrame, str, Column, str, Column]],
-               broadcast_parent: bool) -> DataFrame:
+def orphans_of(parent_keys: DataFrame, references: list[tuple[DataFrame, str, Column, str, Column]]) -> DataFrame:
     """Orphans of every reference to one parent, found with a single anti-join.
 
     References from all child tables to the same parent are stacked first, so
@@ -213,7 +211,6 @@ def orphans_of(parent_keys: DataFrame, references: list[tuple[DataFrame, str, Co
             F.col("_ref").isNotNull())
         refs = part if refs is None else refs.unionByName(part)
     parent = parent_keys.select(F.col(parent_keys.columns[0]).cast("string").alias("_pk")).distinct()
-    parent = F.broadcast(parent) if broadcast_parent else parent
     return refs.join(parent, F.col("_ref") == F.col("_pk"), "left_anti").select(
         "table_name", F.lit("foreign_key").alias("rule"), "row_key", "column_name",
         F.col("_ref").alias("bad_value"))
@@ -249,15 +246,15 @@ def check_consistency(ed_visit: DataFrame, appts: DataFrame, unit_stay: DataFram
                       care_site: DataFrame, provider: DataFrame, lookups: DataFrame) -> DataFrame:
     """Warnings where redundant facts disagree: a row's facility against its unit's or clinic's parent,
     and provider service lines missing from the code list."""
-    parents = F.broadcast(care_site.select(rtrim("site_id").alias("_site"), rtrim("facility_id").alias("_parent"),
-                                           rtrim("site_level").alias("_level")))
+    parents = care_site.select(rtrim("site_id").alias("_site"), rtrim("facility_id").alias("_parent"),
+                               rtrim("site_level").alias("_level"))
 
     def mismatch(df: DataFrame, table: str, rule: str, key: Column, site: str, level: str) -> DataFrame:
         j = df.join(parents, (rtrim(site) == F.col("_site")) & (F.col("_level") == level), "inner")
         return j.filter(rtrim("facility_id") != F.col("_parent")).select(
             F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), key.cast("string").alias("row_key"))
 
-    lines = F.broadcast(lookup(lookups, "service_line").select(F.col("code").alias("_line")))
+    lines = lookup(lookups, "service_line").select(F.col("code").alias("_line"))
     prov = provider.filter(F.col("service_line_id").isNotNull()).join(
         lines, rtrim("service_line_id") == F.col("_line"), "left_anti").select(
         F.lit("provider").alias("table_name"), F.lit("provider_service_line").alias("rule"),
@@ -338,11 +335,11 @@ def quarantine_stays(enc: DataFrame, patient: DataFrame, provider: DataFrame, ca
 
     j = (
         enc.join(pats, F.col("patient_id") == F.col("_pat"), "left")
-        .join(F.broadcast(provs), F.col("provider_id") == F.col("_prov"), "left")
-        .join(F.broadcast(facs), F.col("facility_id") == F.col("_fac"), "left")
-        .join(F.broadcast(codes("payer", "_payer")), F.col("payer_id") == F.col("_payer"), "left")
-        .join(F.broadcast(codes("service_line", "_line")), F.col("service_line_id") == F.col("_line"), "left")
-        .join(F.broadcast(codes("drg", "_drg", True)), F.col("drg_code") == F.col("_drg"), "left")
+        .join(provs, F.col("provider_id") == F.col("_prov"), "left")
+        .join(facs, F.col("facility_id") == F.col("_fac"), "left")
+        .join(codes("payer", "_payer"), F.col("payer_id") == F.col("_payer"), "left")
+        .join(codes("service_line", "_line"), F.col("service_line_id") == F.col("_line"), "left")
+        .join(codes("drg", "_drg", True), F.col("drg_code") == F.col("_drg"), "left")
     )
     reasons = F.array_compact(F.array(
         F.when(F.col("_pat").isNull(), F.lit("patient")),

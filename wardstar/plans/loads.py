@@ -116,9 +116,9 @@ def bi_mart(wh: Warehouse) -> DataFrame:
                                               F.col("label").alias("drg_name"))
     flags = flag_readmissions(wh.enc).select("encounter_id", "readmitted")
     return (
-        enc.join(F.broadcast(facility_sites(wh.raw["care_site"])), "facility_id", "left")
-        .join(F.broadcast(payers), "payer_id", "left")
-        .join(F.broadcast(drgs), "drg_code", "left")
+        enc.join(facility_sites(wh.raw["care_site"]), "facility_id", "left")
+        .join(payers, "payer_id", "left")
+        .join(drgs, "drg_code", "left")
         .join(flags, "encounter_id", "left")
         .select("encounter_id", "facility_name", "payer", "drg_name", "discharge_date",
                 los_days().cast("int").alias("los_days"),

@@ -82,35 +82,35 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     stays = raw["unit_stay"]
     care = raw["care_site"].filter(rtrim("site_level").isin("unit", "clinic"))
 
-    # parent key list, whether it is a fixed reference list (broadcast), and its referring columns
+    # each parent key list with the columns that refer to it
     by_parent = [
-        (patients, False, [(enc, "encounter", "encounter_id", "patient_id"),
-                           (ed, "ed_visit", "ed_encounter_id", "patient_id"),
-                           (inf, "infection_event", "infection_event_id", "patient_id"),
-                           (appt, "appointment", "appt_id", "patient_id")]),
-        (providers, True, [(enc, "encounter", "encounter_id", "provider_id"),
-                           (appt, "appointment", "appt_id", "provider_id")]),
-        (fac, True, [(enc, "encounter", "encounter_id", "facility_id"),
-                     (ed, "ed_visit", "ed_encounter_id", "facility_id"),
-                     (inf, "infection_event", "infection_event_id", "facility_id"),
-                     (care, "care_site", "site_id", "facility_id"),
-                     (raw["provider"], "provider", "provider_id", "primary_facility_id")]),
-        (unit, True, [(ed, "ed_visit", "ed_encounter_id", "unit_id"),
-                      (inf, "infection_event", "infection_event_id", "unit_id")]),
-        (clinic, True, [(appt, "appointment", "appt_id", "clinic_id")]),
-        (codes("payer"), True, [(enc, "encounter", "encounter_id", "payer_id")]),
-        (codes("service_line"), True, [(enc, "encounter", "encounter_id", "service_line_id")]),
-        (codes("drg", True), True, [(enc, "encounter", "encounter_id", "drg_code")]),
-        (codes("appointment_type"), True, [(appt, "appointment", "appt_id", "appt_type_id")]),
-        (codes("survey_domain"), True, [(svy, "survey_response", "response_id", "survey_domain_id")]),
-        (encounters, False, [(svy, "survey_response", "response_id", "linked_encounter_id"),
-                             (stays, "unit_stay", "encounter_id", "encounter_id")]),
-        (bookings, False, [(svy, "survey_response", "response_id", "linked_appt_id")]),
+        (patients, [(enc, "encounter", "encounter_id", "patient_id"),
+                    (ed, "ed_visit", "ed_encounter_id", "patient_id"),
+                    (inf, "infection_event", "infection_event_id", "patient_id"),
+                    (appt, "appointment", "appt_id", "patient_id")]),
+        (providers, [(enc, "encounter", "encounter_id", "provider_id"),
+                     (appt, "appointment", "appt_id", "provider_id")]),
+        (fac, [(enc, "encounter", "encounter_id", "facility_id"),
+               (ed, "ed_visit", "ed_encounter_id", "facility_id"),
+               (inf, "infection_event", "infection_event_id", "facility_id"),
+               (care, "care_site", "site_id", "facility_id"),
+               (raw["provider"], "provider", "provider_id", "primary_facility_id")]),
+        (unit, [(ed, "ed_visit", "ed_encounter_id", "unit_id"),
+                (inf, "infection_event", "infection_event_id", "unit_id")]),
+        (clinic, [(appt, "appointment", "appt_id", "clinic_id")]),
+        (codes("payer"), [(enc, "encounter", "encounter_id", "payer_id")]),
+        (codes("service_line"), [(enc, "encounter", "encounter_id", "service_line_id")]),
+        (codes("drg", True), [(enc, "encounter", "encounter_id", "drg_code")]),
+        (codes("appointment_type"), [(appt, "appointment", "appt_id", "appt_type_id")]),
+        (codes("survey_domain"), [(svy, "survey_response", "response_id", "survey_domain_id")]),
+        (encounters, [(svy, "survey_response", "response_id", "linked_encounter_id"),
+                      (stays, "unit_stay", "encounter_id", "encounter_id")]),
+        (bookings, [(svy, "survey_response", "response_id", "linked_appt_id")]),
     ]
     out = None
-    for parent, small, refs in by_parent:
+    for parent, refs in by_parent:
         found = Q.orphans_of(parent, [(df, table, F.col(key), col, F.col(col) if col == "drg_code" else rtrim(col))
-                                      for df, table, key, col in refs], small)
+                                      for df, table, key, col in refs])
         out = found if out is None else out.unionByName(found)
     return out.dropDuplicates(["table_name", "row_key", "column_name"])
 

@@ -37,7 +37,7 @@ def _run(stream_writer, checkpoint: str) -> None:
 
 def validate_bookings(batch: DataFrame, clinic_ids: DataFrame) -> DataFrame:
     """Booking changes with their rejection reasons (empty when accepted) and canonical status."""
-    clinics = F.broadcast(clinic_ids.select(F.col("clinic_id").alias("_clinic")).distinct())
+    clinics = clinic_ids.select(F.col("clinic_id").alias("_clinic")).distinct()
     checked = batch.withColumn("status", canonical_nospace("status", APPT_STATUSES)).join(
         clinics, F.col("clinic_id") == F.col("_clinic"), "left")
     reasons = F.array_compact(F.array(
