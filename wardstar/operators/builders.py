@@ -21,13 +21,20 @@ from wardstar.operators.readmission import flag_readmissions
 
 
 def date_bounds(*date_cols: DataFrame) -> DataFrame:
-    """One row (lo, hi): the earliest and latest of single-column date DataFrames.
+    """One row (lo, hi): the earliest and latest date over every column of the given DataFrames.
 
-    Each input is reduced by a global min/max (partial aggregates per task), so
-    the result is one row however large the facts are.
+    Each input is scanned once and reduced by a global min/max (partial
+    aggregates per task), so the result is one row however large the facts are.
     """
-    parts = [df.select(F.col(df.columns[0]).cast("date").alias("d")) for df in date_cols]
-    mins = [p.agg(F.min("d").alias("lo"), F.max("d").alias("hi")) for p in parts]
+    def earliest(cols: list) -> Column:
+        return cols[0] if len(cols) == 1 else F.least(*cols)
+
+    def latest(cols: list) -> Column:
+        return cols[0] if len(cols) == 1 else F.greatest(*cols)
+
+    mins = [df.agg(earliest([F.min(F.col(c).cast("date")) for c in df.columns]).alias("lo"),
+                   latest([F.max(F.col(c).cast("date")) for c in df.columns]).alias("hi"))
+            for df in date_cols]
     out = mins[0]
     for m in mins[1:]:
         out = out.unionByName(m)

@@ -25,10 +25,19 @@ from wardstar.sources.writers import read_table, schema_with_month, write_cluste
 
 
 def _batches_by_quarter(df: DataFrame, ts: str) -> list[DataFrame]:
-    """The feed split into extraction quarters, oldest first (one filter per quarter present)."""
-    quarters = [r[0] for r in df.select(F.date_format(F.date_trunc("quarter", ts), "yyyy-MM-dd").alias("q"))
-                .distinct().orderBy("q").collect()]
-    return [df.filter(F.date_format(F.date_trunc("quarter", ts), "yyyy-MM-dd") == q) for q in quarters]
+    """The feed split into extraction quarters, oldest first.
+
+    Each batch is a range predicate on the extraction time, which reaches the
+    Parquet scan so row groups outside the quarter are skipped.
+    """
+    starts = [r[0] for r in df.select(F.date_trunc("quarter", ts).cast("date").alias("q")).distinct()
+              .orderBy("q").collect()]
+    batches = []
+    for q in starts:
+        lo = F.lit(q).cast("timestamp_ntz")
+        hi = F.add_months(F.lit(q), 3).cast("timestamp_ntz")
+        batches.append(df.filter((F.col(ts) >= lo) & (F.col(ts) < hi)))
+    return batches
 
 
 # ---------------------------------------------------------------- change feeds

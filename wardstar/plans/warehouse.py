@@ -108,7 +108,7 @@ class Warehouse:
     def calendar(self) -> DataFrame:
         r = self.raw
         bounds = B.date_bounds(
-            r["encounter"].select("admit_dt"), r["encounter"].select("discharge_dt"),
+            r["encounter"].select("admit_dt", "discharge_dt"),
             r["ed_visit"].select("arrival_dt"), r["appointment"].select("appt_dt"),
             r["appt_slot"].select("slot_dt"), r["ar_ledger"].select("post_date"),
             r["survey_response"].select("response_dt"), r["infection_event"].select("event_dt"),
