@@ -274,3 +274,9 @@ def test_minutes_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert r.mean_minutes == 120.0 and r.median_minutes == 120.0
+
+
+def test_calendar_between_explicit_dates(spark):
+    cal = B.calendar_between(spark, "2024-12-30", "2025-01-02").orderBy("date").collect()
+    assert [r.date_key for r in cal] == [20241230, 20241231, 20250101, 20250102]
+    assert [r.fiscal_year for r in cal] == [2025] * 4 and cal[0].day_of_week == "Monday"

@@ -33,3 +33,12 @@ def test_csv_and_json_keep_malformed_lines(spark):
 def test_parquet_reads_with_the_declared_schema(spark, data_dir):
     df = read_raw(spark, f"{data_dir}/sf0.001", "unit_stay")
     assert df.schema == RAW_SCHEMAS["unit_stay"]
+
+
+def test_csv_export_round_trips(spark):
+    from wardstar.sources.writers import export
+
+    df = spark.createDataFrame([("F01", "General", 3)], "facility_id string, facility_name string, stays int")
+    path = export(df, tempfile.mkdtemp(prefix="export-") + "/mart", "csv")
+    back = spark.read.schema(df.schema).option("header", "true").csv(path)
+    assert back.collect() == df.collect()

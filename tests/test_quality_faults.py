@@ -109,3 +109,11 @@ def test_default_applies_only_to_an_absent_column(spark):
     present = spark.createDataFrame([("R1", 5, None)], "response_id string, score int, top_box_flag boolean")
     assert Q.apply_defaults(absent, {"top_box_flag": False}).first().top_box_flag is False
     assert Q.apply_defaults(present, {"top_box_flag": False}).first().top_box_flag is None
+
+
+def test_a_key_already_stored_is_reported(spark):
+    stored = spark.createDataFrame([("E1",), ("E2",)], "encounter_id string")
+    batch = spark.createDataFrame([("E2",), ("E3",), ("E2",)], "encounter_id string")
+    got = [(r.key_value, r.copies) for r in Q.check_keys_against_stored(batch, stored, "encounter_id",
+                                                                         "FactEncounter").collect()]
+    assert got == [("E2", 2)]

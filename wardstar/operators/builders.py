@@ -65,6 +65,12 @@ def calendar(bounds: DataFrame, fiscal_start_month: int = 7) -> DataFrame:
     )
 
 
+def calendar_between(spark, start: str, end: str, fiscal_start_month: int = 7) -> DataFrame:
+    """The calendar for an explicit date range (both ends included)."""
+    bounds = spark.range(1).select(F.to_date(F.lit(start)).alias("lo"), F.to_date(F.lit(end)).alias("hi"))
+    return calendar(bounds, fiscal_start_month)
+
+
 def date_spine(start: str, end: str, name: str = "day") -> Column:
     """Generator column of every date from ``start`` to ``end``."""
     return F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).alias(name)

@@ -173,6 +173,14 @@ def check_primary_keys(keyed: dict[str, tuple[DataFrame, Column]]) -> DataFrame:
     return out
 
 
+def check_keys_against_stored(batch: DataFrame, stored: DataFrame, key: str, table: str) -> DataFrame:
+    """Keys of an incoming batch that already exist in the stored table (a second insert of a key)."""
+    existing = stored.select(F.col(key).alias("_k")).distinct()
+    hits = batch.join(existing, F.col(key) == F.col("_k"), "left_semi")
+    return hits.groupBy(F.col(key).cast("string").alias("key_value")).agg(F.count("*").alias("copies")).select(
+        F.lit(table).alias("table_name"), "key_value", "copies")
+
+
 def check_unique_natural(provider: DataFrame) -> DataFrame:
     """NPI numbers held by more than one provider (a warning; nobody is rejected).
 

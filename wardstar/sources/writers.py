@@ -57,3 +57,15 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 def schema_with_month(df: DataFrame, month_col: str) -> T.StructType:
     fields = [f for f in df.schema.fields if f.name != month_col]
     return T.StructType(fields + [T.StructField(month_col, T.StringType(), True)])
+
+
+def export(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write a table for a BI tool to import: Parquet, or CSV with a header row."""
+    writer = df.write.mode("overwrite")
+    if fmt == "parquet":
+        writer.parquet(path)
+    elif fmt == "csv":
+        writer.option("header", "true").csv(path)
+    else:
+        raise ValueError(f"unsupported export format: {fmt}")
+    return path
