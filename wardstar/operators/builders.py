@@ -218,7 +218,7 @@ def dim_patient(current_patients: DataFrame) -> tuple[DataFrame, DataFrame]:
         "birth_date",
         zip5.alias("zip"),
     ).withColumn("reasons", _reasons(
-        ("sex", F.col("sex").isNotNull() & (F.col("sex") != "")),
+        ("sex", F.col("sex").isNotNull()),
         ("birth_date", F.col("birth_date").isNotNull()),
         ("zip", F.col("zip").isNotNull()),
     ))

@@ -96,7 +96,7 @@ pat AS (
   FROM (SELECT *, row_number() OVER (PARTITION BY rtrim(patient_id) ORDER BY updated_at DESC) AS rn
         FROM (SELECT * REPLACE (rtrim(patient_id) AS patient_id) FROM patient))
   WHERE rn = 1),
-acc_pat AS (SELECT * FROM pat WHERE sex IS NOT NULL AND sex <> '' AND birth_date IS NOT NULL AND zip IS NOT NULL)
+acc_pat AS (SELECT * FROM pat WHERE sex IS NOT NULL AND birth_date IS NOT NULL AND zip IS NOT NULL)
 """
 
 
