@@ -50,14 +50,20 @@ def shared_root(spark: SparkSession) -> str:
     Only a local-mode session without either gets a fresh local folder, since a
     machine-local folder is invisible to the executors of a cluster.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    try:
+        context = spark.sparkContext
+    except Exception as err:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write") from err
+    root = context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-    root = tempfile.mkdtemp(prefix="wardstar-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardstar-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
