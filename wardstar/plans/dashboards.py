@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions import month_str, ratio
+from wardstar.operators.periods import month_spine
 from wardstar.operators.readmission import flag_readmissions
 from wardstar.plans.builders import FACT_AR_SNAPSHOT_SQL, FACT_CENSUS_DAILY_SQL
-from wardstar.plans.sql_common import CURRENT_STAYS, READMISSION_FLAGS, with_ctes
+from wardstar.plans.sql_common import CURRENT_STAYS, DISTINCT_VISITS, READMISSION_FLAGS, with_ctes
 from wardstar.plans.warehouse import AS_OF, Warehouse
 
 
@@ -75,6 +76,22 @@ def survey_readmission_link(spark: SparkSession, root: str) -> DataFrame:
                       "mean_score")
 
 
+def ed_lwbs_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly share of emergency visits that left without being seen, per facility, over every month
+    of 2024-2025, with the trailing three-month share (visits summed over the months first)."""
+    visits = Warehouse(spark, root).ed_visits
+    monthly = visits.groupBy("facility_id", month_str("arrival_dt").alias("month")).agg(
+        F.count("*").alias("visits"), F.count_if(F.col("disposition") == "LWBS").alias("lwbs"))
+    spine = month_spine(visits.select("facility_id").distinct(), "2024-01-01", "2025-12-01")
+    dense = spine.join(monthly, ["facility_id", "month"], "left").select(
+        "facility_id", "month", F.coalesce("visits", F.lit(0)).alias("visits"),
+        F.coalesce("lwbs", F.lit(0)).alias("lwbs"))
+    w = Window.partitionBy("facility_id").orderBy("month").rowsBetween(-2, 0)
+    return dense.select(
+        "facility_id", "month", "visits", "lwbs", ratio("lwbs", "visits").alias("lwbs_share"),
+        ratio(F.sum("lwbs").over(w), F.sum("visits").over(w)).alias("lwbs_share_3m"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 
@@ -122,3 +139,18 @@ FROM s JOIN flags f ON f.encounter_id = rtrim(s.linked_encounter_id)
 WHERE lower(trim(s.instrument)) = 'inpatient' AND s.score BETWEEN 1 AND 5
 GROUP BY ALL
 """
+
+ED_LWBS_TREND_SQL = with_ctes(DISTINCT_VISITS) + """,
+f AS (SELECT DISTINCT facility_id FROM visits),
+months AS (SELECT strftime(CAST(unnest(generate_series(DATE '2024-01-01', DATE '2025-12-01', INTERVAL 1 MONTH))
+                                AS DATE), '%Y-%m') AS month),
+m AS (SELECT facility_id, strftime(arrival_dt, '%Y-%m') AS month, count(*) AS visits,
+             count(*) FILTER (WHERE disposition = 'LWBS') AS lwbs FROM visits GROUP BY ALL),
+g AS (SELECT f.facility_id, months.month, coalesce(m.visits, 0) AS visits, coalesce(m.lwbs, 0) AS lwbs
+      FROM f CROSS JOIN months LEFT JOIN m USING (facility_id, month))
+SELECT g.facility_id, g.month, g.visits, g.lwbs, CAST(g.lwbs AS DOUBLE) / nullif(g.visits, 0) AS lwbs_share,
+       CAST(sum(h.lwbs) AS DOUBLE) / nullif(sum(h.visits), 0) AS lwbs_share_3m
+FROM g JOIN g h ON h.facility_id = g.facility_id
+  AND h.month BETWEEN strftime(CAST(g.month || '-01' AS DATE) - INTERVAL 2 MONTH, '%Y-%m') AND g.month
+GROUP BY g.facility_id, g.month, g.visits, g.lwbs
+"""
