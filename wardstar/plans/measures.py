@@ -18,7 +18,7 @@ from wardstar.plans.builders import (
     FACT_SURVEY_RESPONSE_SQL, FACT_TNA_SNAPSHOT_SQL,
 )
 from wardstar.plans.sql_common import (
-    ACCEPTED_PATIENTS, CURRENT_BOOKINGS, CURRENT_STAYS, DISTINCT_VISITS, LOCATIONS, LOOKUPS, READMISSION_FLAGS,
+    ACCEPTED_PATIENTS, CURRENT_BOOKINGS, CURRENT_STAYS, DISTINCT_VISITS, LOOKUPS, READMISSION_FLAGS,
     with_ctes,
 )
 from wardstar.plans.warehouse import AS_OF, FIRST_MONDAY, LAST_MONDAY, Warehouse
