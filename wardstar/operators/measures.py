@@ -146,6 +146,11 @@ def wait_days() -> Column:
 
 
 def appointment_waits(appts: DataFrame) -> DataFrame:
+    """Completed visits per clinic and type with mean and median booking-to-visit days and check-in delay.
+
+    Waits are whole days, so the exact median's buffer holds one count per
+    distinct day value (a few hundred at most), however many visits a group has.
+    """
     done = appts.filter(F.col("status") == "Completed").withColumn("wait", wait_days())
     return done.groupBy("clinic_id", "appt_type_id").agg(
         F.count("*").alias("visits"),
@@ -265,6 +270,11 @@ def days_in_ar(ar: DataFrame, revenue: DataFrame, days: int = 90) -> DataFrame:
 
 
 def access_summary(tna: DataFrame, year: int, target_days: int = 14) -> DataFrame:
+    """Third-next-available days per clinic in one year: mean, exact median, maximum, share within target.
+
+    Days lie between 0 and the 90-day horizon, so the median keeps at most 91
+    counts per clinic.
+    """
     t = tna.filter(F.year("snapshot_date") == year)
     out = t.groupBy("clinic_id").agg(
         F.count("*").alias("snapshots"),
