@@ -80,3 +80,12 @@ def test_restating_dates_keeps_the_rest_of_the_month(spark):
         TB.replace_snapshot(spark, target, new, "day", "2025-03-02", "2025-03-02", "day_month")
         got = sorted((str(r.day), r.v) for r in spark.read.parquet(target).collect())
         assert got == [("2025-03-01", 1), ("2025-03-02", 9), ("2025-04-01", 1)]
+
+
+def test_publishing_adds_a_version_and_readers_see_the_newest(spark):
+    root = fresh_dir(spark, "publish-test")
+    first = TB.publish(spark, root, {"DimX": spark.createDataFrame([(1,)], "x int")}, {})
+    assert TB.current_version(spark, root) == first
+    second = TB.publish(spark, root, {"DimX": spark.createDataFrame([(2,)], "x int")}, {})
+    assert second != first and TB.current_version(spark, root) == second
+    assert [r.x for r in spark.read.parquet(f"{TB.current_version(spark, root)}/DimX").collect()] == [2]

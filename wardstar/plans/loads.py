@@ -202,7 +202,8 @@ def load_warehouse_full(spark: SparkSession, root: str) -> DataFrame:
                            ("providers", wh.providers_split[1]), ("patients", wh.patients_split[1])]:
         write_plain(rejected, f"{out}/quarantine/{name}")
     tables = star_tables(wh)
-    base = TB.publish(spark, out, tables, FACT_LAYOUT, FIXED_DIMENSIONS)
+    TB.publish(spark, out, tables, FACT_LAYOUT, FIXED_DIMENSIONS)
+    base = TB.current_version(spark, out)
     counts = None
     for name in tables:
         part = spark.read.parquet(f"{base}/{name}").agg(F.count("*").alias("rows_written")).select(

@@ -138,14 +138,13 @@ def _months_between(start: str, end: str) -> list[tuple[int, int]]:
 
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
             layout: dict[str, tuple[str, tuple[str, ...]]], small: frozenset[str] = frozenset()) -> str:
-    """Write every table into a new version folder, then point ``current`` at it.
+    """Write every table into a new version folder, then add a marker that publishes it.
 
     Facts follow ``layout`` (month partitions, sorted files); tables named in
     ``small`` (fixed-size dimensions) are written as one file; the rest keep
-    their partitioning.
-
-    Readers resolve ``current`` first, so they switch to the new version only
-    after all tables are written; a failure leaves the previous version current.
+    their partitioning. Markers are only ever added, never overwritten, so a
+    reader always finds the newest complete version, and a failure before the
+    marker leaves the previous version current.
     """
     version = fresh_dir(spark, "version").rsplit("/", 1)[1]
     base = f"{root}/versions/{version}"
@@ -157,10 +156,12 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
             df.coalesce(1).write.mode("overwrite").parquet(f"{base}/{name}")
         else:
             df.write.mode("overwrite").parquet(f"{base}/{name}")
-    pointer = spark.range(1).select(F.lit(base).alias("path"), F.current_timestamp().alias("published_at"))
-    pointer.coalesce(1).write.mode("overwrite").json(f"{root}/current")
+    marker = spark.range(1).select(F.lit(base).alias("path"), F.current_timestamp().alias("published_at"))
+    marker.coalesce(1).write.mode("errorifexists").json(f"{root}/published/{version}")
     return base
 
 
 def current_version(spark: SparkSession, root: str) -> str:
-    return spark.read.json(f"{root}/current").select("path").first()[0]
+    """The newest published version folder under ``root``."""
+    markers = spark.read.schema("path string, published_at timestamp").json(f"{root}/published/*")
+    return markers.orderBy(F.col("published_at").desc(), F.col("path").desc()).first()[0]
