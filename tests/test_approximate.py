@@ -98,3 +98,14 @@ def test_bucketed_selection_is_exact_on_ties_skew_and_odd_values(spark):
     for g in got:
         for name in qs:
             assert abs(got[g][name] - want[g][name]) <= 1e-9 * max(1.0, abs(want[g][name])), (g, name)
+
+
+def test_held_out_error_matches_a_direct_computation(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    scored = measures.expected_los_model(spark, root).toPandas()
+    train_mean = scored.loc[scored["sample"] == "train", "los_days"].astype(float).mean()
+    test = scored[scored["sample"] == "test"]
+    got = measures.expected_los_accuracy(spark, root).first()
+    assert got.stays == len(test)
+    assert abs(float(got.model_mae) - (test["los_days"] - test["expected_los_days"].astype(float)).abs().mean()) < 1e-6
+    assert abs(got.baseline_mae - (test["los_days"] - train_mean).abs().mean()) < 1e-9
