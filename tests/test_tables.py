@@ -1,5 +1,6 @@
 """Upserts, incremental loads and restatement: order independence, replays and emptied months."""
 
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -15,9 +16,14 @@ def upsert_stays(spark, target, batch):
               lambda: month_str("admit_dt"), "admit_month", "admit_dt", ("facility_id",))
 
 
+def stored(spark, target):
+    schema = raw(spark, "encounter", []).withColumn("admit_month", F.lit("")).schema
+    return TB.read_current(spark, target, schema)
+
+
 def snapshot(spark, target):
     return sorted((r.encounter_id, r.record_seq, r.admit_month) for r in
-                  spark.read.parquet(target).select("encounter_id", "record_seq", "admit_month").collect())
+                  stored(spark, target).select("encounter_id", "record_seq", "admit_month").collect())
 
 
 FEED = [
@@ -51,7 +57,11 @@ def test_upsert_moves_a_months_only_row_and_ignores_older_changes(spark):
     target = f"{fresh_dir(spark, 'upsert-move')}/t"
     upsert_stays(spark, target, raw(spark, "encounter", [stay("B", "P2", "2025-01-20 08:00", seq=2)]))
     upsert_stays(spark, target, raw(spark, "encounter", [stay("B", "P2", "2025-02-02 08:00", seq=5)]))
-    assert spark.read.parquet(target).filter(F.col("admit_month") == "2025-01").count() == 0
+    assert stored(spark, target).filter(F.col("admit_month") == "2025-01").count() == 0
+    # the earlier version of January is still on disk, only the manifest moved on
+    folder = target.removeprefix("file:")
+    versions = [v for v in os.listdir(f"{folder}/data") if os.path.isdir(f"{folder}/data/{v}/admit_month=2025-01")]
+    assert len(versions) == 1
     upsert_stays(spark, target, raw(spark, "encounter", [stay("B", "P2", "2025-01-25 08:00", seq=3)]))
     assert snapshot(spark, target) == [("B", 5, "2025-02")]
 
@@ -72,13 +82,14 @@ def test_incremental_append_with_lookback_and_replay(spark):
 def test_restating_dates_keeps_the_rest_of_the_month(spark):
     target = f"{fresh_dir(spark, 'restate')}/t"
     base = spark.createDataFrame([(d, "U1", 1) for d in ["2025-03-01", "2025-03-02", "2025-04-01"]],
-                                 "day string, unit_id string, v int").withColumn("day", F.to_date("day"))
-    TB.write_clustered(base, target, "day", (), month_col="day_month")
+                                 "day string, unit_id string, v int").withColumn("day", F.to_date("day")).withColumn(
+        "day_month", F.date_format("day", "yyyy-MM"))
+    TB.commit_months(spark, target, base, "day_month", "day", (), ["2025-03", "2025-04"])
     new = spark.createDataFrame([("2025-03-02", "U1", 9)], "day string, unit_id string, v int").withColumn(
         "day", F.to_date("day"))
     for _ in range(2):
         TB.replace_snapshot(spark, target, new, "day", "2025-03-02", "2025-03-02", "day_month")
-        got = sorted((str(r.day), r.v) for r in spark.read.parquet(target).collect())
+        got = sorted((str(r.day), r.v) for r in TB.read_current(spark, target, base.schema).collect())
         assert got == [("2025-03-01", 1), ("2025-03-02", 9), ("2025-04-01", 1)]
 
 

@@ -54,7 +54,8 @@ def upsert_encounter_changes(spark: SparkSession, root: str) -> DataFrame:
     for batch in _batches_by_quarter(feed, "extracted_at"):
         TB.upsert(spark, target, batch, rtrim("encounter_id"), "encounter_id", "record_seq",
                   lambda: month_str("admit_dt"), "admit_month", "admit_dt", ("facility_id",))
-    return spark.read.parquet(target).select(*ENCOUNTER_UPSERT_COLUMNS)
+    schema = feed.withColumn("admit_month", F.lit("")).schema
+    return TB.read_current(spark, target, schema).select(*ENCOUNTER_UPSERT_COLUMNS)
 
 
 APPOINTMENT_UPSERT_COLUMNS = ["appt_id", "change_seq", "clinic_id", "appt_dt", "status", "cancel_dt",
@@ -72,7 +73,8 @@ def upsert_appointment_changes(spark: SparkSession, root: str) -> DataFrame:
     for batch in _batches_by_quarter(feed, "changed_at"):
         TB.upsert(spark, target, batch, F.col("appt_id"), "appt_id", "change_seq",
                   lambda: month_str("appt_dt"), "appt_month", "appt_dt", ("clinic_id",))
-    return spark.read.parquet(target).select(*APPOINTMENT_UPSERT_COLUMNS)
+    schema = feed.withColumn("appt_month", F.lit("")).schema
+    return TB.read_current(spark, target, schema).select(*APPOINTMENT_UPSERT_COLUMNS)
 
 
 INCREMENTAL_COLUMNS = ["record_seq", "encounter_id", "patient_id", "admit_dt", "discharge_dt", "net_revenue",
@@ -109,12 +111,15 @@ def replace_snapshot_dates(spark: SparkSession, root: str) -> DataFrame:
     stays, sites = wh.raw["unit_stay"], wh.raw["care_site"]
     early = stays.filter(F.col("in_dt") < F.lit("2025-03-01 00:00:00").cast("timestamp_ntz"))
     target = f"{fresh_dir(spark, 'census')}/FactCensusDaily"
-    first = B.fact_census_daily(early, sites, "2024-01-01", AS_OF)
-    write_clustered(first, target, "census_date", ("facility_id",), month_col="census_month")
+    first = B.fact_census_daily(early, sites, "2024-01-01", AS_OF).withColumn(
+        "census_month", month_str("census_date"))
+    TB.commit_months(spark, target, first, "census_month", "census_date", ("facility_id",),
+                     [f"{y}-{m:02d}" for y in (2024, 2025) for m in range(1, 13)])
     march = B.fact_census_daily(stays, sites, "2025-03-01", "2025-03-31")
     TB.replace_snapshot(spark, target, march, "census_date", "2025-03-01", "2025-03-31", "census_month",
                         ("facility_id",))
-    return spark.read.parquet(target).select("census_date", "unit_id", "facility_id", "occupied_beds", "patient_days")
+    return TB.read_current(spark, target, first.schema).select(
+        "census_date", "unit_id", "facility_id", "occupied_beds", "patient_days")
 
 
 def bi_mart(wh: Warehouse) -> DataFrame:

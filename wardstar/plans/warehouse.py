@@ -42,7 +42,7 @@ class Warehouse:
 
     def _written(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{fresh_dir(self.spark, name)}/data"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     # ---- cleaned feeds

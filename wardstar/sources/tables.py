@@ -1,27 +1,32 @@
 """Maintaining stored Parquet tables: incremental append, upsert by sequence,
 restating snapshot dates, and publishing a warehouse version.
 
-No transactional table format is available, so every change is staged first:
-the rows that will replace a set of month folders are written to a fresh
-staging folder, read back, and only then written over the target's months with
-dynamic partition overwrite. A month that loses its last row is overwritten
-with an empty file set, so no stale copy survives there. All work is expressed
-as joins and anti-joins on keys; only the small list of affected month keys is
-brought to the driver to decide which month folders to rewrite.
+No transactional table format is available, so stored tables that change are kept
+copy-on-write: every change writes the months it touches as a new version folder,
+and an append-only manifest records which folder currently holds each month.
+Nothing is deleted or overwritten: a reader resolves the newest manifest and sees
+a complete table, a failed job leaves the previous manifest current, and a month
+that loses its last row simply drops out of the next manifest. All data work is
+joins and anti-joins on keys; only the manifest (one row per month) and the small
+list of affected month keys pass through the driver.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from wardstar.operators.current import latest_by
 from wardstar.session import fresh_dir
 from wardstar.sources.writers import read_table, write_clustered
 
+MANIFEST_SCHEMA = "seq long, month string, path string, base string"
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
@@ -36,18 +41,51 @@ def _month_keys(df: DataFrame, col: str) -> list[str]:
     return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
 
 
-def _overwrite_months(spark: SparkSession, target: str, rows: DataFrame, month_col: str, date_col: str,
-                      sort_by: tuple[str, ...], months: list[str]) -> None:
-    """Replace exactly ``months`` of ``target`` with ``rows`` (staged first; emptied months cleared)."""
-    stage = fresh_dir(spark, "stage")
-    rows.write.mode("overwrite").partitionBy(month_col).parquet(stage)
-    staged = read_table(spark, stage, rows.schema)
-    write_clustered(staged, target, date_col, sort_by, month_col=month_col, mode="overwrite")
-    present = set(_month_keys(staged, month_col))
-    data_cols = [c for c in rows.columns if c != month_col]
-    for month in months:
-        if month not in present:
-            rows.select(*data_cols).limit(0).write.mode("overwrite").parquet(f"{target}/{month_col}={month}")
+def _manifest(spark: SparkSession, target: str) -> tuple[int, list]:
+    """The newest manifest of a copy-on-write table: (sequence, rows of month, path, base)."""
+    try:
+        entries = spark.read.schema(MANIFEST_SCHEMA).json(f"{target}/manifest/*")
+        newest = entries.agg(F.max("seq")).first()[0]
+    except AnalysisException:
+        return 0, []
+    if newest is None:
+        return 0, []
+    return newest, [r for r in entries.filter(F.col("seq") == newest).collect() if r.month is not None]
+
+
+def read_current(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """The current contents of a copy-on-write table (``schema`` includes the month column)."""
+    _, rows = _manifest(spark, target)
+    by_base: dict[str, list[str]] = {}
+    for r in rows:
+        by_base.setdefault(r.base, []).append(r.path)
+    parts = [spark.read.schema(schema).option("basePath", base).parquet(*paths) for base, paths in by_base.items()]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def commit_months(spark: SparkSession, target: str, rows: DataFrame, month_col: str, date_col: str,
+                  sort_by: tuple[str, ...], months: list[str]) -> None:
+    """Make ``rows`` the whole content of ``months`` in the table; other months stay as they are.
+
+    The rows are written as a new version folder (clustered by month), then a
+    new manifest is added that points the touched months at it; a touched
+    month without rows leaves the manifest.
+    """
+    seq, current = _manifest(spark, target)
+    base = f"{target}/data/{uuid.uuid4().hex}"
+    write_clustered(rows, base, date_col, sort_by, month_col=month_col, mode="errorifexists")
+    written = set(_month_keys(spark.read.parquet(base), month_col)) if table_exists(spark, base) else set()
+    touched = set(months) | written
+    entries = [(r.month, r.path, r.base) for r in current if r.month not in touched]
+    entries += [(m, f"{base}/{month_col}={m}", base) for m in sorted(written)]
+    manifest = [(seq + 1, m, p, b) for m, p, b in entries] or [(seq + 1, None, None, None)]
+    spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(
+        f"{target}/manifest/{seq + 1:012d}")
 
 
 def load_incremental(spark: SparkSession, target: str, source: DataFrame, key: str, ts: str,
@@ -70,7 +108,7 @@ def load_incremental(spark: SparkSession, target: str, source: DataFrame, key: s
         recent_keys = stored.join(F.broadcast(since), F.col(ts) >= F.col("_since")).select(key)
         new = window_rows.join(recent_keys, key, "left_anti")
     stage = fresh_dir(spark, "append")
-    new.write.mode("overwrite").partitionBy(month_col).parquet(stage)
+    new.write.mode("errorifexists").partitionBy(month_col).parquet(stage)
     staged = read_table(spark, stage, new.schema)
     count = staged.count()
     if count:
@@ -83,21 +121,18 @@ def upsert(spark: SparkSession, target: str, changes: DataFrame, key: Column, ke
     """Apply a change batch so that the greatest ``seq`` per key wins, whatever the batch order.
 
     The stored rows keep their sequence, so the last applied sequence per key
-    is read from the target itself: a change not newer than it is ignored,
-    and replaying a batch changes nothing. Only the months that gain or lose a
-    row are rewritten; a row whose month changed leaves its old month.
+    is read from the table itself: a change not newer than it is ignored, and
+    replaying a batch changes nothing. Only the months that gain or lose a row
+    get a new version; a row whose month changed leaves its old month.
     Returns the number of changes applied.
     """
     winners = latest_by(changes, key, seq, key_name).withColumn(month_col, month_of())
-    if not table_exists(spark, target):
-        _overwrite_months(spark, target, winners, month_col, date_col, sort_by, _month_keys(winners, month_col))
-        return winners.count()
-    stored = spark.read.parquet(target)
+    stored = read_current(spark, target, winners.schema)
     index = stored.select(key_name, F.col(seq).alias("_old_seq"), F.col(month_col).alias("_old_month"))
     applied = winners.join(index, key_name, "left").filter(
         F.col("_old_seq").isNull() | (F.col(seq) > F.col("_old_seq")))
     stage = fresh_dir(spark, "changes")
-    applied.write.mode("overwrite").parquet(stage)
+    applied.write.mode("errorifexists").parquet(stage)
     applied = read_table(spark, stage, applied.schema)
     n = applied.count()
     if n == 0:
@@ -105,7 +140,7 @@ def upsert(spark: SparkSession, target: str, changes: DataFrame, key: Column, ke
     months = sorted(set(_month_keys(applied, month_col)) | set(_month_keys(applied, "_old_month")))
     kept = stored.filter(F.col(month_col).isin(months)).join(applied.select(key_name), key_name, "left_anti")
     rows = kept.unionByName(applied.drop("_old_seq", "_old_month").select(*stored.columns))
-    _overwrite_months(spark, target, rows, month_col, date_col, sort_by, months)
+    commit_months(spark, target, rows, month_col, date_col, sort_by, months)
     return n
 
 
@@ -113,17 +148,17 @@ def replace_snapshot(spark: SparkSession, target: str, rows: DataFrame, date_col
                      month_col: str, sort_by: tuple[str, ...] = ()) -> None:
     """Restate the dates ``start``..``end`` of a periodic fact; every other date stays as stored.
 
-    The months holding the restated dates are rebuilt from their stored rows on
-    other dates plus the new rows, so restating one day carries over the rest of
-    its month; restating again gives the same table.
+    The months holding the restated dates get a new version made of their
+    stored rows on other dates plus the new rows, so restating one day carries
+    over the rest of its month; restating again gives the same table.
     """
     lo, hi = F.to_date(F.lit(start)), F.to_date(F.lit(end))
     new = rows.filter(F.col(date_col).between(lo, hi)).withColumn(month_col, F.date_format(date_col, "yyyy-MM"))
     months = sorted({f"{y:04d}-{m:02d}" for y, m in _months_between(start, end)})
-    stored = spark.read.parquet(target)
+    stored = read_current(spark, target, new.schema)
     kept = stored.filter(F.col(month_col).isin(months) & ~F.col(date_col).between(lo, hi))
     merged = kept.unionByName(new.select(*stored.columns))
-    _overwrite_months(spark, target, merged, month_col, date_col, sort_by, months)
+    commit_months(spark, target, merged, month_col, date_col, sort_by, months)
 
 
 def _months_between(start: str, end: str) -> list[tuple[int, int]]:
@@ -153,9 +188,9 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
             date_col, sort_by = layout[name]
             write_clustered(df, f"{base}/{name}", date_col, sort_by)
         elif name in small:
-            df.coalesce(1).write.mode("overwrite").parquet(f"{base}/{name}")
+            df.coalesce(1).write.mode("errorifexists").parquet(f"{base}/{name}")
         else:
-            df.write.mode("overwrite").parquet(f"{base}/{name}")
+            df.write.mode("errorifexists").parquet(f"{base}/{name}")
     marker = spark.range(1).select(F.lit(base).alias("path"), F.current_timestamp().alias("published_at"))
     marker.coalesce(1).write.mode("errorifexists").json(f"{root}/published/{version}")
     return base

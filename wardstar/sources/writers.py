@@ -21,12 +21,8 @@ def with_month(df: DataFrame, date_col: str, month_col: str) -> DataFrame:
 
 
 def write_clustered(df: DataFrame, path: str, date_col: str, sort_by: tuple[str, ...] = (),
-                    month_col: str | None = None, mode: str = "overwrite") -> str:
-    """Write ``df`` partitioned by the month of ``date_col`` and sorted within files.
-
-    ``mode='overwrite'`` with dynamic partition overwrite replaces only the
-    months present in ``df``.
-    """
+                    month_col: str | None = None, mode: str = "errorifexists") -> str:
+    """Write ``df`` into a new folder, partitioned by the month of ``date_col`` and sorted within files."""
     month_col = month_col or f"{date_col.removesuffix('_date').removesuffix('_dt')}_month"
     keys = [month_col, *[c for c in (date_col, *sort_by) if c != month_col]]
     out = with_month(df, date_col, month_col) if month_col not in df.columns else df
@@ -34,14 +30,13 @@ def write_clustered(df: DataFrame, path: str, date_col: str, sort_by: tuple[str,
         out.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys])
         .sortWithinPartitions(*keys)
         .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(month_col)
         .parquet(path)
     )
     return path
 
 
-def write_plain(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_plain(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     df.write.mode(mode).parquet(path)
     return path
 
@@ -60,8 +55,8 @@ def schema_with_month(df: DataFrame, month_col: str) -> T.StructType:
 
 
 def export(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Write a table for a BI tool to import: Parquet, or CSV with a header row."""
-    writer = df.write.mode("overwrite")
+    """Write a table for a BI tool to import into a new folder: Parquet, or CSV with a header row."""
+    writer = df.write.mode("errorifexists")
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":

@@ -2,13 +2,17 @@
 
 Each job reads new files with the extract's explicit schema and processes them in
 micro-batches with ``foreachBatch``. Progress lives in the checkpoint folder; the
-writes of a batch are keyed by the batch id or by record sequence, so a batch that
-is replayed after a failure or restart leaves the same result. No watermark is
+writes of a batch go to a new attempt folder under its batch id (readers take the
+newest attempt) or are upserts by record sequence, so a batch that is replayed
+after a failure or restart leaves the same result and no earlier file is replaced. No watermark is
 used: late rows are always applied, never dropped.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +29,18 @@ def _read_stream(spark: SparkSession, landing: str, table: str, files_per_batch:
     )
 
 
+def _attempt_path(folder: str, batch_id: int) -> str:
+    """A new folder for one attempt at one micro-batch. A batch replayed after a failure or
+    restart writes a new attempt instead of replacing files of an earlier run."""
+    return f"{folder}/batch_id={batch_id}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_attempts(df: DataFrame) -> DataFrame:
+    """Rows of the newest complete attempt of every micro-batch (attempts of one batch are equal)."""
+    newest = df.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return df.join(newest, ["batch_id", "attempt"], "left_semi")
+
+
 def _run(stream_writer, checkpoint: str) -> None:
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -55,7 +71,7 @@ def ingest_bookings(spark: SparkSession, landing: str, clinic_ids: DataFrame, ta
     def apply(batch: DataFrame, batch_id: int) -> None:
         checked = validate_bookings(batch, clinic_ids)
         rejected = checked.filter(F.size("reasons") > 0)
-        rejected.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        rejected.write.mode("errorifexists").parquet(_attempt_path(quarantine, batch_id))
         accepted = checked.filter(F.size("reasons") == 0).drop("reasons")
         upsert(batch.sparkSession, target, accepted, F.col("appt_id"), "appt_id", "change_seq",
                lambda: F.date_format("appt_dt", "yyyy-MM"), "appt_month", "appt_dt", ("clinic_id",))
@@ -90,22 +106,23 @@ def ingest_visits(spark: SparkSession, landing: str, target: str, quarantine: st
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         checked = validate_visits(batch.withColumn("raw_acuity", F.col("esi_acuity")))
-        checked.filter(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        checked.filter(F.size("reasons") > 0).write.mode("errorifexists").parquet(
+            _attempt_path(quarantine, batch_id))
         ok = checked.filter(F.size("reasons") == 0)
         first = ok.groupBy("ed_encounter_id").agg(
             F.min_by(F.struct(*[c for c in ok.columns if c != "ed_encounter_id"]), "extracted_at").alias("_r")
         ).select("ed_encounter_id", "_r.*")
         first = first.withColumn("patient_id", rtrim("patient_id")).withColumn("arrival_date", F.to_date("arrival_dt"))
         if table_exists(session, target):
-            earlier = session.read.parquet(target).filter(F.col("batch_id") < batch_id).select("ed_encounter_id")
-            first = first.join(earlier, "ed_encounter_id", "left_anti")
-        first.select(*VISIT_COLUMNS).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+            earlier = latest_attempts(session.read.parquet(target)).filter(F.col("batch_id") < batch_id)
+            first = first.join(earlier.select("ed_encounter_id"), "ed_encounter_id", "left_anti")
+        first.select(*VISIT_COLUMNS).write.mode("errorifexists").parquet(_attempt_path(target, batch_id))
 
     _run(_read_stream(spark, landing, "ed_visit", files_per_batch).writeStream.foreachBatch(apply), checkpoint)
 
 
 def read_visits(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*VISIT_COLUMNS)
+    return latest_attempts(spark.read.parquet(target)).select(*VISIT_COLUMNS)
 
 
 # ---------------------------------------------------------------- live arrivals board
@@ -128,15 +145,15 @@ def arrivals_board(spark: SparkSession, landing: str, out: str, checkpoint: str,
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.select("facility_id", F.col("w.start").alias("window_start"), "arrivals", "acuity_1_2").withColumn(
-            "batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        batch.select("facility_id", F.col("w.start").alias("window_start"), "arrivals", "acuity_1_2").write.mode(
+            "errorifexists").parquet(_attempt_path(out, batch_id))
 
     _run(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
 
 
 def read_board(spark: SparkSession, out: str) -> DataFrame:
     """The board as of the last batch: each window's most recent total."""
-    updates = spark.read.parquet(out)
+    updates = latest_attempts(spark.read.parquet(out))
     latest = updates.groupBy("facility_id", "window_start").agg(
         F.max_by(F.struct("arrivals", "acuity_1_2"), "batch_id").alias("_v"))
     return latest.select("facility_id", "window_start", "_v.arrivals", "_v.acuity_1_2")
