@@ -1,4 +1,7 @@
-"""Building small raw-extract DataFrames from a few hand-written rows (unset columns are null)."""
+"""Building small raw-extract DataFrames from a few hand-written rows (unset columns are null).
+
+Every patient, stay, visit and booking the tests build is made up for the test.
+"""
 
 from __future__ import annotations
 
