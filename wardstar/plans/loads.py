@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.functions import canonical_nospace, month_str, rtrim
+from wardstar.functions import canonical_nospace, month_str, rtrim, trimmed_int
 from wardstar.model import APPT_STATUSES, RAW_SCHEMAS, RAW_TABLES, STAR_TABLES
 from wardstar.operators import builders as B
 from wardstar.operators.current import filled_net_revenue, is_discharged
 from wardstar.operators.joins import facility_sites
 from wardstar.operators.measures import los_days
 from wardstar.operators.readmission import flag_readmissions
+from wardstar.operators import quality as Q
 from wardstar.plans import builders as PB
+from wardstar.plans import quality as quality_jobs
 from wardstar.plans.sql_common import CURRENT_BOOKINGS, CURRENT_STAYS, LOOKUPS, READMISSION_FLAGS, with_ctes
 from wardstar.plans.warehouse import AS_OF, Warehouse
 from wardstar.session import fresh_dir
@@ -197,15 +199,32 @@ FIXED_DIMENSIONS = frozenset({"DimDate", "DimFacility", "DimUnit", "DimClinic",
 def load_warehouse_full(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh: validate, quarantine, build and publish all 22 tables as a new version.
 
-    Rejected rows of the dimensions go to ``quarantine`` with their reasons;
-    children of rejected facilities are rejected with them. Returns the rows
-    written per table, counted from the published files.
+    Rejected rows go to ``quarantine`` with their reasons (sites, codes,
+    providers, patients, visits with bad acuity, unscored survey responses;
+    children of rejected facilities are rejected with them), stays whose
+    references fail are listed as warnings, and the type, length, null, key and
+    reference checks are written to ``checks``. Returns the rows written per
+    table, counted from the published files.
     """
     wh = Warehouse(spark, root, reuse_stays=True)
     out = fresh_dir(spark, "warehouse")
+    raw = wh.raw
+    bad_visits = wh.ed_visits.filter(trimmed_int("esi_acuity").isNull()).select(
+        "ed_encounter_id", "esi_acuity", F.array(F.lit("esi_acuity")).alias("reasons"))
+    unscored = wh.responses.filter(F.col("score").isNull()).select(
+        "response_id", F.array(F.lit("score")).alias("reasons"))
+    stay_verdicts = Q.quarantine_stays(wh.enc, raw["patient"], raw["provider"], raw["care_site"], raw["code_list"])
     for name, rejected in [("locations", wh.locations_split[1]), ("lookups", wh.lookups_split[1]),
-                           ("providers", wh.providers_split[1]), ("patients", wh.patients_split[1])]:
+                           ("providers", wh.providers_split[1]), ("patients", wh.patients_split[1]),
+                           ("ed_visits", bad_visits), ("survey_responses", unscored),
+                           ("stays_with_reference_warnings", stay_verdicts.filter(~F.col("accepted")))]:
         write_plain(rejected, f"{out}/quarantine/{name}")
+    for name, found in [("primary_keys", quality_jobs.check_primary_keys(spark, root, wh)),
+                        ("foreign_keys", quality_jobs.check_foreign_keys(spark, root, wh)),
+                        ("not_null", quality_jobs.check_not_null(spark, root, wh)),
+                        ("lengths", quality_jobs.check_lengths(spark, root, wh)),
+                        ("types", quality_jobs.check_types(spark, root, wh))]:
+        write_plain(found, f"{out}/checks/{name}")
     tables = star_tables(wh)
     TB.publish(spark, out, tables, FACT_LAYOUT, FIXED_DIMENSIONS)
     base = TB.current_version(spark, out)

@@ -15,31 +15,31 @@ from wardstar.sources.extracts import flag_malformed_acuity
 from wardstar.sources.writers import read_table, write_plain
 
 
-def check_types(spark: SparkSession, root: str) -> DataFrame:
+def check_types(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
     """Acuity, ZIP and DRG code values held as text that do not fit their declared types."""
-    raw = Warehouse(spark, root).raw
+    raw = (wh or Warehouse(spark, root)).raw
     return Q.check_types(raw["ed_visit"], raw["patient"], raw["code_list"]).select(
         "table_name", "rule", "row_key", "column_name")
 
 
-def check_lengths(spark: SparkSession, root: str) -> DataFrame:
+def check_lengths(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
     """Text values over their declared character limits after right-trimming."""
-    raw = Warehouse(spark, root).raw
+    raw = (wh or Warehouse(spark, root)).raw
     tables = ["care_site", "provider", "patient", "encounter", "ed_visit", "appointment", "survey_response",
               "code_list"]
     return Q.check_lengths({t: raw[t] for t in tables}).select("table_name", "rule", "row_key", "column_name")
 
 
-def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+def check_not_null(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
     """Nulls in required columns, over current versions of each record."""
-    raw = Warehouse(spark, root).raw
+    raw = (wh or Warehouse(spark, root)).raw
     return Q.check_not_null(raw["care_site"], current_patients(raw["patient"]), raw["ed_visit"],
                             raw["survey_response"])
 
 
-def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+def check_primary_keys(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
     """Key values with more than one distinct row in tables whose key allows one."""
-    raw = Warehouse(spark, root).raw
+    raw = (wh or Warehouse(spark, root)).raw
     codes = raw["code_list"].select("list_name", "code", rtrim("label").alias("label"), "weight")
     keyed = {
         "code_list": (codes, F.concat_ws(":", "list_name", "code")),
@@ -60,9 +60,9 @@ def check_unique_natural(spark: SparkSession, root: str) -> DataFrame:
         "npi", "provider_count", "provider_ids")
 
 
-def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
     """Orphan references across the raw extracts (null references pass)."""
-    wh = Warehouse(spark, root, reuse_stays=True)
+    wh = wh or Warehouse(spark, root, reuse_stays=True)
     raw = wh.raw
     sites = raw["care_site"].select(rtrim("site_id").alias("k"), rtrim("site_level").alias("level"))
     fac = sites.filter(F.col("level") == "facility").select("k")
