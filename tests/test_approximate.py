@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import duck
+from sql_compare import duck
 from wardstar.operators import los_model
 from wardstar.operators.sketches import approx_quantiles
 from wardstar.plans import measures

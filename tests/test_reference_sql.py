@@ -3,7 +3,7 @@
 
 import pytest
 
-from oracle import assert_same
+from sql_compare import assert_same
 from wardstar.plans import builders, dashboards, loads, measures, quality, reports
 
 JOBS = [
