@@ -117,3 +117,13 @@ def test_a_key_already_stored_is_reported(spark):
     got = [(r.key_value, r.copies) for r in Q.check_keys_against_stored(batch, stored, "encounter_id",
                                                                          "FactEncounter").collect()]
     assert got == [("E2", 2)]
+
+
+def test_strict_loading_fails_the_whole_batch(spark):
+    import pytest
+
+    ok = spark.createDataFrame([("E1", True, [])], "encounter_id string, accepted boolean, reasons array<string>")
+    assert Q.require_all_accepted(ok, "encounter_id") is ok
+    bad = ok.union(spark.createDataFrame([("E2", False, ["patient"])], ok.schema))
+    with pytest.raises(Q.RejectedBatch, match="E2: patient"):
+        Q.require_all_accepted(bad, "encounter_id")

@@ -374,3 +374,20 @@ def reject_linked(children: DataFrame, rejected_parents: DataFrame, link: str) -
     bad = rejected_parents.select(F.col("encounter_id").alias("_bad"))
     return children.join(bad, rtrim(link) == F.col("_bad"), "left_semi").withColumn(
         "reasons", F.array(F.lit("parent_rejected")))
+
+
+class RejectedBatch(ValueError):
+    """A batch loaded in strict mode held rejected rows."""
+
+
+def require_all_accepted(verdicts: DataFrame, key: str) -> DataFrame:
+    """Strict loading: fail the whole batch when any row is rejected, as a database would.
+
+    Runs one aggregation; the error names up to five rejected keys with their reasons.
+    """
+    rejected = verdicts.filter(~F.col("accepted"))
+    sample = rejected.select(key, "reasons").limit(5).collect()
+    if sample:
+        raise RejectedBatch(f"{rejected.count()} rejected rows, e.g. " +
+                            ", ".join(f"{r[key]}: {'/'.join(r['reasons'])}" for r in sample))
+    return verdicts
