@@ -87,3 +87,43 @@ def test_census_matches_day_by_day_count(spark, rows):
         expected[day] = (occ, occ + same)
         day += dt.timedelta(days=1)
     assert got == expected
+
+
+device_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["E1", "E2", "E3"]),
+        st.sampled_from(["Central Line", "VENTILATOR ", "urinary catheter", "Other"]),
+        st.integers(0, 10 * 24),                               # start offset in hours
+        st.one_of(st.none(), st.integers(-12, 4 * 24)),        # length in hours; None: still in place
+    ),
+    min_size=0, max_size=8)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=device_rows)
+def test_device_days_match_day_by_day_count(spark, rows):
+    as_of = dt.date(2025, 1, 20)
+    canon = {"central line": "Central Line", "ventilator": "Ventilator", "urinary catheter": "Urinary Catheter"}
+    by_stay = {}
+    for eid, kind, off, hours in rows:
+        start = BASE + dt.timedelta(hours=off)
+        end = None if hours is None else start + dt.timedelta(hours=hours)
+        by_stay.setdefault(eid, []).append((kind, start, end))
+    stays = [dict(encounter_id=eid, facility_id="F01", unit_id="U1", in_dt=BASE, devices=devs)
+             for eid, devs in by_stay.items()]
+    sites = raw(spark, "care_site", [dict(site_id="U1", site_level="unit", facility_id="F01", staffed_beds=3)])
+    got = {(r.device_date, r.device_type): r.device_days for r in
+           B.fact_device_days(raw(spark, "unit_stay", stays), sites, as_of.isoformat()).collect()}
+    expected = {}
+    for eid, devs in by_stay.items():
+        seen = set()
+        for kind, start, end in devs:
+            name = canon.get(kind.strip().lower())
+            last = end.date() if end else as_of
+            day = start.date()
+            while name and day <= last:
+                seen.add((day, name))
+                day += dt.timedelta(days=1)
+        for key in seen:
+            expected[key] = expected.get(key, 0) + 1
+    assert got == expected
