@@ -100,3 +100,18 @@ def test_publishing_adds_a_version_and_readers_see_the_newest(spark):
     second = TB.publish(spark, root, {"DimX": spark.createDataFrame([(2,)], "x int")}, {})
     assert second != first and TB.current_version(spark, root) == second
     assert [r.x for r in spark.read.parquet(f"{TB.current_version(spark, root)}/DimX").collect()] == [2]
+
+
+def test_surrogate_key_laws_on_the_extracts(spark, data_dir):
+    from wardstar.operators import joins as J
+    from wardstar.plans import measures
+    from wardstar.plans.warehouse import Warehouse
+
+    root = f"{data_dir}/sf0.01"
+    keys = measures.assign_surrogate_keys(spark, root)
+    got = sorted(r.patient_key for r in keys.collect())
+    assert got == list(range(1, len(got) + 1))
+    members = Warehouse(spark, root).patients.select("patient_id")
+    again = J.assign_surrogate_keys(members, keys)
+    assert sorted((r.patient_id, r.patient_key) for r in again.collect()) == \
+        sorted((r.patient_id, r.patient_key) for r in keys.collect())
