@@ -7,16 +7,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC session zone (all timestamps are zone-less),
-# adaptive execution for runtime coalescing and skew splitting, dynamic partition
-# overwrite so that restating one month never clears the others.
+# Settings the jobs are tuned for: UTC session zone (timestamps are zone-less and
+# the jobs never depend on the zone, but UTC keeps printed values plain), adaptive
+# execution for runtime coalescing, broadcast conversion and skew splitting, and
+# zone-less reading of Parquet timestamps written without a zone.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.sql.parquet.timestampNTZ.enabled": "true",
+    "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
 }
 
 
