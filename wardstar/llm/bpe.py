@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import duckdb
 import numpy as np
@@ -26,32 +26,37 @@ from wardstar.llm.text_bytes import slices
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SLICE = 4_000_000  # bytes of text encoded at once
+BORDER = "\u2028"  # white space that texts hardly ever hold; those that do are split as a whole
+MERGED = 80_000  # words in one recursive query
 STEPS = 64  # merges of a word in one recursive query; longer words go on in the next one
-KNOWN_WORDS, KNOWN_STRETCHES = 1_000_000, 400_000  # how many a process remembers before it starts afresh
+KNOWN_WORDS, KNOWN_STRETCHES = 900_000, 500_000  # how many a process remembers before it starts afresh
 
-# Rows of a word that can't merge any more leave with done = true. The window sorts once; the pair's
-# rank stands in the high half of the key, so the least key is the leftmost pair of lowest rank.
+# Rows of a word that can't merge any more leave with done = true. A pair's key holds its rank, the left token's
+# position and that token's size, from the high bits down, so the least key is the leftmost pair of lowest rank.
 MERGE_SQL = f"""
 WITH RECURSIVE state(word, pos, token, step, done) AS (
-  SELECT word, pos, token, 0, false FROM symbols
+  SELECT word, pos, token, 0::UTINYINT, false FROM symbols
   UNION ALL
   (WITH pairs AS MATERIALIZED (
-     SELECT s.word, s.pos, s.token, s.step, s.next_pos, (m.merged::BIGINT << 32) | s.pos AS key
+     SELECT s.word, s.pos, s.token, s.step, (m.merged::BIGINT << 42) | (s.pos::BIGINT << 11) | (s.next_pos - s.pos) AS key
      FROM (SELECT word, pos, token, step, lead(token) OVER line AS next_token,
                   lead(word) OVER line AS next_word, lead(pos) OVER line AS next_pos
            FROM state WHERE NOT done AND step < {STEPS} WINDOW line AS (ORDER BY word, pos)) s
      LEFT JOIN merges m ON m.first = s.token AND m.second = s.next_token AND s.next_word = s.word),
-   best AS (SELECT word, min(key) AS key, arg_min(next_pos, key) AS gone FROM pairs GROUP BY word)
-   SELECT p.word, p.pos, CASE WHEN p.key = b.key THEN (b.key >> 32)::INTEGER ELSE p.token END,
-          p.step + 1, b.key IS NULL
+   best AS (SELECT word, min(key) AS key, (min(key) >> 11) % 2147483648 + min(key) % 2048 AS gone FROM pairs GROUP BY word)
+   SELECT p.word, p.pos, CASE WHEN p.key = b.key THEN (b.key >> 42)::INTEGER ELSE p.token END,
+          (p.step + 1)::UTINYINT, b.key IS NULL
    FROM pairs p JOIN best b ON p.word = b.word WHERE p.pos IS DISTINCT FROM b.gone)
 )
 SELECT word, pos, token, done FROM state WHERE done OR step = {STEPS} ORDER BY word, pos
 """
 
+# Sorting once before the aggregation takes a quarter of the time of sorting inside it. One thread keeps the order.
 DECODE_SQL = """
-SELECT t.doc, string_agg(v.letters, '' ORDER BY t.pos) AS letters
-FROM tokens t JOIN vocabulary v ON v.token = t.token GROUP BY t.doc ORDER BY t.doc
+SELECT doc, string_agg(letters, '') AS letters
+FROM (SELECT t.doc, v.letters FROM tokens t JOIN vocabulary v ON v.token = t.token ORDER BY t.pos)
+GROUP BY doc ORDER BY doc
 """
 
 
@@ -111,8 +116,12 @@ class Encoder:
         self.spaced: dict[str, int] = {}  # stretches after a space, written without it
         self.stretch_words = Runs()  # word codes of each stretch
 
-    def merge(self, words: list[str]) -> None:
-        """Learn the ids of new words."""
+    def merge(self, new: list[str]) -> None:
+        """Learn the ids of new words, so many at a time that the query's rows stay few."""
+        for start in range(0, len(new), MERGED):
+            self.merge_some(new[start : start + MERGED])
+
+    def merge_some(self, words: list[str]) -> None:
         found: list[np.ndarray | None] = [None] * len(words)
         data, rest = [], []
         for i, word in enumerate(words):
@@ -143,14 +152,28 @@ class Encoder:
             self.words[word] = len(self.words)
 
     def learn(self, texts: list[str]) -> range:
-        """Split stretches of text into words, learn the new words, and give the stretches codes."""
-        pieces = [self.split(text) for text in texts]
-        self.merge(list({p for own in pieces for p in own if p not in self.words}))
+        """Split stretches of text into words, learn the new words, and give the stretches codes. No stretch
+        holds BORDER: between two of them it is always a word of its own, so all are split in one go."""
+        pieces = self.split(BORDER.join(texts) + BORDER) if texts else []
+        self.merge(list(set(pieces).difference(self.words)))
+        words = np.fromiter(map(self.words.__getitem__, pieces), dtype=np.int32, count=len(pieces))
+        border = words == self.words.get(BORDER, -1)
         first = len(self.stretch_words.sizes)
-        self.stretch_words.add(np.fromiter((self.words[p] for own in pieces for p in own), dtype=np.int32),
-                               np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces)))
+        self.stretch_words.add(words[~border], np.diff(np.append(-1, np.flatnonzero(border))) - 1)
         return range(first, first + len(texts))
 
+    def codes(self, stretches: list[str], known: dict[str, int], before: str) -> np.ndarray:
+        """The codes of stretches, new ones learned; -1 for one that a cut at a space may have changed."""
+        codes = np.fromiter(map(known.get, stretches, repeat(-2)), dtype=np.int64, count=len(stretches))
+        new = np.flatnonzero(codes == -2).tolist()
+        if new:
+            fresh = {stretches[i] for i in new}
+            plain = [p for p in fresh if p and not (p[0].isspace() or p[-1].isspace() or BORDER in p)]
+            known.update(dict.fromkeys(fresh, -1))
+            known.update(zip(plain, self.learn([before + p for p in plain])))
+            codes[new] = [known[stretches[i]] for i in new]
+        return codes
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has.
 
@@ -167,26 +190,31 @@ class Encoder:
         counts = np.fromiter(map(len, cut), dtype=np.int64, count=len(cut))
         opening = [parts.pop(0) for parts in cut]
         spaced = list(chain.from_iterable(cut))
-        for known, seen, before in ((self.opening, opening, ""), (self.spaced, spaced, " ")):
-            new = set(seen).difference(known)
-            plain = [p for p in new if p and not (p[0].isspace() or p[-1].isspace())]
-            known.update(dict.fromkeys(new, -1))
-            known.update(zip(plain, self.learn([before + p for p in plain])))
         first = np.zeros(len(opening) + len(spaced), dtype=bool)
         first[np.cumsum(counts) - counts] = True
         codes = np.empty(len(first), dtype=np.int64)
-        codes[first] = np.fromiter(map(self.opening.__getitem__, opening), dtype=np.int64, count=len(opening))
-        codes[~first] = np.fromiter(map(self.spaced.__getitem__, spaced), dtype=np.int64, count=len(spaced))
+        codes[first] = self.codes(opening, self.opening, "")
+        codes[~first] = self.codes(spaced, self.spaced, " ")
         whole = run_sums(codes < 0, counts) > 0
         if whole.any():
             codes = codes[np.repeat(~whole, counts)]
             left = np.where(whole, 0, counts)
-            codes = np.insert(codes, (np.cumsum(left) - left)[whole], self.learn([texts[i] for i in np.flatnonzero(whole)]))
+            codes = np.insert(codes, (np.cumsum(left) - left)[whole],
+                              self.learn_whole([texts[i] for i in np.flatnonzero(whole)]))
             counts = np.where(whole, 1, counts)
         words, sizes = self.stretch_words.take(codes)
         ids, lengths = self.word_ids.take(words)
         return ids, run_sums(run_sums(lengths, sizes), counts)
 
+    def learn_whole(self, texts: list[str]) -> range:
+        """Split texts on their own, learn the new words, and give the texts codes."""
+        pieces = [self.split(text) for text in texts]
+        self.merge(list(set(chain.from_iterable(pieces)).difference(self.words)))
+        words = [self.words[p] for own in pieces for p in own]
+        first = len(self.stretch_words.sizes)
+        self.stretch_words.add(np.array(words, dtype=np.int32), np.array(list(map(len, pieces))))
+        return range(first, first + len(texts))
+
 
 _encoders: dict[int, Encoder] = {}  # kept between the tasks of a Python process, for the words it knows
 
@@ -199,18 +227,50 @@ def encoder_of(ranks: dict[bytes, int]) -> Encoder:
     return _encoders[mark]
 
 
+def list_array(flat: np.ndarray, counts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(flat, pa.int32()))
+
+
+def encode_texts(texts: pa.Array, encoder: Encoder) -> pa.Array:
+    done = [pa.array([], pa.list_(pa.int32()))]
+    for part in slices(texts, SLICE):
+        done.append(list_array(*encoder.encode([t or "" for t in part.to_pylist()])))
+    return pa.concat_arrays(done)
+
+
+class Decoder:
+    """Decodes ids with a vocabulary held in DuckDB. A byte is written there as the character of the same
+    number, since only text can be aggregated."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.db = connect()
+        self.db.register("given", pa.table({"token": pa.array(ranks.values(), pa.int32()),
+                                            "letters": [t.decode("latin-1") for t in ranks]}))
+        self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM given")
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        counts = np.where(lists.is_valid().to_numpy(zero_copy_only=False), np.diff(lists.offsets.to_numpy()), 0)
+        flat, ends = lists.flatten().to_numpy(zero_copy_only=False), np.cumsum(counts)
+        out, start = [b""] * len(lists), 0
+        while start < len(lists):
+            done = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, done + 1_000_000, side="right")))
+            doc = np.repeat(np.arange(start, stop, dtype=np.int32), counts[start:stop])
+            self.db.register("tokens", pa.table({"doc": doc, "pos": np.arange(len(doc), dtype=np.int32),
+                                                 "token": flat[done : done + len(doc)]}))
+            found = self.db.sql(DECODE_SQL).to_arrow_table()
+            for i, letters in zip(found["doc"].to_pylist(), found["letters"].to_pylist()):
+                out[i] = letters.encode("latin-1")
+            start = stop
+        return pa.array(out, pa.binary())
+
+
 def encode_column(text: Column, ranks: dict[bytes, int]) -> Column:
     """The token ids of a text; none for an empty or null text."""
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = encoder_of(ranks)
         for texts in batches:
-            done = [pa.array([], pa.list_(pa.int32()))]
-            for part in slices(texts, 6_000_000):
-                ids, counts = encoder.encode([t or "" for t in part.to_pylist()])
-                done.append(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()),
-                                                     pa.array(ids, pa.int32())))
-            yield pa.concat_arrays(done)
+            yield encode_texts(texts, encoder_of(ranks))
 
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
@@ -220,39 +280,31 @@ def decode_column(ids: Column, ranks: dict[bytes, int]) -> Column:
     vocabulary lacks stands for nothing."""
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        db = connect()
-        # a byte is written as the character of the same number, since only text can be aggregated
-        db.register("given", pa.table({"token": pa.array(ranks.values(), pa.int32()),
-                                       "letters": [t.decode("latin-1") for t in ranks]}))
-        db.execute("CREATE TABLE vocabulary AS SELECT * FROM given")
+        decoder = Decoder(ranks)
         for lists in batches:
-            counts = np.diff(lists.offsets.to_numpy())
-            flat = lists.flatten().to_numpy(zero_copy_only=False)
-            counts = np.where(lists.is_valid().to_numpy(zero_copy_only=False), counts, 0)
-            ends, out, a = np.cumsum(counts), [b""] * len(lists), 0
-            while a < len(lists):
-                done = ends[a - 1] if a else 0
-                b = max(a + 1, int(np.searchsorted(ends, done + 1_000_000, side="right")))
-                own = counts[a:b]
-                doc = np.repeat(np.arange(a, b, dtype=np.int32), own)
-                db.register("tokens", pa.table({"doc": doc, "pos": np.arange(len(doc), dtype=np.int32),
-                                                "token": flat[done : done + len(doc)]}))
-                found = db.sql(DECODE_SQL).to_arrow_table()
-                for i, letters in zip(found["doc"].to_pylist(), found["letters"].to_pylist()):
-                    out[i] = letters.encode("latin-1")
-                a = b
-            yield pa.array(out, pa.binary())
+            yield decoder.decode(lists)
 
     return F.arrow_udf(decode, "binary").asNondeterministic()(ids)
 
 
+def round_trip_column(text: Column, ranks: dict[bytes, int]) -> Column:
+    """struct(ids, decoded): a text's ids and the bytes they decode to, in one Python process."""
+
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Decoder(ranks)
+        for texts in batches:
+            ids = encode_texts(texts, encoder_of(ranks))
+            yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], names=["ids", "decoded"])
+
+    return F.arrow_udf(both, "ids array<int>, decoded binary").asNondeterministic()(text)
+
+
 def tokenize_documents(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Token counts and digests of every document's ids and of the bytes they decode to."""
     ranks = read_ranks(folder)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    coded = docs.select("doc_id", encode_column(F.col("text"), ranks).alias("ids"))
-    back = coded.select("doc_id", "ids", decode_column(F.col("ids"), ranks).alias("decoded"))
-    return back.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    coded = docs.select("doc_id", round_trip_column(F.col("text"), ranks).alias("coded"))
+    return coded.select("doc_id", "coded.*").select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -260,8 +312,7 @@ def tokenize_documents(spark: SparkSession, sf_dir: str, folder: str | None = No
 def tokenize(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Documents ready for training: their text replaced by ``ids`` and ``n_tokens``, and whether the ids
     decode to exactly the text's bytes (``exact``; a null text counts as empty)."""
-    coded = docs.withColumn("ids", encode_column(F.col("text"), ranks))
-    back = coded.withColumn("_bytes", decode_column(F.col("ids"), ranks))
-    return back.select(*[c for c in docs.columns if c.lower() not in ("text", "ids", "n_tokens", "exact")], "ids",
-                       F.size("ids").cast("long").alias("n_tokens"),
-                       (F.col("_bytes") == F.coalesce("text", F.lit("")).cast("binary")).alias("exact"))
+    coded = docs.withColumn("_coded", round_trip_column(F.col("text"), ranks))
+    return coded.select(*[c for c in docs.columns if c.lower() not in ("text", "ids", "n_tokens", "exact")], "_coded.ids",
+                       F.size("_coded.ids").cast("long").alias("n_tokens"),
+                       (F.col("_coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("exact"))
