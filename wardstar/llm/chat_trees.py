@@ -129,4 +129,7 @@ def reply_chain(conversations: DataFrame) -> DataFrame:
 
 def format_conversations(conversations: DataFrame) -> DataFrame:
     """Every conversation formatted, as read back from the result."""
-    return digest_threads(format_threads(reply_chain(conversations)))
+    messages = reply_chain(conversations)
+    folder = fresh_dir(conversations.sparkSession, "messages")
+    messages.write.parquet(folder)  # numbered once; finding the paths reads ids only
+    return digest_threads(format_threads(conversations.sparkSession.read.schema(messages.schema).parquet(folder)))
