@@ -29,6 +29,7 @@ SIMILAR = 0.8  # least weighted Jaccard similarity of near duplicates
 BANDS, ROWS = 16, 4  # a pair at 0.8 shares a band with probability 0.9998
 RARE, FLOOR = 0.01, 0.8
 CELLS = 2**18  # counters of the document frequencies; shingles that share one count together
+BLOCK = 2_000  # documents that a task compares with those that need more than the first comparison
 SLICE = 4_000_000  # bytes of text that are hashed at once
 MIX = (np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53))  # multipliers of the murmur3 finalizer
 
@@ -226,6 +227,59 @@ def similarities(pairs: DataFrame, docs: DataFrame, idf: np.ndarray) -> DataFram
         compare, f"a {kind}, b {kind}, similarity double")
 
 
+def common_weights(keys: np.ndarray, weights: np.ndarray, others: np.ndarray, their: np.ndarray,
+                   owner: np.ndarray, texts: int) -> np.ndarray:
+    """The weight that one text (sorted keys) shares with each of many texts, given in a row."""
+    place = np.minimum(np.searchsorted(keys, others), len(keys) - 1)
+    common = np.flatnonzero(keys[place] == others)
+    return np.bincount(owner[common], np.minimum(their[common], weights[place[common]]), minlength=texts)
+
+
+def further_links(scored: DataFrame, docs: DataFrame, idf: np.ndarray) -> DataFrame:
+    """Links (a, b) of documents that aren't similar to the first document of a band they are in.
+
+    ``scored`` has each first document ``a`` with the others ``b`` of its bands. Around each ``a``, the
+    others are cut into blocks of about ``BLOCK``, and those not similar to it are compared with every
+    block. A task returns a forest of its links, in which ``a`` stands for all that are similar to it.
+    """
+    groups = scored.groupBy("a").agg(F.count("*").alias("n"), F.min("similarity").alias("least")).filter(
+        (F.col("n") > 1) & (F.col("least") < SIMILAR)).select("a", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    around = scored.join(groups, "a").withColumn("linked", F.col("similarity") >= SIMILAR)
+    placed = around.select("a", "b", "linked", F.lit(False).alias("asks"), F.pmod(F.xxhash64("b"), "blocks").alias("block"))
+    asking = around.filter(~F.col("linked")).select(
+        "a", "b", "linked", F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        hub, up = rows["a"].iat[0], {}
+
+        def root(x: int) -> int:
+            while up.get(x, x) != x:
+                x = up[x]
+            return x
+
+        held, asks = rows[~rows["asks"]], rows[rows["asks"]]
+        sides = []
+        for part in (held, asks):
+            found = shingles_of(pa.array(part["text"], pa.string()))
+            sides.append((found.keys, found.counts * idf[cell(found.keys)].astype(np.float64), found.sizes))
+        keys, weights, sizes = sides[0]
+        owner = np.repeat(np.arange(len(held)), sizes)
+        total = np.bincount(owner, weights, minlength=len(held))
+        ids = np.where(held["linked"], hub, held["b"])
+        cuts = np.cumsum(sides[1][2])[:-1]
+        for own, mine, doc in zip(np.split(sides[1][0], cuts), np.split(sides[1][1], cuts), asks["b"]):
+            both = common_weights(own, mine, keys, weights, owner, len(held))
+            for other in np.unique(ids[both >= SIMILAR * (mine.sum() + total - both)]).tolist():
+                x, y = root(doc), root(other)
+                up[max(x, y)] = min(x, y)
+        linked = [x for x in up if root(x) != x]
+        return pd.DataFrame({"a": [root(x) for x in linked], "b": linked})
+
+    texts = docs.select(F.col("doc_id").alias("b"), "text")
+    return placed.union(asking).join(texts, "b").groupBy("a", "block").applyInPandas(compare, f"a {kind}, b {kind}")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, class_id, kept) for each document: near duplicates share a class, named by its smallest id,
     and the document with that id is kept.
@@ -234,9 +288,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     from one to the other. A null text, or one without words, is a class of its own unless its text is equal
     to another's; nulls never are. Ids are expected to be unique and not null.
 
-    In each band, documents are first compared with the one of smallest id. If both of a pair are similar to
-    that one, they are linked already. Any other pair is compared too, unless the triangle inequality of the
-    Jaccard distance rules it out, so no band is cut short and no link is lost.
+    In each band, documents are first compared with the one of smallest id. Two that are similar to it are
+    linked already. Those that aren't are then compared with all others around that document, in blocks, so
+    no band is cut short and no link is lost.
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "near-duplicates")
@@ -255,17 +309,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     near = stored(members.join(hubs, "band").filter("a <> b"), "candidates")
     scored = stored(similarities(near.select("a", "b").distinct(), docs, idf), "first-pairs")
 
-    # pairs of a band that its first document doesn't settle
-    known = near.join(scored, ["a", "b"]).select("band", "b", "similarity")
-    apart = F.abs(F.col("similarity") - F.col("other_similarity")) <= 1 - SIMILAR
-    open_pairs = known.filter(F.col("similarity") < SIMILAR).join(
-        known.select("band", F.col("b").alias("other"), F.col("similarity").alias("other_similarity")), "band").filter(
-        (F.col("b") != F.col("other")) & apart).select(
-        F.least("b", "other").alias("a"), F.greatest("b", "other").alias("b")).distinct()
-    open_pairs = stored(open_pairs.join(scored, ["a", "b"], "left_anti"), "open-pairs")
-    links = scored if open_pairs.isEmpty() else scored.union(
-        stored(similarities(open_pairs, docs, idf), "second-pairs"))
-    groups = components(links.filter(F.col("similarity") >= SIMILAR).select("a", "b"))
+    links = scored.filter(F.col("similarity") >= SIMILAR).select("a", "b").union(
+        stored(further_links(scored, docs, idf), "further-links"))
+    groups = components(links)
     classes = copies.join(groups, copies["first"] == groups["id"], "left").select(
         "digest", F.coalesce("component", "first").alias("class_id"))
     return signed.join(classes, "digest", "left").select(
