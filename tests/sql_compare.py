@@ -14,7 +14,7 @@ from wardstar.model import RAW_TABLES
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for table in RAW_TABLES:
+    for table in [*RAW_TABLES, "ed_decision"]:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
     return con
 

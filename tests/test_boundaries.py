@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from rows import d, money, raw, stay, ts
@@ -203,6 +204,28 @@ def test_number_in_order_is_gap_free_across_partitions(spark):
     assert [r.k for r in out] == sorted(r.k for r in out)
 
 
+@pytest.mark.parametrize("partitions", ["8", "200"])
+def test_surrogate_keys_are_unique_and_gap_free_for_many_members(spark, partitions):
+    before, size = spark.conf.get("spark.sql.shuffle.partitions"), 1_500_000
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        members = spark.range(size).select(F.format_string("P%09d", F.pmod(F.col("id") * 7919, F.lit(size))).alias("patient_id"))
+        stored = J.number_in_order(members.filter(F.crc32("patient_id") % 3 == 0), "patient_id", name="patient_key")
+        keys = J.assign_surrogate_keys(members, stored)
+        got = keys.agg(F.count("*"), F.countDistinct("patient_key"), F.min("patient_key"), F.max("patient_key")).first()
+        assert tuple(got) == (size, size, 1, size)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_rows_of_one_key_that_differ_by_a_microsecond_are_reported(spark):
+    rows = spark.sql("""SELECT * FROM VALUES
+        ('A', TIMESTAMP_NTZ'2025-01-01 10:00:00.123456'), ('A', TIMESTAMP_NTZ'2025-01-01 10:00:00.123457'),
+        ('B', TIMESTAMP_NTZ'2025-01-01 10:00:00.5'), ('B', TIMESTAMP_NTZ'2025-01-01 10:00:00.5') AS t(k, at)""")
+    got = Q.check_primary_keys({"t": (rows, F.col("k"))}).collect()
+    assert [(r.key_value, r.copies) for r in got] == [("A", 2)]
+
+
 def test_as_of_snapshot_takes_latest_on_or_before(spark):
     tna = spark.createDataFrame([(d("2025-01-06"), "C1", "AT1", 5), (d("2025-01-20"), "C1", "AT1", 7)],
                                 "snapshot_date date, clinic_id string, appt_type_id string, tna_days int")

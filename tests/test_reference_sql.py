@@ -28,7 +28,7 @@ JOBS = [
              "load_encounters_incremental", "upsert_encounter_changes", "upsert_appointment_changes",
              "load_warehouse_full"]),
     (dashboards, ["readmission_rate_by_service_line", "unit_census_peak", "ar_rollforward",
-                  "survey_readmission_link", "ed_lwbs_trend"]),
+                  "survey_readmission_link", "ed_lwbs_trend", "ed_boarding_time"]),
 ]
 
 CASES = [(mod, name) for mod, names in JOBS for name in names]

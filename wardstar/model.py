@@ -68,6 +68,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("facility_id", S), ("linked_encounter_id", S), ("linked_appt_id", S), ("comment_text", S)),
 }
 
+# Decisions to admit an emergency patient: a change feed that feeds no star table.
+ED_DECISION = _schema(("ed_encounter_id", S), ("decision_dt", TS), ("decision_seq", L), ("recorded_at", TS))
+
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
 # Canonical spellings of the coded text columns.

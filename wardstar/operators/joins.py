@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions import age_years, rtrim
 from wardstar.operators.builders import lookup
+from wardstar.session import fresh_dir
 
 
 # ---------------------------------------------------------------- slices
@@ -256,9 +257,14 @@ def number_in_order(df: DataFrame, key: str, offset_col: str | None = None, name
 
     Rows are range-partitioned by key; each partition is numbered locally and
     shifted by the row count of all earlier partitions (a table with one row per
-    partition).
+    partition). The partitioned rows are written once: ranges are sampled, so
+    computing them a second time could put rows into other partitions than the
+    ones that were counted.
     """
+    spark, folder = df.sparkSession, fresh_dir(df.sparkSession, "numbered")
     parted = df.repartitionByRange(key).withColumn("_part", F.spark_partition_id())
+    parted.write.mode("errorifexists").parquet(folder)
+    parted = spark.read.schema(parted.schema).parquet(folder)
     sizes = parted.groupBy("_part").agg(F.count("*").alias("_size"))
     offsets = sizes.withColumn(
         "_offset",

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstar.functions import age_years, minutes_between, month_str, ratio
+from wardstar.functions import age_years, minutes_between, month_str, ratio, rtrim
 from wardstar.model import DEVICE_TYPES
 from wardstar.operators.current import filled_net_revenue, is_discharged
 from wardstar.operators.sketches import approx_quantiles, exact_quantiles
@@ -402,3 +402,24 @@ def infection_rate(infections: DataFrame, census: DataFrame, device_days: DataFr
         per_unit.alias("per_unit"),
         ratio(infections_n * per_unit, exposure).alias("rate"),
     )
+
+
+def ed_boarding_time(visits: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Minutes that admitted patients wait in the department from the decision to admit until they leave.
+
+    The decision with the greatest sequence counts, even if it was withdrawn (no time). Visits without a
+    decision time between arrival and departure count as admitted but are not timed.
+    """
+    latest = decisions.groupBy(rtrim("ed_encounter_id").alias("ed_encounter_id")).agg(
+        F.max_by(F.struct("decision_dt"), "decision_seq").alias("_last")
+    ).select("ed_encounter_id", F.col("_last.decision_dt").alias("decided"))
+    timed = F.col("decided").between(F.col("arrival_dt"), F.col("departure_dt"))
+    waits = visits.filter(F.col("disposition") == "Admitted").select(
+        rtrim("ed_encounter_id").alias("ed_encounter_id"), "facility_id", "arrival_dt", "departure_dt",
+        month_str("arrival_dt").alias("arrival_month"),
+    ).join(latest, "ed_encounter_id", "left").select(
+        "facility_id", "arrival_month", F.when(timed, minutes_between("decided", "departure_dt")).alias("minutes"))
+    by = ["facility_id", "arrival_month"]
+    counts = waits.groupBy(*by).agg(F.count("*").alias("admitted_visits"), F.count("minutes").alias("timed_visits"),
+                                    F.avg("minutes").alias("mean_minutes"))
+    return counts.join(exact_quantiles(waits, by, "minutes", {"median_minutes": 0.5, "p90_minutes": 0.9}), by, "left")

@@ -155,13 +155,21 @@ STAR_DEFAULTS = {
 # ---------------------------------------------------------------- keys
 
 
+# JSON that differs whenever two rows do: times to the microsecond, and nulls written out
+EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "ignoreNullFields": "false",
+}
+
+
 def check_primary_keys(keyed: dict[str, tuple[DataFrame, Column]]) -> DataFrame:
     """Key values carried by more than one distinct row; exact copies are one row."""
     parts = []
     for table, (df, key) in keyed.items():
         # a row is identified by a SHA-256 of all its values, so the shuffle carries
         # the key and a 64-character digest instead of whole rows (free text included)
-        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), EXACT_JSON), 256)
         versions = df.select(key.cast("string").alias("key_value"), digest.alias("_row")).distinct()
         parts.append(
             versions.groupBy("key_value").agg(F.count("*").alias("copies"))

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions import month_str, ratio
+from wardstar.model import ED_DECISION
+from wardstar.operators import measures as M
 from wardstar.operators.periods import month_spine
 from wardstar.operators.readmission import flag_readmissions
 from wardstar.plans.builders import FACT_AR_SNAPSHOT_SQL, FACT_CENSUS_DAILY_SQL
@@ -154,3 +156,22 @@ FROM g JOIN g h ON h.facility_id = g.facility_id
   AND h.month BETWEEN strftime(CAST(g.month || '-01' AS DATE) - INTERVAL 2 MONTH, '%Y-%m') AND g.month
 GROUP BY g.facility_id, g.month, g.visits, g.lwbs
 """
+
+
+def ed_boarding_time(spark: SparkSession, root: str) -> DataFrame:
+    """Boarding minutes of admitted emergency patients per facility and arrival month."""
+    decisions = spark.read.schema(ED_DECISION).parquet(f"{root}/ed_decision.parquet")
+    return M.ed_boarding_time(Warehouse(spark, root).ed_visits, decisions)
+
+
+ED_BOARDING_TIME_SQL = with_ctes(DISTINCT_VISITS) + """,
+d AS (SELECT rtrim(ed_encounter_id) AS id, decision_dt FROM ed_decision
+      QUALIFY row_number() OVER (PARTITION BY rtrim(ed_encounter_id) ORDER BY decision_seq DESC) = 1),
+w AS (SELECT facility_id, strftime(arrival_dt, '%Y-%m') AS arrival_month,
+             CASE WHEN decision_dt BETWEEN arrival_dt AND departure_dt
+                  THEN (epoch_us(departure_dt) - epoch_us(decision_dt)) / 60000000.0 END AS m
+      FROM visits v LEFT JOIN d ON d.id = rtrim(v.ed_encounter_id) WHERE disposition = 'Admitted')
+SELECT facility_id, arrival_month, count(*) AS admitted_visits, count(m) AS timed_visits, avg(m) AS mean_minutes,
+       quantile_cont(m, 0.5) AS median_minutes, quantile_cont(m, 0.9) AS p90_minutes
+FROM w GROUP BY ALL
+"""

@@ -112,7 +112,9 @@ def check_foreign_keys(spark: SparkSession, root: str, wh: Warehouse | None = No
         found = Q.orphans_of(parent, [(df, table, F.col(key), col, F.col(col) if col == "drg_code" else rtrim(col))
                                       for df, table, key, col in refs])
         out = found if out is None else out.unionByName(found)
-    return out.dropDuplicates(["table_name", "row_key", "column_name"])
+    # versions of one record can have different orphans: the smallest stands for them on every run
+    return out.groupBy("table_name", "row_key", "column_name").agg(F.min("bad_value").alias("bad_value")).select(
+        *out.columns)
 
 
 def check_ranges(spark: SparkSession, root: str) -> DataFrame:

@@ -44,13 +44,15 @@ def _month_keys(df: DataFrame, col: str) -> list[str]:
 def _manifest(spark: SparkSession, target: str) -> tuple[int, list]:
     """The newest manifest of a copy-on-write table: (sequence, rows of month, path, base)."""
     try:
-        entries = spark.read.schema(MANIFEST_SCHEMA).json(f"{target}/manifest/*")
-        newest = entries.agg(F.max("seq")).first()[0]
+        files = spark.read.schema(MANIFEST_SCHEMA).json(f"{target}/manifest/*").inputFiles()
     except AnalysisException:
         return 0, []
-    if newest is None:
+    if not files:
         return 0, []
-    return newest, [r for r in entries.filter(F.col("seq") == newest).collect() if r.month is not None]
+    # folders are named by sequence with leading zeros, so a listing finds the newest and only that is read
+    newest = max(name.rsplit("/", 2)[1] for name in files)
+    rows = spark.read.schema(MANIFEST_SCHEMA).json(f"{target}/manifest/{newest}").collect()
+    return int(newest), [r for r in rows if r.month is not None]
 
 
 def read_current(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
@@ -88,25 +90,37 @@ def commit_months(spark: SparkSession, target: str, rows: DataFrame, month_col:
         f"{target}/manifest/{seq + 1:012d}")
 
 
+def recent_rows(stored: DataFrame, ts: str, lookback_days: float, month_col: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter for rows at or after the stored maximum of ``ts`` minus a lookback.
+
+    The bound is fetched as a value, so that it reaches the scans; the month column
+    holds the month of ``ts`` and prunes whole folders of a table partitioned by it.
+    """
+    newest = stored.agg(F.max(month_col)).first()[0]
+    lookback = F.expr(f"INTERVAL {int(round(lookback_days * 86400))} SECONDS")
+    since = stored.filter(F.col(month_col) == newest).agg((F.max(ts) - lookback).alias("since")).first()["since"]
+    if since is None:
+        return lambda df: df
+    return lambda df: df.filter((F.col(ts) >= F.lit(since)) & (F.col(month_col) >= F.lit(f"{since:%Y-%m}")))
+
+
 def load_incremental(spark: SparkSession, target: str, source: DataFrame, key: str, ts: str,
                      lookback_days: float, month_col: str) -> int:
     """Append source rows extracted after (stored max ``ts`` - lookback) whose ``key`` is not stored.
 
     The first run stores every distinct source row. Versions carry a sequence
     that grows with ``ts``, so stored copies of a re-read row lie inside the same
-    lookback window: the anti-join reads only those months of the target.
+    lookback window: the anti-join reads only those months of the target, and
+    older source rows are dropped before anything is shuffled.
     Returns the number of rows appended.
     """
-    batch = source.dropDuplicates([key]).withColumn(month_col, F.date_format(ts, "yyyy-MM"))
+    batch = source.withColumn(month_col, F.date_format(ts, "yyyy-MM"))
     if not table_exists(spark, target):
-        new = batch
+        new = batch.dropDuplicates([key])
     else:
-        stored = spark.read.parquet(target)
-        lookback = F.expr(f"INTERVAL {int(round(lookback_days * 86400))} SECONDS")
-        since = stored.agg((F.max(ts) - lookback).alias("_since"))
-        window_rows = batch.join(F.broadcast(since), F.col(ts) >= F.col("_since")).drop("_since")
-        recent_keys = stored.join(F.broadcast(since), F.col(ts) >= F.col("_since")).select(key)
-        new = window_rows.join(recent_keys, key, "left_anti")
+        recent = recent_rows(spark.read.parquet(target), ts, lookback_days, month_col)
+        new = recent(batch).dropDuplicates([key]).join(
+            recent(spark.read.parquet(target)).select(key), key, "left_anti")
     stage = fresh_dir(spark, "append")
     new.write.mode("errorifexists").partitionBy(month_col).parquet(stage)
     staged = read_table(spark, stage, new.schema)

@@ -99,8 +99,9 @@ def ingest_visits(spark: SparkSession, landing: str, target: str, quarantine: st
     """Keep the first application of each visit; bad acuity goes to quarantine.
 
     A batch writes only visits whose key is not stored by an earlier batch, into
-    its own ``batch_id`` folder (overwritten on replay), so redelivered and late
-    rows change nothing after a visit's first application.
+    a new attempt folder of its ``batch_id``, so redelivered and late rows change
+    nothing after a visit's first application. A redelivered visit has the arrival
+    time it had before, so only stored visits of the batch's arrival days are read.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -115,7 +116,9 @@ def ingest_visits(spark: SparkSession, landing: str, target: str, quarantine: st
         first = first.withColumn("patient_id", rtrim("patient_id")).withColumn("arrival_date", F.to_date("arrival_dt"))
         if table_exists(session, target):
             earlier = latest_attempts(session.read.parquet(target)).filter(F.col("batch_id") < batch_id)
-            first = first.join(earlier.select("ed_encounter_id"), "ed_encounter_id", "left_anti")
+            days = first.agg(F.min("arrival_date").alias("first"), F.max("arrival_date").alias("last")).first()
+            same_days = earlier.filter(F.col("arrival_date").between(F.lit(days["first"]), F.lit(days["last"])))
+            first = first.join(same_days.select("ed_encounter_id"), "ed_encounter_id", "left_anti")
         first.select(*VISIT_COLUMNS).write.mode("errorifexists").parquet(_attempt_path(target, batch_id))
 
     _run(_read_stream(spark, landing, "ed_visit", files_per_batch).writeStream.foreachBatch(apply), checkpoint)
