@@ -113,7 +113,7 @@ def check_foreign_keys(spark: SparkSession, root: str, wh: Warehouse | None = No
                                       for df, table, key, col in refs])
         out = found if out is None else out.unionByName(found)
     # versions of one record can have different orphans: the smallest stands for them on every run
-    return out.groupBy("table_name", "row_key", "column_name").agg(F.min("bad_value").alias("bad_value")).select(
+    return out.groupBy("table_name", "rule", "row_key", "column_name").agg(F.min("bad_value").alias("bad_value")).select(
         *out.columns)
 
 
