@@ -27,7 +27,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int,
     # a first cut by hash leaves about twice the rows wanted, so that a label with most documents is ranked quickly
     spot = F.pmod(F.xxhash64("doc_id"), F.lit(2**31))
     counts = ids.groupBy("label").agg(F.count("*").alias("_count"))
-    near = ids.join(counts, "label").filter(spot * F.col("_count") <= F.lit(2**31 * (2 * per_label + 100)).cast("double"))
+    # counts has a row for each class that a model tells apart, however many documents there are
+    near = ids.join(F.broadcast(counts), "label").filter(spot * F.col("_count") <= F.lit(2**31 * (2 * per_label + 100)).cast("double"))
     order = Window.partitionBy("label").orderBy(spot, "doc_id")
     chosen = near.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= per_label).select("doc_id", "label")
     return docs.select("doc_id", "text").filter(F.col("text").isNotNull()).join(chosen, "doc_id")
