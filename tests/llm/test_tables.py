@@ -130,6 +130,32 @@ def test_near_duplicates_of_made_up_texts(spark):
     assert minhash_dedup.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_links_around_a_document_are_found_in_every_block_and_part(spark, monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "BLOCK", 3_000)
+    words = [f"w{i}" for i in range(400)]
+    # made-up texts that slide along a list of words: only neighbours are similar
+    texts = [" ".join(words[i * 5 : i * 5 + 100]) for i in range(40)]
+    sets = [shingles(t) for t in texts]
+    alike = lambda i, j: len(sets[i] & sets[j]) / len(sets[i] | sets[j])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pairs = spark.createDataFrame([(0, i) for i in range(1, 40)], "a long, b long")
+    idf = np.ones(minhash_dedup.CELLS, np.float32)
+    scored = minhash_dedup.similarities(pairs, docs, idf)
+    assert all(abs(r.similarity - alike(0, r.b)) < 1e-9 and r.size == len(texts[r.b]) for r in scored.collect())
+    links = [tuple(r) for r in minhash_dedup.further_links(scored, docs, idf).select("a", "b").collect()]
+    assert all(a < b for a, b in links)
+    reached, todo = {0}, [0]
+    near = [(0, i) for i in range(1, 40) if alike(0, i) >= 0.8]
+    while todo:
+        at = todo.pop()
+        for a, b in links + near:
+            for other in {a, b} - {at} if at in (a, b) else ():
+                if other not in reached:
+                    reached.add(other)
+                    todo.append(other)
+    assert reached == set(range(40))
+
+
 def test_mix_meets_its_targets(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     rows = mixing.mix_documents(spark, f"{data_dir}/sf0.01").collect()

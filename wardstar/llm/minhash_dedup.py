@@ -29,7 +29,7 @@ SIMILAR = 0.8  # least weighted Jaccard similarity of near duplicates
 BANDS, ROWS = 16, 4  # a pair at 0.8 shares a band with probability 0.9998
 RARE, FLOOR = 0.01, 0.8
 CELLS = 2**18  # counters of the document frequencies; shingles that share one count together
-BLOCK = 2_000  # documents that a task compares with those that need more than the first comparison
+BLOCK = 8_000_000  # bytes of text on either side of the comparisons that one task makes around a document
 SLICE = 4_000_000  # bytes of text that are hashed at once
 MIX = (np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53))  # multipliers of the murmur3 finalizer
 
@@ -199,7 +199,7 @@ def signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
 
 
 def similarities(pairs: DataFrame, docs: DataFrame, idf: np.ndarray) -> DataFrame:
-    """``pairs`` (a, b) with the exact weighted Jaccard similarity of the two texts."""
+    """``pairs`` (a, b) with the exact weighted Jaccard similarity of the two texts, and the bytes of b's."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,13 +218,14 @@ def similarities(pairs: DataFrame, docs: DataFrame, idf: np.ndarray) -> DataFram
                     common = np.flatnonzero(others[place] == keys)
                     both = np.minimum(own[common], their[place[common]]).sum()
                     out.append(both / (own.sum() + their.sum() - both))
-            yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(out, pa.float64())],
-                                  names=["a", "b", "similarity"])
+            yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(out, pa.float64()), batch.column("size")],
+                                  names=["a", "b", "similarity", "size"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     text = lambda side: docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
-    return pairs.join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(
-        compare, f"a {kind}, b {kind}, similarity double")
+    return pairs.join(text("b"), "b").join(text("a"), "a").select(
+        "a", "b", "text_a", "text_b", F.octet_length("text_b").cast("long").alias("size")).mapInArrow(
+        compare, f"a {kind}, b {kind}, similarity double, size long")
 
 
 def common_weights(keys: np.ndarray, weights: np.ndarray, others: np.ndarray, their: np.ndarray,
@@ -239,15 +240,22 @@ def further_links(scored: DataFrame, docs: DataFrame, idf: np.ndarray) -> DataFr
     """Links (a, b) of documents that aren't similar to the first document of a band they are in.
 
     ``scored`` has each first document ``a`` with the others ``b`` of its bands. Around each ``a``, the
-    others are cut into blocks of about ``BLOCK``, and those not similar to it are compared with every
-    block. A task returns a forest of its links, in which ``a`` stands for all that are similar to it.
+    others are cut into blocks of about ``BLOCK`` bytes. Those not similar to it are cut into parts of
+    that size, and each part is compared with every block, so a task's memory doesn't grow with the
+    group. A task returns a forest of its links, in which ``a`` stands for all that are similar to it.
     """
-    groups = scored.groupBy("a").agg(F.count("*").alias("n"), F.min("similarity").alias("least")).filter(
-        (F.col("n") > 1) & (F.col("least") < SIMILAR)).select("a", F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    around = scored.join(groups, "a").withColumn("linked", F.col("similarity") >= SIMILAR)
-    placed = around.select("a", "b", "linked", F.lit(False).alias("asks"), F.pmod(F.xxhash64("b"), "blocks").alias("block"))
+    apart = F.col("similarity") < SIMILAR
+    cuts = lambda size: F.greatest(F.lit(1), F.ceil(F.sum(size) / BLOCK)).cast("long")
+    groups = scored.groupBy("a").agg(
+        F.count("*").alias("n"), F.count_if(apart).alias("apart"), cuts(F.col("size")).alias("blocks"),
+        cuts(F.when(apart, F.col("size")).otherwise(0)).alias("parts")).filter("n > 1 and apart > 0").drop("n", "apart")
+    around = scored.join(groups, "a").withColumn("linked", ~apart)
+    each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    placed = around.select("a", "b", "linked", F.lit(False).alias("asks"),
+                           F.pmod(F.xxhash64("b"), "blocks").alias("block"), each("parts").alias("part"))
     asking = around.filter(~F.col("linked")).select(
-        "a", "b", "linked", F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+        "a", "b", "linked", F.lit(True).alias("asks"), each("blocks").alias("block"),
+        F.pmod(F.xxhash64(F.lit("part"), "b"), "parts").alias("part"))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -277,7 +285,7 @@ def further_links(scored: DataFrame, docs: DataFrame, idf: np.ndarray) -> DataFr
         return pd.DataFrame({"a": [root(x) for x in linked], "b": linked})
 
     texts = docs.select(F.col("doc_id").alias("b"), "text")
-    return placed.union(asking).join(texts, "b").groupBy("a", "block").applyInPandas(compare, f"a {kind}, b {kind}")
+    return placed.union(asking).join(texts, "b").groupBy("a", "block", "part").applyInPandas(compare, f"a {kind}, b {kind}")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
