@@ -2,8 +2,10 @@
 clustered layout, no Python UDFs and no cartesian products."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from wardstar.plans import builders, loads, measures, quality, reports
+from wardstar.plans.warehouse import Period, Warehouse
 
 
 def plan_text(df) -> str:
@@ -47,7 +49,6 @@ def test_dimension_filters_reach_the_scan(spark, data_dir):
 
 
 def test_reading_one_admit_month_reads_only_its_folder(spark, data_dir):
-    from pyspark.sql import functions as F
 
     df = loads.write_clustered_facts(spark, f"{data_dir}/sf0.001")
     one = df.filter(F.col("admit_month") == "2025-03")
@@ -66,3 +67,13 @@ def test_interval_sweep_runs_per_group_in_arrow_batches(spark, data_dir):
     assert "FlatMapGroupsInPandas" in plan
     for bad in ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin BuildLeft"):
         assert bad not in plan, bad
+
+
+def test_periodic_facts_follow_one_reporting_period(spark, data_dir):
+    wh = Warehouse(spark, f"{data_dir}/sf0.001", Period("2024-03-05", "2025-06-30"))
+    span = lambda df, day: tuple(str(x) for x in df.agg(F.min(day), F.max(day)).first())
+    assert span(wh.census, "census_date") == ("2024-03-05", "2025-06-30")
+    assert span(wh.ar, "snapshot_date") == ("2024-03-31", "2025-06-30")
+    assert span(wh.tna, "snapshot_date") == ("2024-03-11", "2025-06-30")
+    assert Period(as_of="2025-06-15").last_month == "2025-05-01"
+    assert Period().last_monday == "2025-12-29"

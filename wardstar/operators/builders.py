@@ -335,6 +335,10 @@ def fact_device_days(unit_stay: DataFrame, care_site: DataFrame, as_of: str) ->
 
     Each device element covers the calendar days from its start to its end (or
     ``as_of`` while in place); two devices of one type in one stay count once.
+
+    Each element is cut to the days that no earlier one of its stay covers, and becomes a +1 and a
+    -1. These are summed per unit, type and day and accumulated over the days on which the count
+    changes, so no device is shuffled once per day; only the result is laid out by day.
     """
     parents = unit_parents(care_site).select("unit_id", "facility_id")
     dev = unit_stay.select(
@@ -346,10 +350,18 @@ def fact_device_days(unit_stay: DataFrame, care_site: DataFrame, as_of: str) ->
         F.to_date("d.start_dt").alias("s"),
         F.coalesce(F.to_date("d.end_dt"), F.to_date(F.lit(as_of))).alias("e"),
     ).filter(F.col("device_type").isNotNull() & F.col("s").isNotNull() & (F.col("s") <= F.col("e")))
-    days = dev.select("encounter_id", "unit_id", "device_type", F.explode(F.sequence("s", "e")).alias("device_date"))
-    counted = days.distinct().groupBy("device_date", "unit_id", "device_type").agg(
-        F.count("*").cast("int").alias("device_days")
-    )
+    before = Window.partitionBy("encounter_id", "unit_id", "device_type").orderBy("s", "e").rowsBetween(
+        Window.unboundedPreceding, -1)
+    own_days = dev.withColumn("s", F.greatest("s", F.date_add(F.max("e").over(before), 1))).filter("s <= e")
+    changes = own_days.select("unit_id", "device_type", F.explode(F.array(
+        F.struct(F.col("s").alias("day"), F.lit(1).alias("delta")),
+        F.struct(F.date_add("e", 1).alias("day"), F.lit(-1).alias("delta")))).alias("c")).groupBy(
+        "unit_id", "device_type", F.col("c.day").alias("day")).agg(F.sum("c.delta").alias("delta"))
+    line = Window.partitionBy("unit_id", "device_type").orderBy("day")
+    counted = changes.select(
+        "unit_id", "device_type", "day", F.sum("delta").over(line).cast("int").alias("device_days"),
+        F.date_sub(F.lead("day").over(line), 1).alias("last_day"),
+    ).filter("device_days > 0").withColumn("device_date", F.explode(F.sequence("day", "last_day")))
     return counted.join(parents, "unit_id", "left").select(
         "device_date", "facility_id", "unit_id", "device_type", "device_days"
     )

@@ -13,15 +13,15 @@ from wardstar.operators.periods import month_spine
 from wardstar.operators.readmission import flag_readmissions
 from wardstar.plans.builders import FACT_AR_SNAPSHOT_SQL, FACT_CENSUS_DAILY_SQL
 from wardstar.plans.sql_common import CURRENT_STAYS, DISTINCT_VISITS, READMISSION_FLAGS, with_ctes
-from wardstar.plans.warehouse import AS_OF, Warehouse
+from wardstar.plans.warehouse import Period, Warehouse
 
 
-def readmission_rate_by_service_line(spark: SparkSession, root: str) -> DataFrame:
+def readmission_rate_by_service_line(spark: SparkSession, root: str, period: Period = Period()) -> DataFrame:
     """The 30-day readmission rate per facility and service line of the index stay
     (full follow-up only; a stay without a service line is its own group)."""
     wh = Warehouse(spark, root)
     lines = wh.enc.select("encounter_id", "service_line_id")
-    flags = flag_readmissions(wh.enc).filter(F.date_add("discharge_date", 30) <= F.to_date(F.lit(AS_OF)))
+    flags = flag_readmissions(wh.enc).filter(F.date_add("discharge_date", 30) <= F.to_date(F.lit(period.as_of)))
     out = flags.join(lines, "encounter_id", "left").groupBy("facility_id", "service_line_id").agg(
         F.count("*").alias("index_stays"), F.count_if("readmitted").alias("readmissions"))
     return out.withColumn("readmission_rate", ratio("readmissions", "index_stays"))
@@ -39,13 +39,13 @@ def unit_census_peak(spark: SparkSession, root: str) -> DataFrame:
     return peak.withColumn("peak_over_staffed", ratio("peak_occupied", "staffed_beds"))
 
 
-def ar_rollforward(spark: SparkSession, root: str) -> DataFrame:
+def ar_rollforward(spark: SparkSession, root: str, period: Period = Period()) -> DataFrame:
     """Per facility and month: opening receivables, charges, payments, adjustments and closing
     receivables, where opening plus the month's postings equals closing (the month-end
     snapshot balance)."""
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, root, period)
     month_end = F.last_day("post_date")
-    flows = wh.postings.filter(month_end.between(F.to_date(F.lit("2024-01-31")), F.to_date(F.lit("2025-12-31")))) \
+    flows = wh.postings.filter(F.trunc("post_date", "month").between(F.lit(period.first_month).cast("date"), F.lit(period.last_month).cast("date"))) \
         .groupBy("facility_id", month_end.alias("snapshot_date")).agg(
             *[F.coalesce(F.sum(F.when(F.col("posting_type") == t, F.col("amount"))), F.lit(0)).alias(f"{t}s")
               for t in ("charge", "payment", "adjustment")])
@@ -78,13 +78,13 @@ def survey_readmission_link(spark: SparkSession, root: str) -> DataFrame:
                       "mean_score")
 
 
-def ed_lwbs_trend(spark: SparkSession, root: str) -> DataFrame:
+def ed_lwbs_trend(spark: SparkSession, root: str, period: Period = Period()) -> DataFrame:
     """Monthly share of emergency visits that left without being seen, per facility, over every month
-    of 2024-2025, with the trailing three-month share (visits summed over the months first)."""
+    of the period, with the trailing three-month share (visits summed over the months first)."""
     visits = Warehouse(spark, root).ed_visits
     monthly = visits.groupBy("facility_id", month_str("arrival_dt").alias("month")).agg(
         F.count("*").alias("visits"), F.count_if(F.col("disposition") == "LWBS").alias("lwbs"))
-    spine = month_spine(visits.select("facility_id").distinct(), "2024-01-01", "2025-12-01")
+    spine = month_spine(visits.select("facility_id").distinct(), period.first_month, period.last_month)
     dense = spine.join(monthly, ["facility_id", "month"], "left").select(
         "facility_id", "month", F.coalesce("visits", F.lit(0)).alias("visits"),
         F.coalesce("lwbs", F.lit(0)).alias("lwbs"))

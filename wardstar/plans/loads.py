@@ -20,7 +20,7 @@ from wardstar.operators import quality as Q
 from wardstar.plans import builders as PB
 from wardstar.plans import quality as quality_jobs
 from wardstar.plans.sql_common import CURRENT_BOOKINGS, CURRENT_STAYS, LOOKUPS, READMISSION_FLAGS, with_ctes
-from wardstar.plans.warehouse import AS_OF, Warehouse
+from wardstar.plans.warehouse import Warehouse
 from wardstar.session import fresh_dir
 from wardstar.sources import tables as TB
 from wardstar.sources.writers import read_table, schema_with_month, write_clustered, write_plain
@@ -113,7 +113,7 @@ def replace_snapshot_dates(spark: SparkSession, root: str) -> DataFrame:
     stays, sites = wh.raw["unit_stay"], wh.raw["care_site"]
     early = stays.filter(F.col("in_dt") < F.lit("2025-03-01 00:00:00").cast("timestamp_ntz"))
     target = f"{fresh_dir(spark, 'census')}/FactCensusDaily"
-    first = B.fact_census_daily(early, sites, "2024-01-01", AS_OF).withColumn(
+    first = B.fact_census_daily(early, sites, wh.period.start, wh.period.as_of).withColumn(
         "census_month", month_str("census_date"))
     TB.commit_months(spark, target, first, "census_month", "census_date", ("facility_id",),
                      [f"{y}-{m:02d}" for y in (2024, 2025) for m in range(1, 13)])

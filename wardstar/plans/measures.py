@@ -21,17 +21,17 @@ from wardstar.plans.sql_common import (
     ACCEPTED_PATIENTS, CURRENT_BOOKINGS, CURRENT_STAYS, DISTINCT_VISITS, LOOKUPS, READMISSION_FLAGS,
     with_ctes,
 )
-from wardstar.plans.warehouse import AS_OF, FIRST_MONDAY, LAST_MONDAY, Warehouse
+from wardstar.plans.warehouse import Period, Warehouse
 from wardstar.sources import Extracts
 
 
 # ---------------------------------------------------------------- readmissions
 
 
-def readmission_rate(spark: SparkSession, root: str) -> DataFrame:
+def readmission_rate(spark: SparkSession, root: str, period: Period = Period()) -> DataFrame:
     """30-day unplanned readmission rate per facility over index stays with full follow-up."""
     enc = current_encounters(Extracts(spark, root)["encounter"])
-    return R.readmission_rate(enc, AS_OF).select(
+    return R.readmission_rate(enc, period.as_of).select(
         "facility_id", "index_stays", "readmissions", "readmission_rate"
     )
 
@@ -94,12 +94,12 @@ def ed_disposition(spark: SparkSession, root: str) -> DataFrame:
     return M.ed_disposition(Warehouse(spark, root).ed_visits)
 
 
-def rolling_ed_arrivals(spark: SparkSession, root: str) -> DataFrame:
+def rolling_ed_arrivals(spark: SparkSession, root: str, period: Period = Period()) -> DataFrame:
     """Trailing seven-day arrivals per facility over every calendar day, empty days as zero."""
     visits = Warehouse(spark, root).ed_visits
     per_day = visits.groupBy("facility_id", F.col("arrival_date").alias("day")).agg(F.count("*").alias("arrivals"))
     spine = visits.select("facility_id").distinct().select(
-        "facility_id", F.explode(F.sequence(F.to_date(F.lit("2024-01-01")), F.to_date(F.lit("2025-12-31")))).alias(
+        "facility_id", F.explode(F.sequence(F.to_date(F.lit(period.start)), F.to_date(F.lit(period.as_of)))).alias(
             "day"))
     daily = spine.join(per_day, ["facility_id", "day"], "left").withColumn(
         "arrivals", F.coalesce(F.col("arrivals"), F.lit(0)).cast("long"))
@@ -159,9 +159,9 @@ def survey_scores(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- receivables and revenue periods
 
 
-def ar_aging(spark: SparkSession, root: str) -> DataFrame:
-    """Receivables per aging bucket and facility at the 2025-12-31 month end."""
-    return M.ar_aging(Warehouse(spark, root).ar, "2025-12-31")
+def ar_aging(spark: SparkSession, root: str, period: Period = Period()) -> DataFrame:
+    """Receivables per aging bucket and facility at the last month end of the period."""
+    return M.ar_aging(Warehouse(spark, root, period).ar, period.last_month_end)
 
 
 def days_in_ar(spark: SparkSession, root: str) -> DataFrame:
@@ -176,12 +176,12 @@ def period_to_date_revenue(spark: SparkSession, root: str) -> DataFrame:
     return P.period_to_date(rev, "facility_id", "revenue_date", "net_patient_revenue", 7)
 
 
-def prior_period_growth(spark: SparkSession, root: str) -> DataFrame:
+def prior_period_growth(spark: SparkSession, root: str, period: Period = Period()) -> DataFrame:
     """Monthly revenue against the prior month and the same month last year."""
     rev = Warehouse(spark, root).revenue
     monthly = rev.groupBy("facility_id", month_str("revenue_date").alias("month")).agg(
         F.sum("net_patient_revenue").cast("decimal(28,2)").alias("revenue"))
-    spine = P.month_spine(rev.select("facility_id").distinct(), "2024-01-01", "2025-12-01")
+    spine = P.month_spine(rev.select("facility_id").distinct(), period.first_month, period.last_month)
     dense = spine.join(monthly, ["facility_id", "month"], "left")
     return P.prior_period(dense, "facility_id", "revenue").withColumn(
         "prior_month", F.col("prior_month").cast("decimal(28,2)")).withColumn(
@@ -222,10 +222,10 @@ def setting_overlap(spark: SparkSession, root: str) -> DataFrame:
     return J.setting_overlap(inp, ed, "inpatient", "ed").select("patient_id", "in_inpatient", "in_ed", "setting")
 
 
-def patient_cohort(spark: SparkSession, root: str) -> DataFrame:
-    """Stays of female patients aged 65 to 79 at 2025-12-31 living in ZIP 85000 to 85999."""
+def patient_cohort(spark: SparkSession, root: str, period: Period = Period()) -> DataFrame:
+    """Stays of female patients aged 65 to 79 at the end of the period living in ZIP 85000 to 85999."""
     wh = Warehouse(spark, root)
-    cohort = J.patient_cohort(wh.patients, AS_OF, "F", 65, 79, 85000, 85999).select("patient_id", "age")
+    cohort = J.patient_cohort(wh.patients, period.as_of, "F", 65, 79, 85000, 85999).select("patient_id", "age")
     return wh.enc.join(cohort, "patient_id", "inner").select("encounter_id", "patient_id", "age")
 
 
@@ -303,13 +303,13 @@ def drill_across_facility_day(spark: SparkSession, root: str) -> DataFrame:
     return J.drill_across(measures, by)
 
 
-def snapshot_as_of(spark: SparkSession, root: str) -> DataFrame:
+def snapshot_as_of(spark: SparkSession, root: str, period: Period = Period()) -> DataFrame:
     """Each completed booking with the access snapshot of its clinic and type in force on its date."""
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, root, period)
     probes = wh.appts.filter(F.col("status") == "Completed").select("appt_id", "clinic_id", "appt_type_id",
                                                                      "appt_date")
     out = J.snapshot_as_of(probes, "appt_date", wh.tna, ["clinic_id", "appt_type_id"], ["tna_days"],
-                           FIRST_MONDAY, LAST_MONDAY)
+                           period.first_monday, period.last_monday)
     return out.select("appt_id", "appt_date", "snapshot_date", "tna_days")
 
 

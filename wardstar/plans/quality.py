@@ -9,7 +9,7 @@ from wardstar.functions import rtrim, trimmed_int
 from wardstar.operators import quality as Q
 from wardstar.operators.current import current_patients
 from wardstar.plans.sql_common import ACCEPTED_PATIENTS, CURRENT_BOOKINGS, CURRENT_STAYS, with_ctes
-from wardstar.plans.warehouse import AS_OF, Warehouse
+from wardstar.plans.warehouse import Period, Warehouse
 from wardstar.session import fresh_dir
 from wardstar.sources.extracts import flag_malformed_acuity
 from wardstar.sources.writers import read_table, write_plain
@@ -174,7 +174,7 @@ DEMO_SECRET = "s3cret"
 def generalize_patients(spark: SparkSession, root: str) -> DataFrame:
     """De-identified patients with groups smaller than five suppressed."""
     secret = spark.conf.get(PSEUDONYM_SECRET_CONF, DEMO_SECRET)
-    return Q.generalize_patients(Warehouse(spark, root).patients, AS_OF, secret, 5)
+    return Q.generalize_patients(Warehouse(spark, root).patients, Period().as_of, secret, 5)
 
 
 def read_extract(spark: SparkSession, root: str) -> DataFrame:

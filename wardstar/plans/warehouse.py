@@ -7,6 +7,8 @@ and pushes filters down to those scans.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,26 +19,51 @@ from wardstar.operators import current as C
 from wardstar.session import fresh_dir
 from wardstar.sources import Extracts
 
-# Reporting parameters of the warehouse: the period its periodic facts cover and
-# the date measures are computed as of.
-AS_OF = "2025-12-31"
-PERIOD_START = "2024-01-01"
-FIRST_MONTH = "2024-01-01"
-LAST_MONTH = "2025-12-01"
-FIRST_MONDAY = "2024-01-01"
-LAST_MONDAY = "2025-12-29"
 TNA_HORIZON_DAYS = 90
 FISCAL_START_MONTH = 7
 
 
+@dataclass(frozen=True)
+class Period:
+    """The reporting period: periodic facts, month grids and reports cover ``start`` to ``as_of``, and
+    measures are computed as of its last day. Months and Mondays follow from the two dates."""
+
+    start: str = "2024-01-01"
+    as_of: str = "2025-12-31"
+
+    @property
+    def first_month(self) -> str:
+        return self.start[:8] + "01"
+
+    @property
+    def last_month(self) -> str:
+        """First day of the last month that has ended by ``as_of``."""
+        return self.last_month_end[:8] + "01"
+
+    @property
+    def last_month_end(self) -> str:
+        after = date.fromisoformat(self.as_of) + timedelta(1)
+        return (after.replace(day=1) - timedelta(1)).isoformat()
+
+    @property
+    def first_monday(self) -> str:
+        first = date.fromisoformat(self.start)
+        return (first + timedelta(-first.weekday() % 7)).isoformat()
+
+    @property
+    def last_monday(self) -> str:
+        last = date.fromisoformat(self.as_of)
+        return (last - timedelta(last.weekday())).isoformat()
+
+
 class Warehouse:
     """Lazily built star tables over the raw extracts under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of: str = AS_OF, reuse_stays: bool = False):
+    def __init__(self, spark: SparkSession, root: str, period: Period = Period(), reuse_stays: bool = False):
         """``reuse_stays`` writes the current stays once to the shared folder, for jobs that read
         them several times: each later read is a pruned columnar scan instead of another shuffle
         of the whole change feed."""
-        self.spark, self.root, self.as_of = spark, root, as_of
+        self.spark, self.root, self.period = spark, root, period
         self.reuse_stays = reuse_stays
         self.raw = Extracts(spark, root)
 
@@ -130,11 +157,11 @@ class Warehouse:
 
     @cached_property
     def census(self) -> DataFrame:
-        return B.fact_census_daily(self.raw["unit_stay"], self.raw["care_site"], PERIOD_START, self.as_of)
+        return B.fact_census_daily(self.raw["unit_stay"], self.raw["care_site"], self.period.start, self.period.as_of)
 
     @cached_property
     def device_days(self) -> DataFrame:
-        return B.fact_device_days(self.raw["unit_stay"], self.raw["care_site"], self.as_of)
+        return B.fact_device_days(self.raw["unit_stay"], self.raw["care_site"], self.period.as_of)
 
     @cached_property
     def infections(self) -> DataFrame:
@@ -150,11 +177,11 @@ class Warehouse:
 
     @cached_property
     def ar(self) -> DataFrame:
-        return B.fact_ar_snapshot(self.postings, FIRST_MONTH, LAST_MONTH)
+        return B.fact_ar_snapshot(self.postings, self.period.first_month, self.period.last_month)
 
     @cached_property
     def tna(self) -> DataFrame:
-        return B.fact_tna_snapshot(self.slots, FIRST_MONDAY, LAST_MONDAY, TNA_HORIZON_DAYS)
+        return B.fact_tna_snapshot(self.slots, self.period.first_monday, self.period.last_monday, TNA_HORIZON_DAYS)
 
     def facility_ids(self) -> DataFrame:
         return B.facilities(self.locations).select(F.col("site_id").alias("facility_id"))
