@@ -31,4 +31,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int,
     near = ids.join(F.broadcast(counts), "label").filter(spot * F.col("_count") <= F.lit(2**31 * (2 * per_label + 100)).cast("double"))
     order = Window.partitionBy("label").orderBy(spot, "doc_id")
     chosen = near.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= per_label).select("doc_id", "label")
-    return docs.select("doc_id", "text").filter(F.col("text").isNotNull()).join(chosen, "doc_id")
+    # at most per_label ids for each class, so broadcasting them spares a shuffle of all texts
+    return docs.select("doc_id", "text").filter(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
