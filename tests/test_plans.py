@@ -49,7 +49,6 @@ def test_dimension_filters_reach_the_scan(spark, data_dir):
 
 
 def test_reading_one_admit_month_reads_only_its_folder(spark, data_dir):
-
     df = loads.write_clustered_facts(spark, f"{data_dir}/sf0.001")
     one = df.filter(F.col("admit_month") == "2025-03")
     plan = full_plan(one)
