@@ -92,6 +92,20 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert html_text.main_text("<article><p>Cut off in the <b", tree) == "Cut off in the"
 
 
+def test_short_blocks_after_links_stay_main_text():
+    # made-up pages: links inside an article, and an article or a bare text straight after a menu
+    tree, menu = html_text.train(), '<ul class="nav"><li><a href="/">Home</a><li><a href="/b">News</a></ul>'
+    linked = "Rain fell on <a href='/x'>the old town</a> for two days."
+    article = f"<h1>Wet days</h1><p>{linked}</p><p>Nobody was hurt.</p><p>{linked}</p><h2>Why</h2><p>It was spring.</p>"
+    told = ["Wet days", "Rain fell on the old town for two days.", "Nobody was hurt.",
+            "Rain fell on the old town for two days.", "Why", "It was spring."]
+    tags = '<ul><li><a href="/r">rain</a><li><a href="/t">town</a><li><a href="/s">spring</a></ul>'
+    assert html_text.main_text(f"<body>{menu}<article>{article}</article>", tree).split("\n\n") == told
+    assert html_text.main_text(f"<article>{article}{tags}</article>", tree).split("\n\n")[:6] == told
+    long = " ".join(["word"] * 50)
+    assert html_text.main_text(f"<body>{menu}<h1>Wet days here</h1><p>{long}</p>", tree) == f"Wet days here\n\n{long}"
+
+
 def test_pages_without_html_have_empty_text(spark):
     pages = spark.sql("SELECT * FROM VALUES (1, CAST(NULL AS string)), (2, '') AS t(page_id, html)")
     assert {r[0] for r in pages.select(html_text.text_column(F.col("html"))).collect()} == {""}

@@ -61,6 +61,41 @@ LABELLED_BLOCKS = """
 90 0.0  4 1.0  70 0.0   text 1
 80 0.0 45 0.0  12 0.1   text 1
 70 0.0  2 0.0  11 0.0   text 1
+1 1.0  7 0.0  60 0.0   text 1
+2 1.0  3 0.0   5 0.0   text 1
+1 1.0  12 0.0  0 0.0   text 1
+60 0.1  8 0.0  40 0.0  text 1
+40 0.1  2 0.0   0 0.0  text 1
+9 0.3  15 0.0  12 0.2  text 1
+20 0.2 18 0.2  50 0.0  text 1
+4 1.0  22 0.0  30 0.1  text 1
+6 0.5   5 0.4   9 0.0  text 1
+1 0.0   3 0.0   1 1.0  text 1
+9 0.0  12 0.0   2 1.0  text 1
+1 1.0   5 0.0   2 1.0  text 1
+4 1.0   2 0.0   0 0.0  text 1
+1 1.0   3 0.0   3 0.0  text 1
+12 0.0  5 1.0  20 0.0  text 1
+4 1.0   6 0.5  12 0.0  text 1
+2 1.0   9 0.3  30 0.0  text 1
+1 1.0  13 0.2   1 1.0  text 1
+3 1.0   4 0.3   0 0.0  text 1
+6 1.0  40 1.0   3 0.0  text 1
+20 0.6 80 1.0   9 1.0  text 1
+6 0.0   6 1.0  20 0.1  text 1
+3 0.0   1 1.0   8 0.0  text 1
+1 0.0   3 1.0   1 0.3  text 1
+0 0.0   2 1.0   4 0.0  text 1
+20 0.6 40 0.6   0 0.0  text 1
+3 1.0  60 0.7   5 1.0  text 1
+30 0.0  8 1.0  15 0.0  text 1
+30 0.0  5 1.0   4 0.0  text 1
+12 0.0  6 1.0   0 0.0  text 1
+9 0.0   3 1.0   2 1.0  text 1
+1 1.0   1 1.0   1 1.0  text 0
+2 1.0   3 1.0   2 1.0  text 0
+3 1.0   2 1.0   0 0.0  text 0
+6 1.0   8 1.0   7 1.0  text 0
 45 0.0 11 0.1   0 0.0   rest 0
 50 0.0 30 0.0  22 0.0   rest 0
 30 0.0 64 0.0   9 0.0   rest 0
@@ -84,6 +119,42 @@ LABELLED_BLOCKS = """
 4 1.0   6 0.5   3 0.0   none 0
 6 0.5   3 0.0   0 0.0   none 0
 1 1.0   4 0.0   2 1.0   none 0
+1 1.0   7 0.0  60 0.0   none 1
+2 1.0   3 0.0  35 0.0   none 1
+3 1.0  12 0.0  45 0.1   none 1
+1 1.0   3 0.0   0 0.0   none 0
+2 1.0   2 0.0   0 0.0   none 0
+1 1.0   5 0.0   2 0.0   none 0
+1 1.0   8 0.0   0 0.0   none 0
+2 1.0  10 0.0   2 1.0   none 0
+1 1.0  12 0.1   0 0.0   none 0
+50 0.0 60 0.0   0 0.0   none 1
+40 0.0  9 0.0   0 0.0   none 1
+70 0.0 30 0.0   2 0.0   none 1
+9 0.0  20 0.0   0 0.0   none 1
+3 0.0  10 0.0   0 0.0   none 1
+0 0.0   2 0.0   2 1.0   none 1
+50 0.0  3 0.0   1 1.0   none 1
+1 0.0   6 0.0   0 0.0   none 1
+6 0.0   3 0.1   3 0.3   none 1
+0 0.0   4 0.0   5 0.0   none 1
+0 0.0   1 0.0   3 0.0   none 1
+2 0.0  12 0.1   6 0.0   none 1
+12 0.0 40 0.0   2 1.0   none 1
+0 0.0  20 0.1   1 1.0   none 1
+30 0.0 10 0.0   1 1.0   none 1
+8 0.1 150 0.1   3 1.0   none 1
+60 0.0  7 0.0   4 1.0   none 1
+3 0.0  15 0.0   6 0.6   none 1
+1 1.0  25 0.1   2 1.0   none 1
+50 0.0  3 0.0  12 0.0   none 1
+30 0.0  2 0.0   0 0.0   none 1
+12 0.0  4 0.0   9 0.0   none 1
+8 0.0   3 0.0   5 0.0   none 1
+1 1.0  50 0.0   0 0.0   none 1
+1 1.0  40 0.0   1 1.0   none 1
+60 0.1  9 0.0  50 0.0   none 1
+40 0.2 14 0.0  30 0.0   none 1
 """
 PARTS = {"rest": -1.0, "none": 0.0, "text": 1.0}
 
@@ -192,7 +263,7 @@ class Node:
     right: Node | None = None
 
 
-def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 5) -> Node:
+def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 8) -> Node:
     """A decision tree by least Gini impurity; ties go to the first column and lowest bound."""
     share = labels.mean()
     leaf = Node(bool(share >= 0.5))
