@@ -106,6 +106,20 @@ def test_short_blocks_after_links_stay_main_text():
     assert html_text.main_text(f"<body>{menu}<h1>Wet days here</h1><p>{long}</p>", tree) == f"Wet days here\n\n{long}"
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class='page has-sidebar'", "div class='elementor-widget'",
+                                     "div class='comments-open'", "div class='promo'"])
+def test_text_in_a_wrapper_with_a_misleading_name_is_kept(wrapper):
+    # made-up pages with all of their content in one element
+    tree, long = html_text.train(), " ".join(["word"] * 40)
+    page = f"<body><{wrapper}><nav><a href='/'>Home</a></nav>%s<div class='comments'><p>{long} I say</p></div>"
+    article = "<article class='post comments-open'><h1>Wet days</h1><p>It rained.</p></article>"
+    assert html_text.main_text(page % article, tree) == "Wet days\n\nIt rained."
+    if "promo" in wrapper:
+        assert html_text.main_text(page % f"<p>{long} {long} {long}</p>", tree) == f"{long} {long} {long}"
+    else:
+        assert html_text.main_text(page % f"<h1>Wet days</h1><p>{long}</p><p>{long}</p>", tree) == f"Wet days\n\n{long}\n\n{long}"
+
+
 def test_pages_without_html_have_empty_text(spark):
     pages = spark.sql("SELECT * FROM VALUES (1, CAST(NULL AS string)), (2, '') AS t(page_id, html)")
     assert {r[0] for r in pages.select(html_text.text_column(F.col("html"))).collect()} == {""}

@@ -27,29 +27,35 @@ SILENT_TAGS = set("""applet audio button canvas embed head iframe math noscript
     template textarea title video""".split())
 # Tags that have no end tag.
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
-# Tags and words in class, id or role that say what a part of the page is for.
-PART_TAGS = {"article": "text", "main": "text", "nav": "rest", "aside": "rest", "footer": "rest", "header": "rest",
-             "form": "rest", "dialog": "rest", "menu": "rest"}
-REST_WORDS = set("""ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies disqus footer form gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo promoted related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar widget""".split())
+# Tags and words in class, id or role that say what a part of the page is for. Some wrap whole pages as often as a
+# sign-up box (wrap). Others hold readers' comments or teasers of other articles (side), so an article in them isn't
+# the page's.
+PART_TAGS = {"article": "text", "main": "text", "nav": "side", "aside": "side", "footer": "side", "header": "rest",
+             "form": "wrap", "dialog": "rest", "menu": "side"}
+SIDE_WORDS = set("""breadcrumb breadcrumbs comment comments disqus footer menu nav navbar navigation pager pagination
+    related replies reply respond sidebar""".split())
+REST_WORDS = set("""ad ads advert advertisement alert banner consent cookie cookies gdpr masthead modal newsletter
+    notice popup promo promoted share sharing signup social sponsor sponsored subscribe toolbar""".split())
+WRAP_WORDS = {"form", "widget"}
 TEXT_WORDS = set("article articlebody content entry main post story text".split())
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)",
                    re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+")
+# Names such as has-sidebar or comments-open tell how a page is set up, not what the element holds.
+STATE = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[-_]\S+|\S+[-_](?:open|closed|enabled|disabled))(?!\S)")
 
 # Labelled blocks: words and link density of the block before, of the block itself and of the one after it,
-# the part it stands in (text: an article or the like; rest: menus, notices and the like; none: neither),
+# the part it stands in (text: an article or the like; side: menus, comments and the like; rest: notices, adverts and
+# the like; wrap: forms and widgets; none: no such part),
 # and whether it is main text (1) or not (0).
 LABELLED_BLOCKS = """
-0 0.0   1 1.0   1 1.0   rest 0
-1 1.0   1 1.0   1 1.0   rest 0
-1 1.0   2 1.0   8 0.0   rest 0
-2 1.0   9 0.0  10 0.0   rest 0
-1 1.0   6 0.0   7 0.0   rest 0
+0 0.0   1 1.0   1 1.0   side 0
+1 1.0   1 1.0   1 1.0   side 0
+1 1.0   2 1.0   8 0.0   side 0
+2 1.0   9 0.0  10 0.0   side 0
+1 1.0   6 0.0   7 0.0   side 0
 9 0.0  10 0.0  10 0.0   text 1
 8 0.0   1 0.0   1 0.0   text 1
 10 0.0 12 0.0  25 0.0   text 1
@@ -96,15 +102,15 @@ LABELLED_BLOCKS = """
 2 1.0   3 1.0   2 1.0  text 0
 3 1.0   2 1.0   0 0.0  text 0
 6 1.0   8 1.0   7 1.0  text 0
-45 0.0 11 0.1   0 0.0   rest 0
-50 0.0 30 0.0  22 0.0   rest 0
-30 0.0 64 0.0   9 0.0   rest 0
-12 0.0 120 0.0 15 0.0   rest 0
-160 0.0 12 0.0  0 0.0   rest 0
-85 0.0  14 0.1  0 0.0   rest 0
-64 0.0  48 0.0 52 0.0   rest 0
-52 0.0  90 0.1 75 0.0   rest 0
-110 0.0  3 0.0 60 0.0   rest 0
+45 0.0 11 0.1   0 0.0   side 0
+50 0.0 30 0.0  22 0.0   side 0
+30 0.0 64 0.0   9 0.0   side 0
+12 0.0 120 0.0 15 0.0   side 0
+160 0.0 12 0.0  0 0.0   side 0
+85 0.0  14 0.1  0 0.0   side 0
+64 0.0  48 0.0 52 0.0   side 0
+52 0.0  90 0.1 75 0.0   side 0
+110 0.0  3 0.0 60 0.0   side 0
 0 0.0   2 1.0   2 1.0   none 0
 2 1.0   1 1.0   3 1.0   none 0
 3 1.0   5 0.8  40 0.0   none 0
@@ -155,8 +161,35 @@ LABELLED_BLOCKS = """
 1 1.0  40 0.0   1 1.0   none 1
 60 0.1  9 0.0  50 0.0   none 1
 40 0.2 14 0.0  30 0.0   none 1
+0 0.0   9 0.0   2 1.0   rest 0
+6 1.0  12 0.0   7 0.0   rest 0
+9 0.0  30 0.1   1 1.0   rest 0
+2 1.0  55 0.0   8 0.0   rest 0
+40 0.0 60 0.1   2 1.0   rest 0
+80 0.0  3 1.0  90 0.0   rest 0
+5 0.0 130 0.6  20 1.0   rest 0
+7 0.0  90 0.0  80 0.0   rest 1
+90 0.0 110 0.1 75 0.0   rest 1
+1 1.0 150 0.0   0 0.0   rest 1
+6 0.0   3 0.0   2 0.0   wrap 0
+0 0.0   5 0.0   1 0.0   wrap 0
+1 1.0   4 0.0   0 0.0   wrap 0
+3 0.0  12 0.0   1 0.0   wrap 0
+1 1.0   1 1.0   1 1.0   wrap 0
+40 0.0  2 1.0   3 1.0   wrap 0
+1 1.0   6 0.0  45 0.0   wrap 1
+0 0.0   3 0.0  30 0.0   wrap 1
+6 0.0  45 0.0  30 0.1   wrap 1
+45 0.0 30 0.1   4 0.0   wrap 1
+30 0.1  4 0.0  60 0.0   wrap 1
+60 0.0 25 0.0   0 0.0   wrap 1
+45 0.0  9 0.0   2 1.0   wrap 1
+1 1.0  70 0.0   1 1.0   wrap 1
+2 0.0  60 0.0   0 0.0   wrap 1
+6 0.0  40 0.0   1 1.0   wrap 1
+0 0.0  80 0.1   0 0.0   wrap 1
 """
-PARTS = {"rest": -1.0, "none": 0.0, "text": 1.0}
+PARTS = {"side": -3.0, "rest": -2.0, "wrap": -1.0, "none": 0.0, "text": 1.0}
 
 
 @dataclass
@@ -186,15 +219,23 @@ class Pieces:
 
 
 def part_of(tag: str, attributes: str, outside: str) -> str:
-    """The kind of page part inside an element. Inside menus and the like everything is ``rest``."""
-    if outside == "rest":
+    """The kind of page part inside an element. Menus, comments and the like end only with ``main``; an
+    article is also text inside notices and the like, and anything named as text is in forms and widgets."""
+    if tag == "main":
+        return "text"
+    if outside == "side":
         return outside
     words = set()
     for found in NAMES.findall(attributes) if "=" in attributes else ():
-        words.update(WORD.findall("".join(found).lower()))
-    if PART_TAGS.get(tag) == "rest" and not (tag == "header" and outside == "text") or words & REST_WORDS:
+        words.update(WORD.findall(STATE.sub(" ", "".join(found).lower())))
+    own = PART_TAGS.get(tag)
+    if own == "side" or words & SIDE_WORDS:
+        return "side"
+    if own == "rest" and not (tag == "header" and outside == "text") or words & REST_WORDS:
         return "rest"
-    return "text" if PART_TAGS.get(tag) == "text" or words & TEXT_WORDS else outside
+    if own == "text" or words & TEXT_WORDS and outside != "rest":
+        return "text"
+    return "wrap" if outside != "rest" and (own == "wrap" or words & WRAP_WORDS) else outside
 
 
 def blocks_of(page: str) -> list[Block]:
