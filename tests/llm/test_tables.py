@@ -1,6 +1,7 @@
 """Sharding, near duplicates, mixing and search against brute force on small rows."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,6 +131,18 @@ def test_near_duplicates_of_made_up_texts(spark):
     assert minhash_dedup.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_near_copies_in_other_quotes_or_capitals_share_their_shingles():
+    # made-up sentences with their typographic, capital and edited copies
+    french = "L'été d'après, l'élève n'a qu'un rêve - s'en aller \"très loin\" d'ici, où l'eau est à côté."
+    typographic = french.replace("'", "\u2019").replace(" - ", "\u00a0\u2014 ").replace('"', "\u201c")
+    chinese = "今天天气很好我们一起去公园散步然后回家吃饭"
+    found = minhash_dedup.shingles_of(pa.array([french, typographic, french.upper(), chinese, chinese[:-1] + "水", "\u2014 \u2026"]))
+    sets = [set(keys.tolist()) for keys in np.split(found.keys, np.cumsum(found.sizes)[:-1])]
+    assert len(sets[0]) == 20 and sets[0] == sets[1] == sets[2]
+    assert len(sets[3]) == len(chinese) - 4 and len(sets[3] & sets[4]) == len(chinese) - 5
+    assert not sets[5]
+
+
 def test_links_around_a_document_are_found_in_every_block_and_part(spark, monkeypatch):
     monkeypatch.setattr(minhash_dedup, "BLOCK", 3_000)
     words = [f"w{i}" for i in range(400)]

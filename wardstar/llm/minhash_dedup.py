@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,15 +46,32 @@ def powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.concatenate([[1], np.full(count - 1, base)]).astype(np.uint64))
 
 
+NO_WORD = r"[^\p{L}\p{M}\p{N}]+"
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 IS_WORD = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 FOLD = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint64) + np.uint64(1)
 PLACES = powers(0x9E3779B97F4A7C15, 256)  # a byte's factor by its place in the word
 ORDER = powers(0xD6E8FEB86659FD93, WORDS)  # a word's factor by its place in the shingle
 
 
+def plain_words(texts: pa.Array) -> pa.Array:
+    """The texts with non-ASCII ones in lower case, and a space for whatever isn't a letter, mark or digit.
+    Scripts written without spaces between words get one around each character."""
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    texts = pc.fill_null(texts, "")
+    wide = pc.not_equal(pc.binary_length(texts), pc.utf8_length(texts))
+    if not pc.any(wide).as_py():
+        return texts
+    words = pc.replace_substring_regex(pc.utf8_lower(texts.filter(wide)), NO_WORD, " ")
+    if pc.any(pc.match_substring_regex(words, UNSPACED)).as_py():
+        words = pc.replace_substring_regex(words, f"({UNSPACED})", r" \1 ")
+    return pc.replace_with_mask(texts, wide, words)
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word, and how many words each text has. Words are runs of ASCII letters (in either
-    case), digits and non-ASCII bytes."""
+    case), digits and non-ASCII bytes; ``plain_words`` leaves no other non-ASCII bytes than those of words."""
     inside = IS_WORD[data]
     opens, shuts = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -82,7 +100,7 @@ class Shingles:
 def shingles_of(texts: pa.Array) -> Shingles:
     """The shingles of texts. A text of fewer than five words has one shingle of all its words; one without
     words has none."""
-    words, counts = word_hashes(*bytes_of(texts))
+    words, counts = word_hashes(*bytes_of(plain_words(texts)))
     ends = np.cumsum(counts)
     padded = np.append(words, np.zeros(WORDS - 1, np.uint64))
     room = np.repeat(ends, counts) - np.arange(len(words))  # words from here to the end of the text
