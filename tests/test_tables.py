@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -79,6 +80,26 @@ def test_incremental_append_with_lookback_and_replay(spark):
     assert sorted(r.record_seq for r in spark.read.parquet(target).collect()) == list(range(1, 9))
 
 
+def test_late_row_just_inside_the_lookback_is_loaded_in_any_session_zone(spark, monkeypatch):
+    rows = [stay(f"E{i}", "P1", "2025-01-01 08:00", seq=i, extracted_at=ts(at)) for i, at in
+            enumerate(["2025-01-10 09:00", "2025-01-09 09:01", "2025-01-09 08:59"])]
+    feed = raw(spark, "encounter", rows)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    monkeypatch.setenv("TZ", "UTC")
+    time.tzset()
+    try:
+        for zone in ("Asia/Tokyo", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            target = f"{fresh_dir(spark, 'zones')}/t"
+            load = lambda df: TB.load_incremental(spark, target, df, "record_seq", "extracted_at", 1, "extracted_month")
+            assert (load(feed.filter("record_seq = 0")), load(feed)) == (1, 1)
+            assert {r.record_seq for r in spark.read.parquet(target).collect()} == {0, 1}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+        monkeypatch.undo()
+        time.tzset()
+
+
 def test_restating_dates_keeps_the_rest_of_the_month(spark):
     target = f"{fresh_dir(spark, 'restate')}/t"
     base = spark.createDataFrame([(d, "U1", 1) for d in ["2025-03-01", "2025-03-02", "2025-04-01"]],

@@ -95,13 +95,16 @@ def recent_rows(stored: DataFrame, ts: str, lookback_days: float, month_col: str
 
     The bound is fetched as a value, so that it reaches the scans; the month column
     holds the month of ``ts`` and prunes whole folders of a table partitioned by it.
+    It travels as text, which means the same time whatever zone this process is in.
     """
     newest = stored.agg(F.max(month_col)).first()[0]
     lookback = F.expr(f"INTERVAL {int(round(lookback_days * 86400))} SECONDS")
-    since = stored.filter(F.col(month_col) == newest).agg((F.max(ts) - lookback).alias("since")).first()["since"]
+    since = stored.filter(F.col(month_col) == newest).agg(
+        (F.max(ts) - lookback).cast("string").alias("since")).first()["since"]
     if since is None:
         return lambda df: df
-    return lambda df: df.filter((F.col(ts) >= F.lit(since)) & (F.col(month_col) >= F.lit(f"{since:%Y-%m}")))
+    bound = F.lit(since).cast(stored.schema[ts].dataType)
+    return lambda df: df.filter((F.col(ts) >= bound) & (F.col(month_col) >= F.lit(since[:7])))
 
 
 def load_incremental(spark: SparkSession, target: str, source: DataFrame, key: str, ts: str,
