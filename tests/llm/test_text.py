@@ -59,6 +59,24 @@ def test_text_without_letters_has_no_language(texts):
     assert {r.f.lang for r in texts.select(language.language_column(F.col("text"), {}).alias("f")).collect()} == {"und"}
 
 
+def test_only_texts_in_a_known_language_are_kept(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    rng = np.random.default_rng(6)
+    draw = lambda letters, n: "".join(rng.choice(list(letters), n))
+    # texts without a label: Polish, Finnish and Turkish sentences, made-up random letters and digits
+    foreign = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem",
+               "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki",
+               "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler ve birbirlerine",
+               draw("abcdefghijklmnopqrstuvwxyz    ", 2000), draw("0123456789abcdef", 2000)]
+    short = [(-100 - r.doc_id, r.text[:25], None) for r in docs.filter("length(text) > 25").orderBy("doc_id").limit(100).collect()]
+    others = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(foreign)] + short, docs.schema)
+    kept = {r.doc_id for r in language.keep_identified(docs.union(others)).select("doc_id").collect()}
+    assert not kept & set(range(-len(foreign), 0))
+    assert len([i for i, _, _ in short if i in kept]) >= 99
+    with_letters = docs.filter(F.col("text").rlike("\\p{L}")).count()
+    assert len([i for i in kept if i >= 0]) >= 0.995 * with_letters
+
+
 def test_quality_separates_held_out_documents(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     labels = spark.read.parquet(f"{root}/labels.parquet")

@@ -21,6 +21,9 @@ PROFILE = 400  # n-grams in a profile and in a document's list
 EDGE = 1  # stands for the edge of a word; no letter has this code point
 SAMPLE = 1500  # labelled documents a language's profile is learned from, at most
 UNKNOWN = "und"
+LENGTHS = (5, 10, 20, 40, 80, 160, 320, 640, 1280, 10**9)  # characters of labelled texts that are scored
+SCORED = 300  # labelled documents of each language that are scored at these lengths, at most
+NEAR = 0.7  # of the score that 99 in 100 labelled texts reach, what a text in a known language reaches at least
 
 
 def letter_table() -> np.ndarray:
@@ -71,10 +74,11 @@ def learn_profiles(sample: DataFrame) -> dict[str, np.ndarray]:
     return {r["label"]: np.array(r["code"], dtype=np.int64) for r in best.collect()}
 
 
-def language_column(text: Column, profiles: dict[str, np.ndarray]) -> Column:
-    """struct(lang, score) of a text. A null text or one without a letter is ``und`` with score 0;
-    so is every text if there are no profiles. The score is 1 minus the distance to the nearest
-    profile over the greatest possible distance; ties go to the first language in code order."""
+def language_column(text: Column, profiles: dict[str, np.ndarray], least: np.ndarray | None = None) -> Column:
+    """struct(lang, score, grams) of a text; grams is the length of its own list. A null text or one without
+    a letter is ``und`` with score 0; so is every text if there are no profiles. The score is 1 minus the
+    distance to the nearest profile over the greatest possible distance; ties go to the first language in
+    code order. With ``least`` (a score for each length of the list), a text below it is ``und`` too."""
     names = sorted(profiles)
     tables = []
     for name in names:
@@ -84,7 +88,7 @@ def language_column(text: Column, profiles: dict[str, np.ndarray]) -> Column:
     def nearest(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         letters = letter_table()
         for batch in texts:
-            langs, scores = [], []
+            langs, scores, sizes = [], [], []
             for value in batch:
                 top = top_grams(*grams(value.as_py() or "", letters))
                 lang, score = UNKNOWN, 0.0
@@ -95,14 +99,34 @@ def language_column(text: Column, profiles: dict[str, np.ndarray]) -> Column:
                         at = np.minimum(np.searchsorted(codes, top), len(codes) - 1)
                         away.append(np.where(codes[at] == top, np.abs(places[at] - ranks), PROFILE).sum())
                     best = int(np.argmin(away))
-                    lang, score = names[best], 1.0 - float(away[best]) / (PROFILE * len(top))
+                    score = 1.0 - float(away[best]) / (PROFILE * len(top))
+                    if least is None or score >= least[len(top)]:
+                        lang = names[best]
                 langs.append(lang)
                 scores.append(score)
-            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                                             names=["lang", "score"])
+                sizes.append(len(top))
+            yield pa.StructArray.from_arrays(
+                [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(sizes, pa.int32())],
+                names=["lang", "score", "grams"])
 
     # marked as not deterministic so that a filter on the result does not compute it a second time
-    return F.arrow_udf(nearest, "lang string, score double").asNondeterministic()(text)
+    return F.arrow_udf(nearest, "lang string, score double, grams int").asNondeterministic()(text)
+
+
+def least_scores(sample: DataFrame, profiles: dict[str, np.ndarray]) -> np.ndarray:
+    """For each length of a text's n-gram list, the score below which its language isn't a known one.
+
+    The texts of a bounded labelled sample are scored whole and cut to ``LENGTHS``, since short texts score
+    differently from long ones. Lengths within a factor of two share a bound; one that no labelled text
+    has takes the lowest of the others.
+    """
+    pieces = sample.select(F.explode(F.array_distinct(F.array(
+        *[F.substring("text", 1, n) for n in LENGTHS]))).alias("text"))
+    scored = pieces.select(language_column(F.col("text"), profiles).alias("f")).select("f.grams", "f.score")
+    rows = np.array(scored.filter("grams > 0").collect(), dtype=float).reshape(-1, 2)
+    group = lambda sizes: np.log2(np.maximum(1, sizes)).astype(int)
+    bounds = {g: NEAR * np.quantile(rows[group(rows[:, 0]) == g, 1], 0.01) for g in np.unique(group(rows[:, 0]))}
+    return np.array([bounds.get(g, min(bounds.values(), default=0.0)) for g in group(np.arange(PROFILE + 1))])
 
 
 def profiles_of(docs: DataFrame, eligible=None) -> dict[str, np.ndarray]:
@@ -121,9 +145,11 @@ def identify_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("found.score").alias("score"))
 
 
-def keep_identified(docs: DataFrame, least_score: float = 0.05) -> DataFrame:
-    """The documents whose language can be told: text with letters, and not farther from every
-    profile than ``least_score`` allows. Columns and their order stay."""
-    found = language_column(F.col("text"), profiles_of(docs))
-    return docs.withColumn("_found", found).filter(
-        (F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= least_score)).select(*docs.columns)
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """The documents in one of the languages that ``docs`` has labels for: text with letters, and about as
+    near to a profile as labelled texts of its length are. Columns and their order stay."""
+    profiles = profiles_of(docs)
+    labels = docs.select("doc_id", F.col("lang").alias("label"))
+    least = least_scores(labelled_sample(docs, labels, SCORED), profiles)
+    return docs.withColumn("_found", language_column(F.col("text"), profiles, least)).filter(
+        F.col("_found.lang") != UNKNOWN).select(*docs.columns)
