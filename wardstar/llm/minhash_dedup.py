@@ -43,7 +43,7 @@ def scramble(x: np.ndarray) -> np.ndarray:
 
 
 def powers(base: int, count: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[1], np.full(count - 1, base)]).astype(np.uint64))
+    return np.cumprod(np.array([1] + [base] * (count - 1), dtype=np.uint64))
 
 
 NO_WORD = r"[^\p{L}\p{M}\p{N}]+"
