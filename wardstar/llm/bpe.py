@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.llm.text_bytes import slices
+from wardstar.llm.text_bytes import slices, use_text_batches
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The split pattern published with the rank files.
@@ -302,6 +302,7 @@ def round_trip_column(text: Column, ranks: dict[bytes, int]) -> Column:
 def tokenize_documents(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Token counts and digests of every document's ids and of the bytes they decode to."""
     ranks = read_ranks(folder)
+    use_text_batches(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     coded = docs.select("doc_id", round_trip_column(F.col("text"), ranks).alias("coded"))
     return coded.select("doc_id", "coded.*").select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
@@ -312,6 +313,7 @@ def tokenize_documents(spark: SparkSession, sf_dir: str, folder: str | None = No
 def tokenize(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Documents ready for training: their text replaced by ``ids`` and ``n_tokens``, and whether the ids
     decode to exactly the text's bytes (``exact``; a null text counts as empty)."""
+    use_text_batches(docs.sparkSession)
     coded = docs.withColumn("_coded", round_trip_column(F.col("text"), ranks))
     return coded.select(*[c for c in docs.columns if c.lower() not in ("text", "ids", "n_tokens", "exact")], "_coded.ids",
                        F.size("_coded.ids").cast("long").alias("n_tokens"),

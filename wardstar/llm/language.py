@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.llm.sampling import labelled_sample, not_in_fold
+from wardstar.llm.text_bytes import use_text_batches
 
 PROFILE = 400  # n-grams in a profile and in a document's list
 EDGE = 1  # stands for the edge of a word; no letter has this code point
@@ -131,6 +132,7 @@ def least_scores(sample: DataFrame, profiles: dict[str, np.ndarray]) -> np.ndarr
 
 def profiles_of(docs: DataFrame, eligible=None) -> dict[str, np.ndarray]:
     """Profiles learned from documents that carry a language, at most ``SAMPLE`` for each."""
+    use_text_batches(docs.sparkSession)
     labels = docs.select("doc_id", F.col("lang").alias("label"))
     return learn_profiles(labelled_sample(docs, labels, SAMPLE, eligible))
 

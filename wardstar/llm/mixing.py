@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.llm.sampling import labelled_sample
-from wardstar.llm.text_bytes import bytes_of, slices
+from wardstar.llm.text_bytes import bytes_of, slices, use_text_batches
 from wardstar.session import fresh_dir
 
 FEATURES = 4096  # hashed pairs of neighbouring bytes
@@ -144,6 +144,7 @@ def fit_mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float]) -> tu
     weigh nothing and keep a rate. Without labelled documents every domain is as likely as its target.
     """
     domains, spark = sorted(targets), docs.sparkSession
+    use_text_batches(spark)
     share = [targets[d] / sum(targets.values()) for d in domains]
     sample = labelled_sample(docs, labels.filter(F.col("label").isin(domains)), SAMPLE).orderBy(
         F.xxhash64("doc_id"), "doc_id").toArrow()

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wardstar.llm.bpe import Runs, run_sums
-from wardstar.llm.text_bytes import bytes_of, slices
+from wardstar.llm.text_bytes import bytes_of, slices, use_text_batches
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END = 1  # the id after each document
@@ -286,6 +286,7 @@ def pack_texts(docs: DataFrame, definition: str, limits: Limits = Limits()) -> D
 
     A null text is an empty one: it consists of END alone.
     """
+    use_text_batches(docs.sparkSession)
     return docs.select("id", "text").mapInArrow(
         lambda batches: pack_batches(encode_batches(batches, definition), limits), pieces_of(docs))
 

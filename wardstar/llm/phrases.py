@@ -20,14 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardstar.llm.text_bytes import bytes_of, slices
+from wardstar.llm.text_bytes import bytes_of, slices, use_text_batches
 from wardstar.session import fresh_dir
 
 LONGEST = 5  # words in a phrase
 LEAST = 100  # times that a phrase occurs at least
 WANTED = 2_000  # phrases for each language
 FRONT = 0.35  # share of a language's words whose rarest are grown first; then come the others
-CHUNK = 4_000_000  # bytes of text read at once
+CHUNK = 2_000_000  # bytes of text read at once
 CELLS = 2**20  # 64-bit cells of a filter
 
 WORD, SPACE, BREAK = 0, 1, 2
@@ -63,8 +63,11 @@ class Words:
         self.mark = np.zeros(0, dtype=np.uint64)
         if self.count:
             powers = np.cumprod(np.full(int(sizes.max()), ODD))
-            place = np.arange(len(letters)) - np.repeat(offsets[:-1], sizes)
-            self.mark = mixed(np.add.reduceat((letters + np.uint64(1)) * powers[place], offsets[:-1]))
+            place = np.arange(len(letters), dtype=np.int32)
+            place -= np.repeat(offsets[:-1].astype(np.int32), sizes)
+            weighed = powers[place]
+            weighed *= letters
+            self.mark = mixed(np.add.reduceat(weighed, offsets[:-1]))
 
     def phrase_marks(self, seed: int, length: int) -> np.ndarray:
         """The mark of the ``length`` words from each word on, whether or not they lie in one piece."""
@@ -218,6 +221,7 @@ def collocations(docs: DataFrame) -> DataFrame:
     without frequent phrases, gives no rows; repeated documents count each time.
     """
     spark = docs.sparkSession
+    use_text_batches(spark)
     folder = fresh_dir(spark, "phrases")
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").filter(F.length("text") > 0)
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.llm.sampling import labelled_sample, not_in_fold
-from wardstar.llm.text_bytes import bytes_of, slices
+from wardstar.llm.text_bytes import bytes_of, slices, use_text_batches
 
 CHUNK, STEP = 512, 448  # bytes in a chunk, and from one chunk's start to the next
 WIDTH, STRIDE = 8, 4  # bytes under a filter, and from one position to the next
@@ -175,6 +175,7 @@ def quality_column(text: Column, net: Network) -> Column:
 
 def learn_quality(docs: DataFrame, labels: DataFrame, eligible=None) -> Network:
     """Fit the network on at most ``SAMPLE`` documents of each quality label (0 and 1)."""
+    use_text_batches(docs.sparkSession)
     wanted = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").alias("label"))
     rows = labelled_sample(docs, wanted, SAMPLE, eligible).orderBy(F.xxhash64("doc_id"), "doc_id").toArrow()
     return fit(rows["text"].combine_chunks(), rows["label"].to_numpy().astype(np.int64))

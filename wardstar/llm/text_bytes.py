@@ -7,6 +7,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+USUAL_BATCH, TEXT_BATCH = "10000", "1000"  # rows
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -31,3 +35,10 @@ def slices(texts: pa.Array, most_bytes: int) -> Iterator[pa.Array]:
         stop = max(start + 1, int(np.searchsorted(ends, done + most_bytes, side="right")))
         yield texts.slice(start, stop - start)
         start, done = stop, int(ends[stop - 1])
+
+
+def use_text_batches(spark: SparkSession) -> None:
+    """Let Spark hand over at most TEXT_BATCH rows to Python at once, since whole texts are large. A session that
+    sets its own number keeps it."""
+    if spark.conf.get(BATCH_SETTING) == USUAL_BATCH:
+        spark.conf.set(BATCH_SETTING, TEXT_BATCH)
