@@ -28,9 +28,9 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLICE = 3_000_000  # bytes of text encoded at once
 BORDER = "\u2028"  # white space that texts hardly ever hold; those that do are split as a whole
-MERGED = 50_000  # words in one recursive query
+MERGED = 20_000  # words in one recursive query
 STEPS = 64  # merges of a word in one recursive query; longer words go on in the next one
-KNOWN_WORDS, KNOWN_STRETCHES = 600_000, 350_000  # how many a process remembers before it starts afresh
+KNOWN_WORDS, KNOWN_STRETCHES = 350_000, 220_000  # how many a process remembers before it starts afresh
 
 # Rows of a word that can't merge any more leave with done = true. A pair's key holds its rank, the left token's
 # position and that token's size, from the high bits down, so the least key is the leftmost pair of lowest rank.
