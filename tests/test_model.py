@@ -1,26 +1,27 @@
-"""The declared table specs: 22 star tables in load order, 12 raw extracts with explicit types."""
-
-from wardstar.model import RAW_SCHEMAS, STAR_LOAD_ORDER, STAR_TABLES
-
-
-def test_star_schema_has_twelve_dimensions_and_ten_facts():
-    names = list(STAR_TABLES)
-    assert len(names) == 22
-    assert sum(n.startswith("Dim") for n in names) == 12 and sum(n.startswith("Fact") for n in names) == 10
-
-
-def test_parents_load_before_children():
-    position = {name: i for i, name in enumerate(STAR_LOAD_ORDER)}
-    for name, spec in STAR_TABLES.items():
-        for parent in spec.parents.values():
-            assert position[parent] < position[name], (parent, name)
-            assert STAR_TABLES[parent].level < spec.level
-
-
-def test_every_fact_is_laid_out_by_a_leading_date():
-    for name, spec in STAR_TABLES.items():
-        if name.startswith("Fact"):
-            assert spec.partition_date and spec.sort_by and spec.sort_by[0] == spec.partition_date
+"""The declared tables: 22 star tables, parents before children, and 12 raw extracts with explicit types."""
+
+from wardstar.model import RAW_SCHEMAS, STAR_TABLES
+
+
+def test_star_schema_declares_all_constraints():
+    tables = STAR_TABLES.values()
+    columns = [c for t in tables for c in t.columns]
+    assert sum(t.name.startswith("Dim") for t in tables) == 12 and len(tables) == 22
+    assert len(columns) == 135
+    assert sum(not c.nullable for c in columns) == 117
+    assert sum(c.length is not None for c in columns) == 75
+    assert sum(len(t.parents) for t in tables) == 36
+    assert sum(len(t.indexes) for t in tables) == 25
+
+
+def test_keys_parents_and_dates_name_columns_and_parents_come_first():
+    seen = []
+    for table in STAR_TABLES.values():
+        names = {c.name for c in table.columns}
+        assert {*table.key, *table.parents, *table.unique, *table.indexes} <= names
+        assert set(table.parents.values()) <= set(seen)
+        assert (table.leading_date in names) == table.name.startswith("Fact")
+        seen.append(table.name)
 
 
 def test_raw_extracts_have_explicit_types():

@@ -79,16 +79,23 @@ def test_ranges_and_consistency_warnings(spark):
 def test_rejected_patient_rejects_its_stays_and_their_surveys(spark):
     pat = raw(spark, "patient", [dict(patient_id="P1", sex="F", birth_date=d("1950-01-01"), zip_code="85001",
                                       updated_at=ts("2024-01-01")),
-                                 dict(patient_id="P2", sex=None, birth_date=d("1950-01-01"), zip_code="85001",
+                                 dict(patient_id="P2", sex="F", birth_date=d("1950-01-01"), zip_code="N/A",
                                       updated_at=ts("2024-01-01"))])
-    prov = raw(spark, "provider", [dict(provider_id="D1", npi=1)])
-    sites = raw(spark, "care_site", [dict(site_id="F01", site_level="facility", facility_id="F01", state="AZ")])
-    codes = raw(spark, "code_list", [dict(list_name="payer", code="PY01", label="Medicare")])
-    enc = current_encounters(raw(spark, "encounter", [stay("E1", "P1", "2025-01-01 08:00"),
-                                                      stay("E2", "P2", "2025-01-01 08:00")]))
-    verdicts = Q.quarantine_stays(enc, pat, prov, sites, codes)
+    sites = B.dim_locations(raw(spark, "care_site", [
+        dict(site_id="F01", site_level="facility", facility_id="F01", site_name="North", site_type="Hospital", city="Mesa", state="AZ"),
+        dict(site_id="F02", site_level="facility", facility_id="F02", site_name="South", site_type="Hospital", city="Mesa", state="ARIZ")]))[0]
+    codes = B.dim_lookups(raw(spark, "code_list", [dict(list_name="payer", code="PY01", label="Medicare"),
+                                                   dict(list_name="payer", code="PY02", label="One"),
+                                                   dict(list_name="payer", code="PY02", label="Two")]))[0]
+    prov = B.dim_provider(raw(spark, "provider", [
+        dict(provider_id="D1", provider_name="A", specialty="S", primary_facility_id="F01", npi=1),
+        dict(provider_id="D2", provider_name="B", specialty="S", primary_facility_id="F02", npi=2)]), sites, codes)[0]
+    enc = current_encounters(raw(spark, "encounter", [
+        stay("E1", "P1", "2025-01-01 08:00"), stay("E2", "P2", "2025-01-01 08:00"),
+        stay("E3", "P1", "2025-01-01 08:00", provider_id="D2", payer_id="PY02", fac="F02")]))
+    verdicts = Q.quarantine_stays(enc, B.dim_patient(current_patients(pat))[0], prov, sites, codes)
     got = {r.encounter_id: (r.accepted, r.reasons) for r in verdicts.collect()}
-    assert got == {"E1": (True, []), "E2": (False, ["patient"])}
+    assert got == {"E1": (True, []), "E2": (False, ["patient"]), "E3": (False, ["facility", "payer", "provider"])}
     assert verdicts.count() == enc.count()
     surveys = raw(spark, "survey_response", [dict(response_id="R1", linked_encounter_id="E2"),
                                              dict(response_id="R2", linked_encounter_id="E1")])

@@ -25,8 +25,7 @@ JOBS = [
                "check_foreign_keys", "check_ranges", "check_consistency", "check_delete_blockers",
                "generalize_patients", "read_extract", "quarantine_batch"]),
     (loads, ["write_clustered_facts", "publish_bi_mart", "load_summary", "replace_snapshot_dates",
-             "load_encounters_incremental", "upsert_encounter_changes", "upsert_appointment_changes",
-             "load_warehouse_full"]),
+             "load_encounters_incremental", "upsert_encounter_changes", "upsert_appointment_changes"]),
     (dashboards, ["readmission_rate_by_service_line", "unit_census_peak", "ar_rollforward",
                   "survey_readmission_link", "ed_lwbs_trend", "ed_boarding_time"]),
 ]

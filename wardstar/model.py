@@ -7,7 +7,7 @@ checks and writers read.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -91,63 +91,230 @@ LOOKUP_LISTS = {
 }
 
 
+@dataclass(frozen=True)
+class StarColumn:
+    """A published column: its name, the builder column that fills it, its type, and whether it may be null."""
+
+    name: str
+    source: str
+    type: str
+    length: int | None = None
+    nullable: bool = False
+
+
 @dataclass(frozen=True)
 class StarTable:
-    """One declared star table: its key, parents (column -> table) and file layout."""
+    """One star table: columns, key, parents (column -> table) and, for facts, the date that leads its layout."""
 
     name: str
+    columns: tuple[StarColumn, ...]
     key: tuple[str, ...]
-    parents: dict[str, str] = field(default_factory=dict)
-    level: int = 0
-    partition_date: str | None = None
-    sort_by: tuple[str, ...] = ()
+    parents: dict[str, str]
+    unique: tuple[str, ...] = ()
+    leading_date: str | None = None
+    indexes: tuple[str, ...] = ()
+
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"`{c.name}` {c.type}" for c in self.columns)
 
 
+def _table(name: str, columns: str, key: str, parents: dict[str, str] | None = None, **more) -> StarTable:
+    """A table from lines of: published name, builder column, type, and ``null`` where nulls are allowed."""
+    parsed = []
+    for line in columns.strip().splitlines():
+        column, source, dtype, *null = line.split()
+        length = int(dtype[8:-1]) if dtype.startswith("varchar") else None
+        parsed.append(StarColumn(column, source, "string" if length else dtype, length, bool(null)))
+    return StarTable(name, tuple(parsed), tuple(key.split()), parents or {}, **more)
+
+
+def _codes(name: str, key: str, label: str, length: int) -> StarTable:
+    return _table(name, f"{key} code varchar(10)\n{label} label varchar({length})", key)
+
+
+# The warehouse's declared tables, parents before children.
 STAR_TABLES: dict[str, StarTable] = {t.name: t for t in [
-    StarTable("DimDate", ("date_key",), level=0),
-    StarTable("DimFacility", ("site_id",), level=0),
-    StarTable("DimPatient", ("patient_id",), level=0),
-    StarTable("DimPayer", ("code",), level=0),
-    StarTable("DimServiceLine", ("code",), level=0),
-    StarTable("DimAppointmentType", ("code",), level=0),
-    StarTable("DimInfectionType", ("code",), level=0),
-    StarTable("DimSurveyDomain", ("code",), level=0),
-    StarTable("DimDRG", ("code",), level=0),
-    StarTable("DimUnit", ("site_id",), {"facility_id": "DimFacility"}, level=1),
-    StarTable("DimClinic", ("site_id",), {"facility_id": "DimFacility"}, level=1),
-    StarTable("DimProvider", ("provider_id",), {"primary_facility_id": "DimFacility"}, level=1),
-    StarTable("FactRevenueDaily", ("revenue_date", "facility_id"), {"facility_id": "DimFacility"}, level=1,
-              partition_date="revenue_date", sort_by=("revenue_date",)),
-    StarTable("FactARSnapshot", ("snapshot_date", "facility_id", "payer_id"),
-              {"facility_id": "DimFacility", "payer_id": "DimPayer"}, level=1,
-              partition_date="snapshot_date", sort_by=("snapshot_date",)),
-    StarTable("FactEncounter", ("encounter_id",),
-              {"patient_id": "DimPatient", "facility_id": "DimFacility"}, level=2,
-              partition_date="admit_date", sort_by=("admit_date", "facility_id")),
-    StarTable("FactEDVisit", ("ed_encounter_id",),
-              {"patient_id": "DimPatient", "facility_id": "DimFacility", "unit_id": "DimUnit"}, level=2,
-              partition_date="arrival_date", sort_by=("arrival_date", "facility_id", "esi_acuity")),
-    StarTable("FactAppointment", ("appt_id",),
-              {"patient_id": "DimPatient", "clinic_id": "DimClinic", "facility_id": "DimFacility",
-               "provider_id": "DimProvider", "appt_type_id": "DimAppointmentType"}, level=2,
-              partition_date="appt_date", sort_by=("appt_date", "clinic_id", "status")),
-    StarTable("FactCensusDaily", ("census_date", "unit_id"),
-              {"facility_id": "DimFacility", "unit_id": "DimUnit"}, level=2,
-              partition_date="census_date", sort_by=("census_date", "facility_id")),
-    StarTable("FactDeviceDays", ("device_date", "unit_id", "device_type"),
-              {"facility_id": "DimFacility", "unit_id": "DimUnit"}, level=2,
-              partition_date="device_date", sort_by=("device_date", "device_type")),
-    StarTable("FactInfectionEvent", ("infection_event_id",),
-              {"facility_id": "DimFacility", "unit_id": "DimUnit", "infection_type_id": "DimInfectionType",
-               "patient_id": "DimPatient"}, level=2,
-              partition_date="event_date", sort_by=("event_date", "infection_type_id")),
-    StarTable("FactTNA_Snapshot", ("snapshot_date", "clinic_id", "appt_type_id"),
-              {"clinic_id": "DimClinic", "appt_type_id": "DimAppointmentType"}, level=2,
-              partition_date="snapshot_date", sort_by=("snapshot_date",)),
-    StarTable("FactSurveyResponse", ("response_id",),
-              {"survey_domain_id": "DimSurveyDomain", "facility_id": "DimFacility",
-               "linked_encounter_id": "FactEncounter", "linked_appt_id": "FactAppointment"}, level=3,
-              partition_date="response_date", sort_by=("response_date", "survey_domain_id")),
+    _table("DimDate", """
+        DateKey date_key int
+        Date date date
+        Year year int
+        Month month int
+        MonthName month_name varchar(10)
+        Quarter quarter int
+        DayOfWeek day_of_week varchar(10)
+        IsWeekend is_weekend boolean
+        """, "DateKey", unique=("Date",)),
+    _table("DimFacility", """
+        FacilityID site_id varchar(10)
+        FacilityName site_name varchar(100)
+        FacilityType site_type varchar(50)
+        City city varchar(50)
+        State state varchar(2)
+        """, "FacilityID"),
+    _table("DimUnit", """
+        UnitID site_id varchar(10)
+        FacilityID facility_id varchar(10)
+        UnitName site_name varchar(50)
+        UnitType site_type varchar(50)
+        StaffedBeds staffed_beds int
+        """, "UnitID", {"FacilityID": "DimFacility"}),
+    _table("DimClinic", """
+        ClinicID site_id varchar(10)
+        FacilityID facility_id varchar(10)
+        ClinicName site_name varchar(100)
+        City city varchar(50)
+        """, "ClinicID", {"FacilityID": "DimFacility"}),
+    _table("DimProvider", """
+        ProviderID provider_id varchar(10)
+        ProviderName provider_name varchar(100)
+        Specialty specialty varchar(50)
+        PrimaryFacilityID primary_facility_id varchar(10)
+        ServiceLineID service_line_id varchar(10) null
+        NPI npi bigint
+        """, "ProviderID", {"PrimaryFacilityID": "DimFacility"}),
+    _table("DimPatient", """
+        PatientID patient_id varchar(10)
+        Sex sex varchar(1)
+        BirthDate birth_date date
+        ZIP zip int
+        """, "PatientID"),
+    _codes("DimPayer", "PayerID", "Payer", 50),
+    _codes("DimServiceLine", "ServiceLineID", "ServiceLine", 50),
+    _codes("DimAppointmentType", "ApptTypeID", "AppointmentType", 50),
+    _codes("DimInfectionType", "InfectionTypeID", "InfectionType", 50),
+    _codes("DimSurveyDomain", "SurveyDomainID", "SurveyDomain", 100),
+    _table("DimDRG", """
+        DRGCode code int
+        DRGName label varchar(100)
+        DRGWeight weight decimal(10,3)
+        """, "DRGCode"),
+    _table("FactEncounter", """
+        EncounterID encounter_id varchar(20)
+        PatientID patient_id varchar(10)
+        FacilityID facility_id varchar(10)
+        ServiceLineID service_line_id varchar(10) null
+        ProviderID provider_id varchar(10)
+        PayerID payer_id varchar(10)
+        EncounterType encounter_type varchar(20)
+        AdmitDT admit_dt timestamp_ntz
+        DischargeDT discharge_dt timestamp_ntz null
+        AdmitDate admit_date date
+        DischargeDate discharge_date date null
+        DRGCode drg_code int null
+        DRGWeight drg_weight decimal(10,3) null
+        ExpectedLOS_Days expected_los_days decimal(10,2) null
+        IsIndexEligible is_index_eligible boolean null
+        IsPlannedReadmit is_planned_readmit boolean null
+        TotalCharges total_charges decimal(18,2) null
+        TotalPayments total_payments decimal(18,2) null
+        TotalAdjustments total_adjustments decimal(18,2) null
+        NetRevenue net_revenue decimal(18,2) null
+        ReadmittedWithin30D readmitted_within_30d boolean
+        """, "EncounterID", {
+            "PatientID": "DimPatient", "FacilityID": "DimFacility", "ServiceLineID": "DimServiceLine",
+            "ProviderID": "DimProvider", "PayerID": "DimPayer", "DRGCode": "DimDRG"}, leading_date="AdmitDate",
+        indexes=("AdmitDate", "DischargeDate", "FacilityID", "ServiceLineID", "DRGCode", "ReadmittedWithin30D")),
+    _table("FactEDVisit", """
+        EDEncounterID ed_encounter_id varchar(20)
+        PatientID patient_id varchar(10)
+        FacilityID facility_id varchar(10)
+        UnitID unit_id varchar(10)
+        PayerID payer_id varchar(10)
+        ArrivalDT arrival_dt timestamp_ntz
+        DepartureDT departure_dt timestamp_ntz null
+        ArrivalDate arrival_date date
+        Disposition disposition varchar(20)
+        ESI_Acuity esi_acuity int
+        """, "EDEncounterID", {
+            "PatientID": "DimPatient", "FacilityID": "DimFacility", "UnitID": "DimUnit", "PayerID": "DimPayer"},
+        leading_date="ArrivalDate", indexes=("ArrivalDate", "FacilityID", "ESI_Acuity")),
+    _table("FactAppointment", """
+        ApptID appt_id varchar(20)
+        PatientID patient_id varchar(10)
+        ClinicID clinic_id varchar(10)
+        FacilityID facility_id varchar(10)
+        ProviderID provider_id varchar(10)
+        PayerID payer_id varchar(10)
+        ApptTypeID appt_type_id varchar(10)
+        ScheduledDT scheduled_dt timestamp_ntz
+        ApptDT appt_dt timestamp_ntz
+        ApptDate appt_date date
+        Status status varchar(20)
+        CancelDT cancel_dt timestamp_ntz null
+        PlannedDurationMin planned_duration_min int
+        CheckInDelayMin check_in_delay_min int null
+        """, "ApptID", {
+            "PatientID": "DimPatient", "ClinicID": "DimClinic", "FacilityID": "DimFacility",
+            "ProviderID": "DimProvider", "PayerID": "DimPayer", "ApptTypeID": "DimAppointmentType"},
+        leading_date="ApptDate", indexes=("ApptDate", "ClinicID", "Status", "ApptTypeID")),
+    _table("FactCensusDaily", """
+        CensusDate census_date date
+        FacilityID facility_id varchar(10)
+        UnitID unit_id varchar(10)
+        OccupiedBeds occupied_beds int
+        StaffedBeds staffed_beds int
+        PatientDays patient_days int
+        """, "CensusDate FacilityID UnitID", {"FacilityID": "DimFacility", "UnitID": "DimUnit"},
+        leading_date="CensusDate", indexes=("CensusDate", "FacilityID")),
+    _table("FactDeviceDays", """
+        DeviceDate device_date date
+        FacilityID facility_id varchar(10)
+        UnitID unit_id varchar(10)
+        DeviceType device_type varchar(50)
+        DeviceDays device_days int
+        """, "DeviceDate FacilityID UnitID DeviceType", {"FacilityID": "DimFacility", "UnitID": "DimUnit"},
+        leading_date="DeviceDate", indexes=("DeviceDate", "DeviceType")),
+    _table("FactInfectionEvent", """
+        InfectionEventID infection_event_id varchar(20)
+        EventDT event_dt timestamp_ntz
+        EventDate event_date date
+        FacilityID facility_id varchar(10)
+        UnitID unit_id varchar(10)
+        InfectionTypeID infection_type_id varchar(10)
+        PatientID patient_id varchar(10)
+        """, "InfectionEventID", {
+            "FacilityID": "DimFacility", "UnitID": "DimUnit", "InfectionTypeID": "DimInfectionType",
+            "PatientID": "DimPatient"}, leading_date="EventDate", indexes=("EventDate", "InfectionTypeID")),
+    _table("FactSurveyResponse", """
+        ResponseID response_id varchar(20)
+        ResponseDT response_dt timestamp_ntz
+        ResponseDate response_date date
+        Instrument instrument varchar(50)
+        SurveyDomainID survey_domain_id varchar(10)
+        Score_1to5 score int
+        TopBoxFlag top_box_flag boolean
+        FacilityID facility_id varchar(10)
+        LinkedEncounterID linked_encounter_id varchar(20) null
+        LinkedApptID linked_appt_id varchar(20) null
+        """, "ResponseID", {
+            "SurveyDomainID": "DimSurveyDomain", "FacilityID": "DimFacility", "LinkedEncounterID": "FactEncounter",
+            "LinkedApptID": "FactAppointment"}, leading_date="ResponseDate",
+        indexes=("ResponseDate", "SurveyDomainID", "TopBoxFlag")),
+    _table("FactRevenueDaily", """
+        RevenueDate revenue_date date
+        FacilityID facility_id varchar(10)
+        NetPatientRevenue net_patient_revenue decimal(18,2)
+        """, "RevenueDate FacilityID", {"FacilityID": "DimFacility"}, leading_date="RevenueDate",
+        indexes=("RevenueDate",)),
+    _table("FactARSnapshot", """
+        SnapshotDate snapshot_date date
+        FacilityID facility_id varchar(10)
+        PayerID payer_id varchar(10)
+        ARBalance ar_balance decimal(18,2)
+        AR_0_30 ar_0_30 decimal(18,2)
+        AR_31_60 ar_31_60 decimal(18,2)
+        AR_61_90 ar_61_90 decimal(18,2)
+        AR_91_120 ar_91_120 decimal(18,2)
+        AR_120_plus ar_120_plus decimal(18,2)
+        """, "SnapshotDate FacilityID PayerID", {"FacilityID": "DimFacility", "PayerID": "DimPayer"},
+        leading_date="SnapshotDate", indexes=("SnapshotDate",)),
+    _table("FactTNA_Snapshot", """
+        SnapshotDate snapshot_date date
+        ClinicID clinic_id varchar(10)
+        ApptTypeID appt_type_id varchar(10)
+        ThirdNextAvailableDate third_next_available_date date
+        TNA_Days tna_days int
+        """, "SnapshotDate ClinicID ApptTypeID", {"ClinicID": "DimClinic", "ApptTypeID": "DimAppointmentType"},
+        leading_date="SnapshotDate", indexes=("SnapshotDate",)),
 ]}
-
-STAR_LOAD_ORDER = tuple(sorted(STAR_TABLES, key=lambda n: (STAR_TABLES[n].level, n)))

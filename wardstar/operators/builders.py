@@ -246,22 +246,23 @@ def fact_encounter(enc: DataFrame, lookups: DataFrame, days: int = 30) -> DataFr
     flags = flag_readmissions(enc, days).select("encounter_id", F.col("readmitted").alias("_flag"))
     filled = fill_drg_weight(enc, lookups).withColumn("net_revenue", filled_net_revenue())
     return filled.join(flags, "encounter_id", "left").select(
-        "encounter_id", "patient_id", "facility_id", "encounter_type", "admit_date", "discharge_date",
-        "drg_code", "drg_weight", "net_revenue",
+        "encounter_id", "patient_id", "facility_id", "service_line_id", "provider_id", "payer_id", "encounter_type",
+        "admit_dt", "discharge_dt", "admit_date", "discharge_date", "drg_code", "drg_weight", "expected_los_days",
+        "is_index_eligible", "is_planned_readmit", "total_charges", "total_payments", "total_adjustments", "net_revenue",
         F.coalesce(F.col("_flag"), F.lit(False)).alias("readmitted_within_30d"),
     )
 
 
 def fact_ed_visit(accepted_visits: DataFrame) -> DataFrame:
     return accepted_visits.select(
-        "ed_encounter_id", "patient_id", "facility_id", "unit_id", "arrival_date", "departure_dt",
-        "disposition", "esi_acuity",
+        "ed_encounter_id", "patient_id", "facility_id", "unit_id", "payer_id", "arrival_dt", "departure_dt",
+        "arrival_date", "disposition", "esi_acuity",
     )
 
 
 def fact_appointment(current_appts: DataFrame) -> DataFrame:
     return current_appts.select(
-        "appt_id", "patient_id", "clinic_id", "facility_id", "provider_id", "appt_type_id", "scheduled_dt",
+        "appt_id", "patient_id", "clinic_id", "facility_id", "provider_id", "payer_id", "appt_type_id", "scheduled_dt",
         "appt_dt", "appt_date", "status", "cancel_dt", "planned_duration_min", "check_in_delay_min",
     )
 
@@ -276,7 +277,7 @@ def fact_infection_event(infection_event: DataFrame) -> DataFrame:
 def fact_survey_response(responses: DataFrame) -> DataFrame:
     """Scored responses with response date and top-box flag (score 5); out-of-range scores kept."""
     return responses.filter(F.col("score").isNotNull()).select(
-        "response_id", F.to_date("response_dt").alias("response_date"), "instrument", "survey_domain_id",
+        "response_id", "response_dt", F.to_date("response_dt").alias("response_date"), "instrument", "survey_domain_id",
         "score", (F.col("score") == 5).alias("top_box_flag"), "facility_id", "linked_encounter_id",
         "linked_appt_id",
     )

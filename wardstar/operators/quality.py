@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions import age_years, rtrim, trimmed_int
-from wardstar.operators.builders import lookup
-from wardstar.operators.current import current_patients
+from wardstar.operators.builders import facilities, lookup
 
 
 def _rows(df: DataFrame, table: str, rule: str, key: Column, column: str, bad: Column,
@@ -107,7 +106,9 @@ def check_lengths(raw: dict[str, DataFrame]) -> DataFrame:
     for table, limits in LENGTH_LIMITS.items():
         df = raw[table]
         checks = [(col, _too_long(col, n)) for col, n in limits.items()] + extra.get(table, [])
-        parts.append(_flagged(df, table, "length", F.col(df.columns[0]), checks))
+        # a code is told apart by its list and itself
+        key = F.concat_ws(":", "list_name", "code") if table == "code_list" else F.col(df.columns[0])
+        parts.append(_flagged(df, table, "length", key, checks))
     return _union(parts)
 
 
@@ -332,21 +333,21 @@ def generalize_patients(patients: DataFrame, as_of: str, secret: str, k: int) ->
 # ---------------------------------------------------------------- quarantine
 
 
-def quarantine_stays(enc: DataFrame, patient: DataFrame, provider: DataFrame, care_site: DataFrame,
-                     code_list: DataFrame) -> DataFrame:
+def quarantine_stays(enc: DataFrame, patients: DataFrame, providers: DataFrame, locations: DataFrame,
+                     lookups: DataFrame) -> DataFrame:
     """One verdict per current stay: accepted, or rejected with sorted reasons.
 
-    Parents are checked as accepted parents: a patient counts only when its
-    current version has sex, birth date and ZIP. Each reason is a left join to a
-    parent key list followed by a null test, all in one projection.
+    ``patients``, ``providers``, ``locations`` and ``lookups`` are the accepted rows of
+    their dimensions, so a stay whose parent was rejected is rejected too. Each
+    reason is a left join to a parent key list followed by a null test, all in one
+    projection.
     """
-    pats = current_patient_keys(patient)
-    facs = care_site.filter((rtrim("site_level") == "facility") & (F.char_length(rtrim("state")) == 2)).select(
-        rtrim("site_id").alias("_fac"))
-    provs = provider.select(rtrim("provider_id").alias("_prov")).distinct()
+    pats = patients.select(F.col("patient_id").alias("_pat")).distinct()
+    facs = facilities(locations).select(F.col("site_id").alias("_fac")).distinct()
+    provs = providers.select(F.col("provider_id").alias("_prov")).distinct()
 
     def codes(name: str, alias: str, as_int: bool = False) -> DataFrame:
-        c = code_list.filter(F.col("list_name") == name)
+        c = lookup(lookups, name)
         return c.select((trimmed_int("code") if as_int else rtrim("code")).alias(alias)).distinct()
 
     j = (
@@ -370,13 +371,6 @@ def quarantine_stays(enc: DataFrame, patient: DataFrame, provider: DataFrame, ca
         "encounter_id", (F.size("reasons") == 0).alias("accepted"), "reasons")
 
 
-def current_patient_keys(patient: DataFrame) -> DataFrame:
-    """Patients whose current version has sex, birth date and ZIP."""
-    cur = current_patients(patient)
-    return cur.filter(F.col("sex").isNotNull() & F.col("birth_date").isNotNull() & F.col("zip_code").isNotNull()
-                      ).select(F.col("patient_id").alias("_pat"))
-
-
 def reject_linked(children: DataFrame, rejected_parents: DataFrame, link: str) -> DataFrame:
     """Children whose link points to a rejected parent, with the reason ``parent``."""
     bad = rejected_parents.select(F.col("encounter_id").alias("_bad"))

@@ -161,7 +161,7 @@ GROUP BY g.facility_id, g.month, g.visits, g.lwbs
 def ed_boarding_time(spark: SparkSession, root: str) -> DataFrame:
     """Boarding minutes of admitted emergency patients per facility and arrival month."""
     decisions = spark.read.schema(ED_DECISION).parquet(f"{root}/ed_decision.parquet")
-    return M.ed_boarding_time(Warehouse(spark, root).ed_visits, decisions)
+    return M.ed_boarding_time(Warehouse(spark, root).accepted_ed_visits, decisions)
 
 
 ED_BOARDING_TIME_SQL = with_ctes(DISTINCT_VISITS) + """,
@@ -170,7 +170,7 @@ d AS (SELECT rtrim(ed_encounter_id) AS id, decision_dt FROM ed_decision
 w AS (SELECT facility_id, strftime(arrival_dt, '%Y-%m') AS arrival_month,
              CASE WHEN decision_dt BETWEEN arrival_dt AND departure_dt
                   THEN (epoch_us(departure_dt) - epoch_us(decision_dt)) / 60000000.0 END AS m
-      FROM visits v LEFT JOIN d ON d.id = rtrim(v.ed_encounter_id) WHERE disposition = 'Admitted')
+      FROM visits v LEFT JOIN d ON d.id = rtrim(v.ed_encounter_id) WHERE disposition = 'Admitted' AND acuity IS NOT NULL)
 SELECT facility_id, arrival_month, count(*) AS admitted_visits, count(m) AS timed_visits, avg(m) AS mean_minutes,
        quantile_cont(m, 0.5) AS median_minutes, quantile_cont(m, 0.9) AS p90_minutes
 FROM w GROUP BY ALL

@@ -9,16 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.functions import canonical_nospace, month_str, rtrim, trimmed_int
-from wardstar.model import APPT_STATUSES, RAW_SCHEMAS, RAW_TABLES, STAR_TABLES
+from wardstar.functions import canonical_nospace, month_str, rtrim
+from wardstar.model import APPT_STATUSES, RAW_SCHEMAS, RAW_TABLES
 from wardstar.operators import builders as B
 from wardstar.operators.current import filled_net_revenue, is_discharged
 from wardstar.operators.joins import facility_sites
 from wardstar.operators.measures import los_days
 from wardstar.operators.readmission import flag_readmissions
-from wardstar.operators import quality as Q
-from wardstar.plans import builders as PB
-from wardstar.plans import quality as quality_jobs
 from wardstar.plans.sql_common import CURRENT_BOOKINGS, CURRENT_STAYS, LOOKUPS, READMISSION_FLAGS, with_ctes
 from wardstar.plans.warehouse import Warehouse
 from wardstar.session import fresh_dir
@@ -150,90 +147,7 @@ def publish_bi_mart(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, path, mart.schema)
 
 
-# ---------------------------------------------------------------- full refresh and summary
-
-
-def star_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    """All 22 star tables of one extract folder, keyed by their declared names."""
-    loc = wh.locations
-    lk = wh.lookups
-    tables = {
-        "DimDate": wh.calendar,
-        "DimFacility": B.facilities(loc),
-        "DimUnit": B.units(loc),
-        "DimClinic": B.clinics(loc),
-        "DimProvider": wh.providers_split[0],
-        "DimPatient": wh.patients,
-    }
-    for list_name, table in [("payer", "DimPayer"), ("service_line", "DimServiceLine"),
-                             ("appointment_type", "DimAppointmentType"), ("infection_type", "DimInfectionType"),
-                             ("survey_domain", "DimSurveyDomain"), ("drg", "DimDRG")]:
-        tables[table] = lk.filter(F.col("list_name") == list_name)
-    tables.update({
-        "FactEncounter": wh.fact_encounter,
-        "FactEDVisit": wh.fact_ed_visit,
-        "FactAppointment": wh.fact_appointment,
-        "FactCensusDaily": wh.census,
-        "FactDeviceDays": wh.device_days,
-        "FactInfectionEvent": wh.infections,
-        "FactSurveyResponse": wh.survey,
-        "FactRevenueDaily": wh.revenue,
-        "FactARSnapshot": wh.ar,
-        "FactTNA_Snapshot": wh.tna,
-    })
-    return tables
-
-
-# Leading date of each fact (its month partitions the files) and the filter columns that
-# order rows within files after it, from the declared table specs.
-FACT_LAYOUT = {name: (spec.partition_date, spec.sort_by[1:]) for name, spec in STAR_TABLES.items()
-               if spec.partition_date}
-
-
-# Dimensions whose size is fixed by the reference extracts or the calendar, written as one file.
-FIXED_DIMENSIONS = frozenset({"DimDate", "DimFacility", "DimUnit", "DimClinic", "DimProvider", "DimPayer",
-                              "DimServiceLine", "DimAppointmentType", "DimInfectionType", "DimSurveyDomain",
-                              "DimDRG"})
-
-
-def load_warehouse_full(spark: SparkSession, root: str) -> DataFrame:
-    """Full refresh: validate, quarantine, build and publish all 22 tables as a new version.
-
-    Rejected rows go to ``quarantine`` with their reasons (sites, codes,
-    providers, patients, visits with bad acuity, unscored survey responses;
-    children of rejected facilities are rejected with them), stays whose
-    references fail are listed as warnings, and the type, length, null, key and
-    reference checks are written to ``checks``. Returns the rows written per
-    table, counted from the published files.
-    """
-    wh = Warehouse(spark, root, reuse_stays=True)
-    out = fresh_dir(spark, "warehouse")
-    raw = wh.raw
-    bad_visits = wh.ed_visits.filter(trimmed_int("esi_acuity").isNull()).select(
-        "ed_encounter_id", "esi_acuity", F.array(F.lit("esi_acuity")).alias("reasons"))
-    unscored = wh.responses.filter(F.col("score").isNull()).select(
-        "response_id", F.array(F.lit("score")).alias("reasons"))
-    stay_verdicts = Q.quarantine_stays(wh.enc, raw["patient"], raw["provider"], raw["care_site"], raw["code_list"])
-    for name, rejected in [("locations", wh.locations_split[1]), ("lookups", wh.lookups_split[1]),
-                           ("providers", wh.providers_split[1]), ("patients", wh.patients_split[1]),
-                           ("ed_visits", bad_visits), ("survey_responses", unscored),
-                           ("stays_with_reference_warnings", stay_verdicts.filter(~F.col("accepted")))]:
-        write_plain(rejected, f"{out}/quarantine/{name}")
-    for name, found in [("primary_keys", quality_jobs.check_primary_keys(spark, root, wh)),
-                        ("foreign_keys", quality_jobs.check_foreign_keys(spark, root, wh)),
-                        ("not_null", quality_jobs.check_not_null(spark, root, wh)),
-                        ("lengths", quality_jobs.check_lengths(spark, root, wh)),
-                        ("types", quality_jobs.check_types(spark, root, wh))]:
-        write_plain(found, f"{out}/checks/{name}")
-    tables = star_tables(wh)
-    TB.publish(spark, out, tables, FACT_LAYOUT, FIXED_DIMENSIONS)
-    base = TB.current_version(spark, out)
-    counts = None
-    for name in tables:
-        part = spark.read.parquet(f"{base}/{name}").agg(F.count("*").alias("rows_written")).select(
-            F.lit(name).alias("table_name"), "rows_written")
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+# ---------------------------------------------------------------- summary
 
 
 def load_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -314,26 +228,3 @@ def _load_summary_sql() -> str:
 
 
 LOAD_SUMMARY_SQL = _load_summary_sql()
-
-
-def _warehouse_counts_sql() -> str:
-    counts = [("DimDate", PB.DIM_DATE_SQL, None), ("DimProvider", PB.DIM_PROVIDER_SQL, None),
-              ("DimPatient", PB.DIM_PATIENT_SQL, None)]
-    counts += [(t, PB.DIM_LOCATIONS_SQL, f"site_level = '{lvl}'") for t, lvl in
-               [("DimFacility", "facility"), ("DimUnit", "unit"), ("DimClinic", "clinic")]]
-    counts += [(t, PB.DIM_LOOKUPS_SQL, f"list_name = '{ln}'") for t, ln in
-               [("DimPayer", "payer"), ("DimServiceLine", "service_line"), ("DimAppointmentType", "appointment_type"),
-                ("DimInfectionType", "infection_type"), ("DimSurveyDomain", "survey_domain"), ("DimDRG", "drg")]]
-    counts += [("FactEncounter", PB.FACT_ENCOUNTER_SQL, None), ("FactEDVisit", PB.FACT_ED_VISIT_SQL, None),
-               ("FactAppointment", PB.FACT_APPOINTMENT_SQL, None), ("FactCensusDaily", PB.FACT_CENSUS_DAILY_SQL, None),
-               ("FactDeviceDays", PB.FACT_DEVICE_DAYS_SQL, None),
-               ("FactInfectionEvent", PB.FACT_INFECTION_EVENT_SQL, None),
-               ("FactSurveyResponse", PB.FACT_SURVEY_RESPONSE_SQL, None),
-               ("FactRevenueDaily", PB.FACT_REVENUE_DAILY_SQL, None), ("FactARSnapshot", PB.FACT_AR_SNAPSHOT_SQL, None),
-               ("FactTNA_Snapshot", PB.FACT_TNA_SNAPSHOT_SQL, None)]
-    parts = [f"SELECT '{name}' AS table_name, count(*) AS rows_written FROM ({sql.strip()}) t"
-             + (f" WHERE {where}" if where else "") for name, sql, where in counts]
-    return "\nUNION ALL ".join(parts)
-
-
-LOAD_WAREHOUSE_FULL_SQL = _warehouse_counts_sql()

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wardstar.functions import rtrim, trimmed_int
 from wardstar.operators import quality as Q
 from wardstar.operators.current import current_patients
-from wardstar.plans.sql_common import ACCEPTED_PATIENTS, CURRENT_BOOKINGS, CURRENT_STAYS, with_ctes
+from wardstar.plans.sql_common import (
+    ACCEPTED_PATIENTS, CURRENT_BOOKINGS, CURRENT_STAYS, LOCATIONS, LOOKUPS, with_ctes)
 from wardstar.plans.warehouse import Period, Warehouse
 from wardstar.session import fresh_dir
 from wardstar.sources.extracts import flag_malformed_acuity
@@ -186,8 +187,7 @@ def quarantine_batch(spark: SparkSession, root: str) -> DataFrame:
     """Current stays split into accepted and rejected with reasons; writes both, and the surveys
     linked to rejected stays as rejected too."""
     wh = Warehouse(spark, root, reuse_stays=True)
-    raw = wh.raw
-    verdicts = Q.quarantine_stays(wh.enc, raw["patient"], raw["provider"], raw["care_site"], raw["code_list"])
+    verdicts = Q.quarantine_stays(wh.enc, wh.patients, wh.providers_split[0], wh.locations, wh.lookups)
     out = fresh_dir(spark, "quarantine-stays")
     accepted = wh.enc.join(verdicts.filter("accepted").select("encounter_id"), "encounter_id", "left_semi")
     rejected = verdicts.filter(~F.col("accepted"))
@@ -217,13 +217,13 @@ def _length_sql() -> str:
     for table, limits in Q.LENGTH_LIMITS.items():
         key = {"care_site": "site_id", "provider": "provider_id", "patient": "patient_id",
                "encounter": "encounter_id", "ed_visit": "ed_encounter_id", "appointment": "appt_id",
-               "survey_response": "response_id", "code_list": "list_name"}[table]
+               "survey_response": "response_id", "code_list": "list_name || ':' || code"}[table]
         for col, n in limits.items():
             parts.append(f"SELECT '{table}' AS table_name, 'length' AS rule, CAST({key} AS VARCHAR) AS row_key, "
                          f"'{col}' AS column_name FROM {table} WHERE length(rtrim({col})) > {n}")
     parts.append("SELECT 'care_site', 'length', site_id, 'site_name' FROM care_site WHERE length(rtrim(site_name)) > "
                  "CASE WHEN rtrim(site_level) = 'unit' THEN 50 ELSE 100 END")
-    parts.append("SELECT 'code_list', 'length', list_name, 'label' FROM code_list WHERE length(rtrim(label)) > "
+    parts.append("SELECT 'code_list', 'length', list_name || ':' || code, 'label' FROM code_list WHERE length(rtrim(label)) > "
                  "CASE WHEN list_name IN ('drg', 'survey_domain') THEN 100 ELSE 50 END")
     return "\nUNION ".join(parts)
 
@@ -389,20 +389,19 @@ SELECT ed_encounter_id, arrival_dt, esi_acuity AS esi_acuity_raw,
 FROM ed_visit
 """
 
-QUARANTINE_BATCH_SQL = with_ctes(CURRENT_STAYS) + """,
-cp AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rtrim(patient_id) ORDER BY updated_at DESC) AS rn
-                      FROM patient) WHERE rn = 1),
-okp AS (SELECT rtrim(patient_id) AS k FROM cp WHERE sex IS NOT NULL AND birth_date IS NOT NULL AND zip_code IS NOT NULL),
+QUARANTINE_BATCH_SQL = with_ctes(CURRENT_STAYS, ACCEPTED_PATIENTS, LOCATIONS, LOOKUPS) + """,
+prov AS (SELECT rtrim(provider_id) AS k FROM provider
+         WHERE length(rtrim(provider_name)) <= 100 AND length(rtrim(specialty)) <= 50
+           AND rtrim(primary_facility_id) IN (SELECT site_id FROM fac)),
 r AS (SELECT encounter_id, list_sort(list_filter([
-        CASE WHEN patient_id NOT IN (SELECT k FROM okp) THEN 'patient' END,
-        CASE WHEN provider_id NOT IN (SELECT rtrim(provider_id) FROM provider) THEN 'provider' END,
-        CASE WHEN facility_id NOT IN (SELECT rtrim(site_id) FROM care_site WHERE rtrim(site_level) = 'facility'
-                                      AND length(rtrim(state)) = 2) THEN 'facility' END,
-        CASE WHEN payer_id NOT IN (SELECT rtrim(code) FROM code_list WHERE list_name = 'payer') THEN 'payer' END,
+        CASE WHEN patient_id NOT IN (SELECT patient_id FROM acc_pat) THEN 'patient' END,
+        CASE WHEN provider_id NOT IN (SELECT k FROM prov) THEN 'provider' END,
+        CASE WHEN facility_id NOT IN (SELECT site_id FROM fac) THEN 'facility' END,
+        CASE WHEN payer_id NOT IN (SELECT rtrim(code) FROM lk WHERE list_name = 'payer') THEN 'payer' END,
         CASE WHEN service_line_id IS NOT NULL AND service_line_id NOT IN
-             (SELECT rtrim(code) FROM code_list WHERE list_name = 'service_line') THEN 'service_line' END,
+             (SELECT rtrim(code) FROM lk WHERE list_name = 'service_line') THEN 'service_line' END,
         CASE WHEN drg_code IS NOT NULL AND drg_code NOT IN
-             (SELECT TRY_CAST(code AS INTEGER) FROM code_list WHERE list_name = 'drg'
+             (SELECT TRY_CAST(code AS INTEGER) FROM lk WHERE list_name = 'drg'
               AND TRY_CAST(code AS INTEGER) IS NOT NULL) THEN 'drg' END,
         CASE WHEN discharge_dt < admit_dt THEN 'order' END], lambda x: x IS NOT NULL)) AS reasons
       FROM cur_enc)

@@ -22,6 +22,12 @@ from wardstar.sources import Extracts
 TNA_HORIZON_DAYS = 90
 FISCAL_START_MONTH = 7
 
+# Columns whose dates the calendar covers.
+CALENDAR_COLUMNS = {
+    "encounter": ("admit_dt", "discharge_dt"), "ed_visit": ("arrival_dt",), "appointment": ("appt_dt",), "appt_slot": ("slot_dt",),
+    "ar_ledger": ("post_date",), "survey_response": ("response_dt",), "infection_event": ("event_dt",),
+}
+
 
 @dataclass(frozen=True)
 class Period:
@@ -59,13 +65,14 @@ class Period:
 class Warehouse:
     """Lazily built star tables over the raw extracts under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, period: Period = Period(), reuse_stays: bool = False):
+    def __init__(self, spark: SparkSession, root: str, period: Period = Period(), reuse_stays: bool = False,
+                 raw: Extracts | None = None):
         """``reuse_stays`` writes the current stays once to the shared folder, for jobs that read
         them several times: each later read is a pruned columnar scan instead of another shuffle
-        of the whole change feed."""
+        of the whole change feed. ``raw`` are other extracts than those under ``root``."""
         self.spark, self.root, self.period = spark, root, period
         self.reuse_stays = reuse_stays
-        self.raw = Extracts(spark, root)
+        self.raw = raw or Extracts(spark, root)
 
     def _written(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{fresh_dir(self.spark, name)}/data"
@@ -133,13 +140,7 @@ class Warehouse:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        r = self.raw
-        bounds = B.date_bounds(
-            r["encounter"].select("admit_dt", "discharge_dt"),
-            r["ed_visit"].select("arrival_dt"), r["appointment"].select("appt_dt"),
-            r["appt_slot"].select("slot_dt"), r["ar_ledger"].select("post_date"),
-            r["survey_response"].select("response_dt"), r["infection_event"].select("event_dt"),
-        )
+        bounds = B.date_bounds(*[self.raw[table].select(*columns) for table, columns in CALENDAR_COLUMNS.items()])
         return B.calendar(bounds, FISCAL_START_MONTH)
 
     # ---- facts

@@ -46,6 +46,12 @@ class Extracts:
             self._cache[table] = read_raw(self.spark, self.root, table, self.fmt)
         return self._cache[table]
 
+    def replaced(self, tables: dict[str, DataFrame]) -> Extracts:
+        """The same extracts with other rows for some tables."""
+        other = Extracts(self.spark, self.root, self.fmt)
+        other._cache = self._cache | tables
+        return other
+
 
 def flag_malformed_acuity(ed_visit: DataFrame) -> DataFrame:
     """Keep every emergency visit row, with the raw acuity, its integer value and a malformed flag."""
