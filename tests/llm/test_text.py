@@ -124,6 +124,21 @@ def test_short_blocks_after_links_stay_main_text():
     assert html_text.main_text(f"<body>{menu}<h1>Wet days here</h1><p>{long}</p>", tree) == f"Wet days here\n\n{long}"
 
 
+def test_lists_formulas_odd_quotes_and_telling_names_stay_main_text():
+    # made-up articles
+    tree, long = html_text.train(), " ".join(["word"] * 30)
+    links = "<ul><li><a href=/r>Red fox</a><li><a href=/g>Grey wolf</a><li><a href=/b>Brown bear</a></ul>"
+    assert html_text.main_text(f"<article><p>{long}</p>{links}<p>{long}</p></article>", tree).split("\n\n") == [
+        long, "Red fox", "Grey wolf", "Brown bear", long]
+    assert html_text.main_text("<article><p title=it's>Hello there<p title=it's>Again</article>", tree) == "Hello there\n\nAgain"
+    assert html_text.main_text('<article><p title="a > b">Hello</article>', tree) == "Hello"
+    assert html_text.main_text("<article><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds</article>", tree) == "So x=2 holds"
+    for name in ("class='menu-of-the-day'", "id='related-work'", "class=share-price"):
+        assert html_text.main_text(f"<article><p>{long}</p><div {name}><p>Soup and bread</div></article>", tree) == f"{long}\n\nSoup and bread"
+    for name in ("class='comments-list'", "class='reader-comments'", "id='site-menu'", "class='ad-box'"):
+        assert html_text.main_text(f"<article><p>{long}</p><div {name}><p>Soup and bread</div></article>", tree) == long
+
+
 @pytest.mark.parametrize("wrapper", ["form", "div class='page has-sidebar'", "div class='elementor-widget'",
                                      "div class='comments-open'", "div class='promo'"])
 def test_text_in_a_wrapper_with_a_misleading_name_is_kept(wrapper):

@@ -23,7 +23,7 @@ BLOCK_TAGS = set("""address article aside blockquote body caption center dd deta
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary
     table tbody td tfoot th thead tr ul""".split())
 # Tags whose content is never text of the page.
-SILENT_TAGS = set("""applet audio button canvas embed head iframe math noscript object script select style svg
+SILENT_TAGS = set("""applet annotation annotation-xml audio button canvas embed head iframe noscript object script select style svg
     template textarea title video""".split())
 # Tags that have no end tag.
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -38,8 +38,14 @@ REST_WORDS = set("""ad ads advert advertisement alert banner consent cookie cook
     notice popup promo promoted share sharing signup social sponsor sponsored subscribe toolbar""".split())
 WRAP_WORDS = {"form", "widget"}
 TEXT_WORDS = set("article articlebody content entry main post story text".split())
-
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)",
+# Words that say nothing of what a part is for. In an article, a name with any other word beside a listed one, such as
+# menu-of-the-day or share-price, is about the article's subject.
+LAYOUT_WORDS = set("""area bar block body bottom box button buttons col column container group holder inner item items js
+    left link links list outer page panel primary reader readers right row secondary section site thread title top user
+    users wp wrap wrapper""".split())
+KNOWN_WORDS = SIDE_WORDS | REST_WORDS | WRAP_WORDS | TEXT_WORDS | LAYOUT_WORDS
+
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*)(?:>|\Z)",
                    re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+")
@@ -98,10 +104,10 @@ LABELLED_BLOCKS = """
 30 0.0  5 1.0   4 0.0  text 1
 12 0.0  6 1.0   0 0.0  text 1
 9 0.0   3 1.0   2 1.0  text 1
-1 1.0   1 1.0   1 1.0  text 0
-2 1.0   3 1.0   2 1.0  text 0
-3 1.0   2 1.0   0 0.0  text 0
-6 1.0   8 1.0   7 1.0  text 0
+1 1.0   1 1.0   1 1.0  text 1
+2 1.0   3 1.0   2 1.0  text 1
+3 1.0   2 1.0   0 0.0  text 1
+6 1.0   8 1.0   7 1.0  text 1
 45 0.0 11 0.1   0 0.0   side 0
 50 0.0 30 0.0  22 0.0   side 0
 30 0.0 64 0.0   9 0.0   side 0
@@ -227,7 +233,10 @@ def part_of(tag: str, attributes: str, outside: str) -> str:
         return outside
     words = set()
     for found in NAMES.findall(attributes) if "=" in attributes else ():
-        words.update(WORD.findall(STATE.sub(" ", "".join(found).lower())))
+        for name in STATE.sub(" ", "".join(found).lower()).split():
+            own = WORD.findall(name)
+            if outside != "text" or KNOWN_WORDS.issuperset(own):
+                words.update(own)
     own = PART_TAGS.get(tag)
     if own == "side" or words & SIDE_WORDS:
         return "side"
