@@ -1,6 +1,7 @@
 """Sharding, near duplicates, mixing and search against brute force on small rows."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -83,12 +84,15 @@ def test_search_ranks_by_exact_products_and_breaks_ties_by_id(spark, vectors):
     assert vector_search.search(df.limit(0), lambda i: i == 0, 7).count() == 0
 
 
-def test_search_recall(spark, data_dir):
-    rows = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet").collect()
-    ids, points = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows], dtype=float)
-    found = {}
-    for r in vector_search.search_embeddings(spark, f"{data_dir}/sf0.1").collect():
-        found.setdefault(r.query_id, set()).add(r.vec_id)
+def test_search_recall_with_a_third_of_the_vectors_in_one_crowd(spark):
+    rng = np.random.default_rng(8)
+    points = rng.normal(size=(20_000, 32))
+    points[::3] = points[0] + 0.2 * rng.normal(size=points[::3].shape)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    ids, found = np.arange(len(points)), {}
+    rows = spark.createDataFrame(pd.DataFrame({"id": ids, "vector": points.tolist()}))
+    for r in vector_search.search(rows, lambda i: i % 20 == 0, 20).collect():
+        found.setdefault(r.query_id, set()).add(r.id)
     hits = []
     for i in np.flatnonzero(ids % 20 == 0):
         near = points @ points[i]
@@ -176,7 +180,9 @@ def test_mix_meets_its_targets(spark, data_dir):
     total = sum(r.tokens for r in rows)
     for domain, share in mixing.TARGETS.items():
         assert abs(sum(r.tokens * r.rate * r.domain_shares[domain] for r in rows) / total - share) < 0.001
-    mixed = mixing.remix(docs)
-    assert mixed.columns == docs.columns
+    clashing = docs.withColumns({c: F.lit("kept") for c in ("_posterior", "_copies", "_time")})
+    mixed = mixing.remix(clashing)
+    assert mixed.columns == clashing.columns
+    assert mixed.select("_posterior", "_copies", "_time").distinct().collect() == [("kept", "kept", "kept")]
     assert mixed.count() == sum(r.copies for r in rows)
     assert mixing.remix(docs.limit(0)).count() == 0

@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstar.llm.columns import free_name
 from wardstar.llm.text_bytes import slices, use_text_batches
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -314,7 +315,8 @@ def tokenize(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Documents ready for training: their text replaced by ``ids`` and ``n_tokens``, and whether the ids
     decode to exactly the text's bytes (``exact``; a null text counts as empty)."""
     use_text_batches(docs.sparkSession)
-    coded = docs.withColumn("_coded", round_trip_column(F.col("text"), ranks))
-    return coded.select(*[c for c in docs.columns if c.lower() not in ("text", "ids", "n_tokens", "exact")], "_coded.ids",
-                       F.size("_coded.ids").cast("long").alias("n_tokens"),
-                       (F.col("_coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("exact"))
+    own = free_name(docs, "_coded")
+    coded = docs.withColumn(own, round_trip_column(F.col("text"), ranks))
+    return coded.select(*[c for c in docs.columns if c.lower() not in ("text", "ids", "n_tokens", "exact")], f"{own}.ids",
+                       F.size(f"{own}.ids").cast("long").alias("n_tokens"),
+                       (F.col(f"{own}.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("exact"))

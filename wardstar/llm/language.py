@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstar.llm.columns import free_name
 from wardstar.llm.sampling import labelled_sample, not_in_fold
 from wardstar.llm.text_bytes import use_text_batches
 
@@ -149,9 +150,10 @@ def identify_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents in one of the languages that ``docs`` has labels for: text with letters, and about as
-    near to a profile as labelled texts of its length are. Columns and their order stay."""
+    near to a profile as labelled texts of its length are. Columns and their order stay, and so do repeated ids."""
     profiles = profiles_of(docs)
     labels = docs.select("doc_id", F.col("lang").alias("label"))
     least = least_scores(labelled_sample(docs, labels, SCORED), profiles)
-    return docs.withColumn("_found", language_column(F.col("text"), profiles, least)).filter(
-        F.col("_found.lang") != UNKNOWN).select(*docs.columns)
+    found = free_name(docs, "_found")
+    return docs.withColumn(found, language_column(F.col("text"), profiles, least)).filter(
+        F.col(found).lang != UNKNOWN).select(*docs.columns)

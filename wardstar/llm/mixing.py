@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstar.llm.columns import free_name
 from wardstar.llm.sampling import labelled_sample
 from wardstar.llm.text_bytes import bytes_of, slices, use_text_batches
 from wardstar.session import fresh_dir
@@ -175,7 +176,7 @@ def remix(docs: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
     """The documents of the mix: each as often as its copies say. Columns and their order stay.
     The probabilities are computed again from the text, which costs less than shuffling it."""
     mix, _ = fit_mix(docs, docs.select("doc_id", F.col("lang").alias("label")), targets)
-    rated = docs.withColumn("_posterior", mix.posterior()).withColumn(
-        "_copies", mix.copies(rate_column(F.col("_posterior"), mix.moves)))
-    return rated.filter(F.col("_copies") > 0).withColumn(
-        "_time", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    posterior, copies, time = (free_name(docs, name) for name in ("_posterior", "_copies", "_time"))
+    rated = docs.withColumn(posterior, mix.posterior()).withColumn(copies, mix.copies(rate_column(F.col(posterior), mix.moves)))
+    return rated.filter(F.col(copies) > 0).withColumn(
+        time, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)

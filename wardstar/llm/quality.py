@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstar.llm.columns import free_name
 from wardstar.llm.sampling import labelled_sample, not_in_fold
 from wardstar.llm.text_bytes import bytes_of, slices, use_text_batches
 
@@ -192,7 +193,6 @@ def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score at least ``threshold``. Columns and their order stay."""
-    net = learn_quality(docs, labels)
-    return docs.withColumn("_score", quality_column(F.col("text"), net)).filter(
-        F.col("_score") >= threshold).select(*docs.columns)
+    """The documents that score at least ``threshold``. Columns and their order stay, and so do repeated ids."""
+    net, score = learn_quality(docs, labels), free_name(docs, "_score")
+    return docs.withColumn(score, quality_column(F.col("text"), net)).filter(F.col(score) >= threshold).select(*docs.columns)

@@ -21,7 +21,6 @@ from wardstar.session import fresh_dir
 CENTROIDS = 64  # of each half
 SAMPLE = 16_384  # vectors the codebooks are fitted on, at most
 SHARE = 0.5  # of all vectors, how many the visited cells hold at least; see the recall in the tests
-LEAST = 2_000  # vectors the visited cells hold at least, if there are so many
 BLOCK = 8_192  # vectors of neighbouring cells that a task compares with the queries that visit them
 
 
@@ -94,7 +93,7 @@ def search(vectors: DataFrame, is_query, k: int, share: float = SHARE) -> DataFr
     counts = np.zeros(sizes, dtype=np.int64)  # K x K numbers, however many vectors there are
     for row in entries.groupBy("first", "second").count().collect():
         counts[row["first"], row["second"]] = row["count"]
-    enough = max(int(np.ceil(share * counts.sum())), LEAST, 50 * k)
+    enough = max(int(np.ceil(share * counts.sum())), k + 1)
 
     # cells with the same first centroid stay together; small ones share a block, crowded ones are cut
     held = counts.sum(axis=1)
@@ -132,10 +131,11 @@ def search(vectors: DataFrame, is_query, k: int, share: float = SHARE) -> DataFr
             asking, wanted, bounds = rows["id"].to_numpy()[asks], matrix(rows["vector"][asks]), rows["bound"][asks]
             for query, vector, bound in zip(asking, wanted, bounds):
                 a, b = sums(vector[None])
-                seen = np.flatnonzero((a[0][cells[0]] + b[0][cells[1]] >= bound - 1e-9) & (ids != query))
+                slack = 1e-9 * (1 + np.abs(a).max() + np.abs(b).max())
+                seen = np.flatnonzero((a[0][cells[0]] + b[0][cells[1]] >= bound - slack) & (ids != query))
                 rough = own[seen] @ vector
                 if len(seen) > k:
-                    seen = seen[rough >= np.partition(rough, len(rough) - k)[len(rough) - k] - 1e-9]
+                    seen = seen[rough >= np.partition(rough, len(rough) - k)[len(rough) - k] - 1e-9 * np.abs(rough).max()]
                 # summed row by row in one order, so that equal vectors have equal scores
                 score = (own[seen] * vector).sum(axis=1)
                 best = np.lexsort((ids[seen], -score))[:k]
