@@ -23,7 +23,7 @@ JOBS = [
                "executive_scorecard"]),
     (quality, ["check_types", "check_lengths", "check_not_null", "check_primary_keys", "check_unique_natural",
                "check_foreign_keys", "check_ranges", "check_consistency", "check_delete_blockers",
-               "generalize_patients", "read_extract", "quarantine_batch"]),
+               "generalize_patients", "release_linked_histories", "read_extract", "quarantine_batch"]),
     (loads, ["write_clustered_facts", "publish_bi_mart", "load_summary", "replace_snapshot_dates",
              "load_encounters_incremental", "upsert_encounter_changes", "upsert_appointment_changes"]),
     (dashboards, ["readmission_rate_by_service_line", "unit_census_peak", "ar_rollforward",

@@ -255,8 +255,8 @@ def fact_encounter(enc: DataFrame, lookups: DataFrame, days: int = 30) -> DataFr
 
 def fact_ed_visit(accepted_visits: DataFrame) -> DataFrame:
     return accepted_visits.select(
-        "ed_encounter_id", "patient_id", "facility_id", "unit_id", "payer_id", "arrival_dt", "departure_dt",
-        "arrival_date", "disposition", "esi_acuity",
+        "ed_encounter_id", "patient_id", "facility_id", "unit_id", "payer_id", "arrival_dt", "arrival_date",
+        "departure_dt", "disposition", "esi_acuity",
     )
 
 

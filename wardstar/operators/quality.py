@@ -312,6 +312,10 @@ def five_year_band(age: Column) -> Column:
                                                                (lo + 4).cast("string")))
 
 
+def pseudonym(patient_id: Column, secret: str) -> Column:
+    return F.sha2(F.concat(F.lit(secret), patient_id), 256)
+
+
 def generalize_patients(patients: DataFrame, as_of: str, secret: str, k: int) -> DataFrame:
     """Pseudonymous ID, five-year age band (90+ top), three-digit ZIP; groups under ``k`` suppressed.
 
@@ -320,7 +324,7 @@ def generalize_patients(patients: DataFrame, as_of: str, secret: str, k: int) ->
     """
     age = age_years("birth_date", F.to_date(F.lit(as_of)))
     g = patients.withColumn("age", age).filter(F.col("age") >= 0).select(
-        F.sha2(F.concat(F.lit(secret), F.col("patient_id")), 256).alias("pseudo_id"),
+        pseudonym(F.col("patient_id"), secret).alias("pseudo_id"),
         five_year_band(F.col("age")).alias("age_band"),
         "sex",
         F.substring(F.lpad(F.col("zip").cast("string"), 5, "0"), 1, 3).alias("zip3"),

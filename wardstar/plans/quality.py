@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardstar.functions import rtrim, trimmed_int
 from wardstar.operators import quality as Q
 from wardstar.operators.current import current_patients
+from wardstar.operators.histories import linked_histories
 from wardstar.plans.sql_common import (
     ACCEPTED_PATIENTS, CURRENT_BOOKINGS, CURRENT_STAYS, LOCATIONS, LOOKUPS, with_ctes)
 from wardstar.plans.warehouse import Period, Warehouse
@@ -178,6 +179,20 @@ def generalize_patients(spark: SparkSession, root: str) -> DataFrame:
     return Q.generalize_patients(Warehouse(spark, root).patients, Period().as_of, secret, 5)
 
 
+# Stands for all unidentified emergency patients.
+PLACEHOLDER_PATIENT = "P000000000"
+
+
+def release_linked_histories(spark: SparkSession, root: str) -> DataFrame:
+    """Write the care histories of released patients for research, and return what was written."""
+    secret, wh = spark.conf.get(PSEUDONYM_SECRET_CONF, DEMO_SECRET), Warehouse(spark, root)
+    hide = lambda patient_id: Q.pseudonym(patient_id, secret)
+    released = Q.generalize_patients(wh.patients, Period().as_of, secret, 5).filter(
+        F.col("pseudo_id") != hide(F.lit(PLACEHOLDER_PATIENT)))
+    histories = linked_histories(released, hide, wh.enc, wh.ed_visits, wh.appts, wh.infections)
+    return read_table(spark, write_plain(histories, f"{fresh_dir(spark, 'histories')}/release"), histories.schema)
+
+
 def read_extract(spark: SparkSession, root: str) -> DataFrame:
     """The emergency visit extract with malformed acuity values flagged, every row kept."""
     return flag_malformed_acuity(Warehouse(spark, root).raw["ed_visit"])
@@ -381,6 +396,21 @@ SELECT pseudo_id, age_band, sex, zip3 FROM g
 WHERE (age_band, sex, zip3) IN (SELECT (age_band, sex, zip3) FROM g GROUP BY ALL HAVING count(*) >= 5)
 """
 
+RELEASE_LINKED_HISTORIES_SQL = GENERALIZE_PATIENTS_SQL.split("SELECT pseudo_id, age_band")[0].rstrip() + """,
+rel AS (SELECT * FROM g WHERE (age_band, sex, zip3) IN (SELECT (age_band, sex, zip3) FROM g GROUP BY ALL HAVING count(*) >= 5)
+        AND pseudo_id <> sha256('s3cretP000000000')),
+""" + CURRENT_STAYS.strip() + ",\n" + CURRENT_BOOKINGS.strip() + """,
+ev AS (
+  SELECT patient_id AS p, 'stay' AS event_type, admit_date AS d, drg_code,
+         CASE WHEN discharge_dt >= admit_dt THEN greatest(discharge_date - admit_date, 1) END AS los_days FROM cur_enc
+  UNION ALL SELECT rtrim(patient_id), 'ed', CAST(arrival_dt AS DATE), NULL, NULL FROM (SELECT DISTINCT ON (ed_encounter_id) * FROM ed_visit)
+  UNION ALL SELECT patient_id, 'appointment', appt_date, NULL, NULL FROM cur_appt
+  UNION ALL SELECT rtrim(patient_id), 'infection', CAST(event_dt AS DATE), NULL, NULL FROM (SELECT DISTINCT * FROM infection_event))
+SELECT pseudo_id, age_band, sex, zip3, event_type, CAST(year(d) AS INTEGER) AS event_year,
+       CAST(d - min(d) OVER (PARTITION BY p) AS INTEGER) AS days_since_first, drg_code, CAST(los_days AS INTEGER) AS los_days
+FROM ev JOIN rel ON pseudo_id = sha256('s3cret' || p)
+"""
+
 READ_EXTRACT_SQL = """
 SELECT ed_encounter_id, arrival_dt, esi_acuity AS esi_acuity_raw,
        CASE WHEN regexp_matches(trim(esi_acuity), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(esi_acuity) AS INTEGER) END
