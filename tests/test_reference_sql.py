@@ -40,6 +40,11 @@ def test_job_matches_reference_sql(spark, data_dir, mod, name, scale):
     assert_same(getattr(mod, name)(spark, root), getattr(mod, name.upper() + "_SQL"), root)
 
 
+def test_kept_versions_match_reference_sql(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    assert_same(loads.compact_and_expire_versions(spark, root), loads.COMPACT_AND_EXPIRE_VERSIONS_SQL, root)
+
+
 def test_receivables_roll_forward_balances(spark, data_dir):
     rows = dashboards.ar_rollforward(spark, f"{data_dir}/sf0.01").collect()
     assert rows

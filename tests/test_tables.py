@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from rows import raw, stay, ts
 from wardstar.functions import month_str
 from wardstar.session import fresh_dir
+from wardstar.sources import maintenance as M
 from wardstar.sources import tables as TB
+from wardstar.sources.maintenance import versions
 
 
 def upsert_stays(spark, target, batch):
@@ -67,6 +69,41 @@ def test_upsert_moves_a_months_only_row_and_ignores_older_changes(spark):
     assert snapshot(spark, target) == [("B", 5, "2025-02")]
 
 
+def test_maintenance_merges_files_and_deletes_what_no_kept_version_uses(spark):
+    target = f"{fresh_dir(spark, 'maintain')}/t"
+    schema = raw(spark, "encounter", []).withColumn("admit_month", F.lit("")).schema
+    for i in range(5):
+        rows = [stay(f"E{i}{j}", "P1", f"2025-0{1 + j % 2}-1{j} 08:00", seq=i) for j in range(4)]
+        upsert_stays(spark, target, raw(spark, "encounter", rows))
+    # a month in many small files, as an uneven write can leave it
+    whole = stored(spark, target).repartition(6)
+    base = f"{target}/data/many"
+    whole.write.partitionBy("admit_month").parquet(base)
+    TB.WRITTEN_HERE.add(base)
+    spark.createDataFrame([(6, m, f"{base}/admit_month={m}", base) for m in ("2025-01", "2025-02")], TB.MANIFEST_SCHEMA).coalesce(
+        1).write.json(f"{target}/manifest/{6:012d}")
+    TB.WRITTEN_HERE.add(f"{target}/manifest/{6:012d}")
+    read = lambda: {n: sorted(map(str, TB.read_months(spark, rows, schema).collect())) for n, (_, rows) in versions(spark, target).items()}
+    files = lambda: sorted(f"{d}/{f}" for d, _, names in os.walk(target.removeprefix("file:")) for f in names if f.endswith((".parquet", ".json")))
+    before = read()
+    assert sorted(before) == [1, 2, 3, 4, 5, 6]
+    maintain = lambda: M.maintain(spark, target, schema, "admit_month", ("admit_dt",))
+    assert maintain() == []
+    assert read() == {n: before[n] for n in (4, 5, 6)}
+    for r in [r for _, rows in versions(spark, target).values() for r in rows]:
+        assert M.files_by_month(TB.read_months(spark, [r], schema), "admit_month") == {r.month: (1, 1)}
+    kept = files()
+    assert maintain() == [] and files() == kept
+    # another process's files stay, and are named
+    mine = set(TB.WRITTEN_HERE)
+    TB.WRITTEN_HERE.clear()
+    left = M.maintain(spark, target, schema, "admit_month", ("admit_dt",), keep=1)
+    assert left and files() == kept
+    TB.WRITTEN_HERE.update(mine)
+    upsert_stays(spark, target, raw(spark, "encounter", [stay("E99", "P1", "2025-01-20 08:00", seq=9)]))
+    assert len(snapshot(spark, target)) == 21
+
+
 def test_incremental_append_with_lookback_and_replay(spark):
     rows = [stay(f"E{i}", "P1", f"2025-01-{i + 1:02d} 08:00", seq=i, extracted_at=ts(f"2025-01-{i + 1:02d} 09:00"))
             for i in range(1, 9)]

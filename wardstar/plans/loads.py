@@ -6,6 +6,8 @@ and returns what it reads back, so the result is what a later reader would see.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from wardstar.plans.sql_common import CURRENT_BOOKINGS, CURRENT_STAYS, LOOKUPS,
 from wardstar.plans.warehouse import Warehouse
 from wardstar.session import fresh_dir
 from wardstar.sources import tables as TB
+from wardstar.sources.maintenance import maintain, versions
 from wardstar.sources.writers import read_table, schema_with_month, write_clustered, write_plain
 
 
@@ -76,6 +79,26 @@ def upsert_appointment_changes(spark: SparkSession, root: str) -> DataFrame:
     return TB.read_current(spark, target, schema).select(*APPOINTMENT_UPSERT_COLUMNS)
 
 
+def compact_and_expire_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the booking feed month by month, keep the last three versions in merged files, and count each one's bookings."""
+    feed = canonical_bookings(Warehouse(spark, root).raw["appointment"]).withColumn("changed_month", month_str("changed_at"))
+    schema = feed.drop("changed_month").withColumn("appt_month", F.lit("")).schema
+    target, batch_of = f"{fresh_dir(spark, 'bookings')}/bookings", {}
+    for month in [r[0] for r in feed.select("changed_month").distinct().orderBy("changed_month").collect()]:
+        start = F.to_date(F.lit(f"{month}-01"))
+        batch = feed.drop("changed_month").filter((F.col("changed_at") >= start.cast("timestamp_ntz"))
+                                                  & (F.col("changed_at") < F.add_months(start, 1).cast("timestamp_ntz")))
+        TB.upsert(spark, target, batch, F.col("appt_id"), "appt_id", "change_seq", lambda: month_str("appt_dt"), "appt_month",
+                  "appt_dt", ("clinic_id",))
+        batch_of[TB.current_number(spark, target)] = month
+    maintain(spark, target, schema, "appt_month", ("appt_dt", "clinic_id"))
+    counts = [F.count_if(F.col("status") == status).alias(name) for status, name in
+              [("Scheduled", "scheduled"), ("Completed", "completed"), ("NoShow", "no_show"), ("Cancelled", "cancelled")]]
+    kept = [TB.read_months(spark, rows, schema).agg(F.count("*").alias("bookings"), *counts).select(
+        F.lit(batch_of[number]).alias("version_month"), "*") for number, (_, rows) in sorted(versions(spark, target).items())]
+    return reduce(DataFrame.unionByName, kept)
+
+
 INCREMENTAL_COLUMNS = ["record_seq", "encounter_id", "patient_id", "admit_dt", "discharge_dt", "net_revenue",
                        "extracted_at"]
 
@@ -180,6 +203,16 @@ UPSERT_APPOINTMENT_CHANGES_SQL = with_ctes(CURRENT_BOOKINGS) + """
 SELECT appt_id, change_seq, clinic_id, appt_dt, status, cancel_dt, check_in_delay_min FROM cur_appt
 """
 
+COMPACT_AND_EXPIRE_VERSIONS_SQL = """
+WITH m AS (SELECT DISTINCT strftime(changed_at, '%Y-%m') AS version_month FROM appointment ORDER BY 1 DESC LIMIT 3),
+c AS (SELECT version_month, lower(replace(status, ' ', '')) AS s FROM m JOIN appointment ON strftime(changed_at, '%Y-%m') <= version_month
+      QUALIFY row_number() OVER (PARTITION BY version_month, appt_id ORDER BY change_seq DESC) = 1)
+SELECT version_month, count(*) AS bookings, count(*) FILTER (WHERE s = 'scheduled') AS scheduled,
+       count(*) FILTER (WHERE s = 'completed') AS completed, count(*) FILTER (WHERE s = 'noshow') AS no_show,
+       count(*) FILTER (WHERE s = 'cancelled') AS cancelled
+FROM c GROUP BY version_month
+"""
+
 LOAD_ENCOUNTERS_INCREMENTAL_SQL = """
 SELECT DISTINCT record_seq, encounter_id, patient_id, admit_dt, discharge_dt, net_revenue, extracted_at FROM encounter
 """

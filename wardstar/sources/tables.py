@@ -25,6 +25,9 @@ from wardstar.operators.current import latest_by
 from wardstar.session import fresh_dir
 from wardstar.sources.writers import read_table, write_clustered
 
+# Folders that this process wrote: the only ones that maintenance deletes.
+WRITTEN_HERE: set[str] = set()
+
 MANIFEST_SCHEMA = "seq long, month string, path string, base string"
 
 
@@ -52,12 +55,21 @@ def _manifest(spark: SparkSession, target: str) -> tuple[int, list]:
     # folders are named by sequence with leading zeros, so a listing finds the newest and only that is read
     newest = max(name.rsplit("/", 2)[1] for name in files)
     rows = spark.read.schema(MANIFEST_SCHEMA).json(f"{target}/manifest/{newest}").collect()
-    return int(newest), [r for r in rows if r.month is not None]
+    return int(newest.split("-")[0]), [r for r in rows if r.month is not None]
+
+
+def current_number(spark: SparkSession, target: str) -> int:
+    """The number of the newest version; 0 before the first."""
+    return _manifest(spark, target)[0]
 
 
 def read_current(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """The current contents of a copy-on-write table (``schema`` includes the month column)."""
-    _, rows = _manifest(spark, target)
+    return read_months(spark, _manifest(spark, target)[1], schema)
+
+
+def read_months(spark: SparkSession, rows: list, schema: T.StructType) -> DataFrame:
+    """The contents that rows of a manifest name."""
     by_base: dict[str, list[str]] = {}
     for r in rows:
         by_base.setdefault(r.base, []).append(r.path)
@@ -80,6 +92,7 @@ def commit_months(spark: SparkSession, target: str, rows: DataFrame, month_col:
     """
     seq, current = _manifest(spark, target)
     base = f"{target}/data/{uuid.uuid4().hex}"
+    WRITTEN_HERE.update((base, f"{target}/manifest/{seq + 1:012d}"))
     write_clustered(rows, base, date_col, sort_by, month_col=month_col, mode="errorifexists")
     written = set(_month_keys(spark.read.parquet(base), month_col)) if table_exists(spark, base) else set()
     touched = set(months) | written
