@@ -12,7 +12,8 @@ from wardstar.session import fresh_dir
 from wardstar.sources import versions
 
 
-@pytest.mark.parametrize("name", ["load_warehouse_full", "audit_star_constraints", "rekey_star_schema", "service_line_review"])
+@pytest.mark.parametrize("name", ["load_warehouse_full", "audit_star_constraints", "rekey_star_schema", "service_line_review",
+                                  "index_fact_files"])
 def test_job_matches_reference_sql(spark, data_dir, name):
     root = f"{data_dir}/odd"
     assert_same(getattr(star, name)(spark, root), getattr(star_sql, name.upper() + "_SQL"), root)

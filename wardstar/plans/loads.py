@@ -22,6 +22,7 @@ from wardstar.plans.sql_common import CURRENT_BOOKINGS, CURRENT_STAYS, LOOKUPS,
 from wardstar.plans.warehouse import Warehouse
 from wardstar.session import fresh_dir
 from wardstar.sources import tables as TB
+from wardstar.sources.indexed import IndexedTable, apply_logged
 from wardstar.sources.maintenance import maintain, versions
 from wardstar.sources.writers import read_table, schema_with_month, write_clustered, write_plain
 
@@ -60,6 +61,16 @@ def upsert_encounter_changes(spark: SparkSession, root: str) -> DataFrame:
     return TB.read_current(spark, target, schema).select(*ENCOUNTER_UPSERT_COLUMNS)
 
 
+def log_stay_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Store the stays known before 2025-12-31, apply the rows extracted since, and return which values changed."""
+    feed = Warehouse(spark, root).raw["encounter"]
+    table = IndexedTable(f"{fresh_dir(spark, 'stays')}/stays", feed.schema, "encounter_id", "record_seq", "admit_dt",
+                         ("facility_id",), unlogged=("extracted_at",))
+    late = F.col("extracted_at") >= F.lit("2025-12-31 00:00:00").cast("timestamp_ntz")
+    apply_logged(table, feed.filter(~late))
+    return apply_logged(table, feed.filter(late)).withColumnsRenamed({"old_seq": "old_record_seq", "new_seq": "new_record_seq"})
+
+
 APPOINTMENT_UPSERT_COLUMNS = ["appt_id", "change_seq", "clinic_id", "appt_dt", "status", "cancel_dt",
                               "check_in_delay_min"]
 
@@ -199,6 +210,26 @@ FROM (SELECT *, row_number() OVER (PARTITION BY rtrim(encounter_id) ORDER BY rec
 WHERE rn = 1
 """
 
+
+def _log_stay_changes_sql() -> str:
+    fields = sorted((f for f in RAW_SCHEMAS["encounter"].fields if f.name not in ("encounter_id", "record_seq", "extracted_at")),
+                    key=lambda f: f.name)
+    value = lambda side, f: f"rtrim({side}.{f.name})" if f.dataType.simpleString() == "string" else f"{side}.{f.name}"
+    differ = ", ".join(f"CASE WHEN {value('o', f)} IS DISTINCT FROM {value('n', f)} THEN '{f.name}' END" for f in fields)
+    newest = "QUALIFY row_number() OVER (PARTITION BY rtrim(encounter_id) ORDER BY record_seq DESC) = 1"
+    return f"""
+WITH o AS (SELECT * FROM encounter WHERE extracted_at < TIMESTAMP '2025-12-31' {newest}),
+n AS (SELECT * FROM encounter {newest})
+SELECT rtrim(n.encounter_id) AS encounter_id, CASE WHEN o.record_seq IS NULL THEN 'inserted' ELSE 'updated' END AS change,
+       o.record_seq AS old_record_seq, n.record_seq AS new_record_seq,
+       CASE WHEN o.record_seq IS NULL THEN CAST([] AS VARCHAR[]) ELSE list_filter([{differ}], lambda x: x IS NOT NULL) END AS changed_columns
+FROM n LEFT JOIN o ON rtrim(o.encounter_id) = rtrim(n.encounter_id)
+WHERE o.record_seq IS DISTINCT FROM n.record_seq
+"""
+
+
+LOG_STAY_CHANGES_SQL = _log_stay_changes_sql()
+
 UPSERT_APPOINTMENT_CHANGES_SQL = with_ctes(CURRENT_BOOKINGS) + """
 SELECT appt_id, change_seq, clinic_id, appt_dt, status, cancel_dt, check_in_delay_min FROM cur_appt
 """

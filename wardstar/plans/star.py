@@ -18,6 +18,7 @@ from wardstar.operators.joins import assign_surrogate_keys
 from wardstar.plans.warehouse import FISCAL_START_MONTH, Warehouse
 from wardstar.session import fresh_dir
 from wardstar.sources import versions
+from wardstar.sources.curve import write_on_curve
 from wardstar.sources.versions import Part
 
 AT_ONCE = 8  # tables that are built at the same time
@@ -130,6 +131,40 @@ def audit_star_constraints(spark: SparkSession, root: str) -> DataFrame:
         *[f"{stage}/found/{name}" for name in STAR_TABLES])
 
 
+# ---------------------------------------------------------------- files that serve every indexed column
+
+
+def lay_out_fact(spark: SparkSession, parts: list[Part], name: str, out: str, files: int | None = None) -> DataFrame:
+    """Write a published fact anew under ``out``, so that a filter on any indexed column skips files, and read it back."""
+    table, rows = STAR_TABLES[name], versions.read(spark, parts, name)
+    ids = tuple(c.name for c in table.columns if c.name.endswith("ID") and c.name not in table.indexes)
+    return spark.read.schema(rows.schema).parquet(
+        write_on_curve(rows, f"{out}/{name}", table.indexes, table.key, ids, files))
+
+
+def index_fact_files(spark: SparkSession, root: str) -> DataFrame:
+    """Lay out the ten published facts for all their indexes, and find each indexed column's rarest value by a filter."""
+    target = fresh_dir(spark, "warehouse")
+    parts = publish(Warehouse(spark, root, reuse_stays=True), target)
+    totals = versions.rows_of(parts)
+
+    def probe(name: str) -> list[tuple]:
+        rows, found = lay_out_fact(spark, parts, name, f"{target}/indexed"), []
+        for column in STAR_TABLES[name].indexes:
+            rarest = rows.groupBy(column).count().filter(F.col(column).isNotNull()).agg(
+                F.min(F.struct("count", column)).alias("least")).first()["least"]
+            value = rarest and rarest[column]
+            text = None if value is None else str(value).lower() if isinstance(value, bool) else str(value)
+            found.append((name, column, text, 0 if value is None else rows.filter(F.col(column) == F.lit(value)).count(), totals[name]))
+        return found
+
+    facts = [name for name, table in STAR_TABLES.items() if table.leading_date]
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        found = [row for rows in pool.map(inheritable_thread_target(spark)(probe), facts) for row in rows]
+    return spark.createDataFrame(
+        found, "table_name string, column_name string, probe_value string, rows_matched long, rows_total long")
+
+
 # ---------------------------------------------------------------- surrogate keys
 
 

@@ -92,6 +92,12 @@ LEFT JOIN (SELECT PayerID, row_number() OVER (ORDER BY PayerID) AS k FROM DimPay
 LEFT JOIN (SELECT DRGCode, row_number() OVER (ORDER BY DRGCode) AS k FROM DimDRG) dr USING (DRGCode)
 """
 
+INDEX_FACT_FILES_SQL = PUBLISHED + "\n" + "\nUNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, '{column}' AS column_name, (SELECT CAST(v AS VARCHAR) FROM ({counts}) ORDER BY n, v LIMIT 1)
+    AS probe_value, (SELECT coalesce(min(n), 0) FROM ({counts})) AS rows_matched, (SELECT count(*) FROM {name}) AS rows_total"""
+    for name, table in STAR_TABLES.items() if table.leading_date for column in table.indexes
+    for counts in [f'SELECT "{column}" AS v, count(*) AS n FROM {name} WHERE "{column}" IS NOT NULL GROUP BY 1'])
+
 SERVICE_LINE_REVIEW_SQL = PUBLISHED + """,
 s AS (
   SELECT e.*, l.ServiceLine, year(DischargeDate) + CASE WHEN month(DischargeDate) >= 7 THEN 1 ELSE 0 END AS fy,

@@ -39,12 +39,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _month_keys(df: DataFrame, col: str) -> list[str]:
+def month_keys(df: DataFrame, col: str) -> list[str]:
     """Distinct month keys of a column — at most one per calendar month."""
     return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
 
 
-def _manifest(spark: SparkSession, target: str) -> tuple[int, list]:
+def newest_manifest(spark: SparkSession, target: str) -> tuple[int, list]:
     """The newest manifest of a copy-on-write table: (sequence, rows of month, path, base)."""
     try:
         files = spark.read.schema(MANIFEST_SCHEMA).json(f"{target}/manifest/*").inputFiles()
@@ -60,12 +60,12 @@ def _manifest(spark: SparkSession, target: str) -> tuple[int, list]:
 
 def current_number(spark: SparkSession, target: str) -> int:
     """The number of the newest version; 0 before the first."""
-    return _manifest(spark, target)[0]
+    return newest_manifest(spark, target)[0]
 
 
 def read_current(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """The current contents of a copy-on-write table (``schema`` includes the month column)."""
-    return read_months(spark, _manifest(spark, target)[1], schema)
+    return read_months(spark, newest_manifest(spark, target)[1], schema)
 
 
 def read_months(spark: SparkSession, rows: list, schema: T.StructType) -> DataFrame:
@@ -90,11 +90,11 @@ def commit_months(spark: SparkSession, target: str, rows: DataFrame, month_col:
     new manifest is added that points the touched months at it; a touched
     month without rows leaves the manifest.
     """
-    seq, current = _manifest(spark, target)
+    seq, current = newest_manifest(spark, target)
     base = f"{target}/data/{uuid.uuid4().hex}"
     WRITTEN_HERE.update((base, f"{target}/manifest/{seq + 1:012d}"))
     write_clustered(rows, base, date_col, sort_by, month_col=month_col, mode="errorifexists")
-    written = set(_month_keys(spark.read.parquet(base), month_col)) if table_exists(spark, base) else set()
+    written = set(month_keys(spark.read.parquet(base), month_col)) if table_exists(spark, base) else set()
     touched = set(months) | written
     entries = [(r.month, r.path, r.base) for r in current if r.month not in touched]
     entries += [(m, f"{base}/{month_col}={m}", base) for m in sorted(written)]
@@ -167,7 +167,7 @@ def upsert(spark: SparkSession, target: str, changes: DataFrame, key: Column, ke
     n = applied.count()
     if n == 0:
         return 0
-    months = sorted(set(_month_keys(applied, month_col)) | set(_month_keys(applied, "_old_month")))
+    months = sorted(set(month_keys(applied, month_col)) | set(month_keys(applied, "_old_month")))
     kept = stored.filter(F.col(month_col).isin(months)).join(applied.select(key_name), key_name, "left_anti")
     rows = kept.unionByName(applied.drop("_old_seq", "_old_month").select(*stored.columns))
     commit_months(spark, target, rows, month_col, date_col, sort_by, months)
