@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardstar.llm import embedding_dedup, minhash_dedup, mixing, sharding, vector_search
 from wardstar.llm.components import components
+from wardstar.session import fresh_dir
 
 
 def test_shards_are_even_and_places_have_no_gaps(spark, data_dir):
@@ -33,6 +34,16 @@ def test_a_new_map_moves_few_slots(spark):
     assert sharding.assign_slots(slots.limit(0), 3).count() == 0
 
 
+def test_a_later_run_edits_the_stored_map(spark):
+    records = spark.range(3000).select("id", F.repeat(F.lit("x"), (F.col("id") % 90).cast("int")).alias("text"))
+    maps = f"{fresh_dir(spark, 'maps')}/slots"
+    first, same, grown = [{r.id: r.shard for r in sharding.shard_records(records, n, "id", "text", 256, maps).collect()}
+                          for n in (8, 8, 9)]
+    assert first == same and sharding.newest_map(spark, maps)[0] == 3
+    moved = [i for i in first if first[i] != grown[i]]
+    assert 0 < len(moved) < 0.2 * len(first) and set(grown.values()) == set(range(9))
+
+
 def test_components_of_chains_stars_and_repeated_links(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (2, 1), (300, 200)]
     got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
@@ -71,7 +82,9 @@ def test_vector_links_equal_brute_force(spark, vectors, monkeypatch):
         assert (row.n_links, row.component_id, row.kept) == (len(links.get(i, [])), smallest[i], smallest[i] == i)
 
 
-def test_search_ranks_by_exact_products_and_breaks_ties_by_id(spark, vectors):
+@pytest.mark.parametrize("asking", [8192, 7])
+def test_search_ranks_by_exact_products_and_breaks_ties_by_id(spark, vectors, monkeypatch, asking):
+    monkeypatch.setattr(vector_search, "ASKING", asking)
     df = spark.createDataFrame(vectors, "id long, vector array<double>, label int")
     got = vector_search.search(df, lambda i: i % 20 == 0, 7).collect()
     fit = {i: np.array(v) for i, v, _ in vectors if usable(v)}

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstar.session import fresh_dir
+from wardstar.sources.tables import table_exists
 
 SLOTS = 8192  # virtual slots; a shard of N/24 records is then made of about 340 slots
 
@@ -59,6 +60,15 @@ def assign_slots(slot_bytes: DataFrame, shards: int, current: DataFrame | None =
     return placed.select(F.inline("placed"))
 
 
+def newest_map(spark: SparkSession, folder: str) -> tuple[int, DataFrame | None]:
+    """The number and the content of the newest map under ``folder``; 0 and none if it holds no map."""
+    if not table_exists(spark, folder):
+        return 0, None
+    maps = spark.read.schema("virtual_slot int, shard int, version int").parquet(folder)
+    version = maps.agg(F.max("version")).first()[0] or 0
+    return version, maps.filter(F.col("version") == version).drop("version") if version else None
+
+
 def store_map(slot_map: DataFrame, folder: str, version: int) -> DataFrame:
     """Write one version of the map under ``folder`` and return it as stored. Versions are never overwritten."""
     path = f"{folder}/version={version}"
@@ -67,7 +77,7 @@ def store_map(slot_map: DataFrame, folder: str, version: int) -> DataFrame:
 
 
 def shard_records(records: DataFrame, shards: int, key: str, text: str, slots: int = SLOTS,
-                  current: DataFrame | None = None, version: int = 1) -> DataFrame:
+                  maps: str | None = None) -> DataFrame:
     """Give every record its shard and its place in the shard, with shards near equal in bytes.
 
     Returns (key, size, text_crc32, virtual_slot, shard, position). A record counts as its
@@ -75,6 +85,9 @@ def shard_records(records: DataFrame, shards: int, key: str, text: str, slots: i
     virtual slot and key. Records without a key or text keep a shard and a place; equal keys
     share a slot. One record is never split, so a record above the even share makes its shard larger.
 
+    ``maps`` is the folder of the stored maps. A run edits the newest map there, so that few records move, and
+    stores the result beside it as the next version. Without it, the run starts a map of its own.
+
     The text is read once: what the later steps need is written as a few numbers per record.
     """
     spark = records.sparkSession
@@ -88,7 +101,9 @@ def shard_records(records: DataFrame, shards: int, key: str, text: str, slots: i
     numbers = spark.read.schema(numbers.schema).parquet(f"{folder}/records")
 
     totals = numbers.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
-    slot_map = store_map(assign_slots(totals.drop("rows"), shards, current), f"{folder}/map", version)
+    maps = maps or f"{folder}/map"
+    version, current = newest_map(spark, maps)
+    slot_map = store_map(assign_slots(totals.drop("rows"), shards, current), maps, version + 1)
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     first = slot_map.join(totals, "virtual_slot").select(
         "virtual_slot", "shard", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first"))
