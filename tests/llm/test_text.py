@@ -59,6 +59,19 @@ def test_text_without_letters_has_no_language(texts):
     assert {r.f.lang for r in texts.select(language.language_column(F.col("text"), {}).alias("f")).collect()} == {"und"}
 
 
+def test_long_texts_are_counted_in_pieces(monkeypatch):
+    letters = language.letter_table()
+    texts = ["", "...", "a", "ab", "Der Hund, der Fuchs -- und 12 Hasen! " * 9]
+    whole = [language.grams(t, letters) for t in texts]
+    assert dict(zip(*(x.tolist() for x in whole[3]))) == {
+        97: 1, 98: 1, 1 << 21 | 97: 1, 97 << 21 | 98: 1, 98 << 21 | 1: 1, (1 << 21 | 97) << 21 | 98: 1, (97 << 21 | 98) << 21 | 1: 1}
+    for size in (1, 2, 3, 50):
+        monkeypatch.setattr(language, "PIECE", size)
+        for text, (codes, counts) in zip(texts, whole):
+            got = language.grams(text, letters)
+            assert (got[0].tolist(), got[1].tolist()) == (codes.tolist(), counts.tolist())
+
+
 def test_only_texts_in_a_known_language_are_kept(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
     rng = np.random.default_rng(6)

@@ -20,6 +20,7 @@ from wardstar.llm.sampling import labelled_sample, not_in_fold
 from wardstar.llm.text_bytes import use_text_batches
 
 PROFILE = 400  # n-grams in a profile and in a document's list
+PIECE = 500_000  # letters whose n-grams are counted at once
 EDGE = 1  # stands for the edge of a word; no letter has this code point
 SAMPLE = 1500  # labelled documents a language's profile is learned from, at most
 UNKNOWN = "und"
@@ -35,15 +36,26 @@ def letter_table() -> np.ndarray:
 
 def grams(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Codes and counts of the 1- to 3-letter n-grams of a text. A word's edge counts as a letter
-    (``EDGE``) at either end of an n-gram; no n-gram reaches across it."""
+    (``EDGE``) at either end of an n-gram; no n-gram reaches across it.
+
+    Long texts are counted in pieces of ``PIECE`` letters, each with the two letters that follow it."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    points = np.concatenate([[EDGE], np.where(letters[points], points, EDGE), [EDGE]]).astype(np.int64)
+    edge = np.array([EDGE], np.uint32)
+    points = np.concatenate([edge, np.where(letters[points], points, edge), edge])
     points = points[np.concatenate([[True], (points[1:] != EDGE) | (points[:-1] != EDGE)])]
-    inner = points[1:-1]
-    pairs = (points[:-1] << 21) | points[1:]
-    triples = (pairs[:-1] << 21) | points[2:]
-    return np.unique(np.concatenate([inner[inner != EDGE], pairs[: len(inner) and None], triples[inner != EDGE]]),
-                     return_counts=True)
+    found = []
+    for start in range(0, len(points), PIECE):
+        piece = points[start : start + PIECE + 2].astype(np.int64)
+        single = piece[:PIECE]
+        pairs = (piece[:-1] << 21) | piece[1:]
+        triples = ((pairs[:-1] << 21) | piece[2:])[piece[1:-1] != EDGE]
+        found.append(np.unique(np.concatenate([single[single != EDGE], pairs[:PIECE], triples]), return_counts=True))
+    if len(found) == 1:
+        return found[0]
+    codes, place = np.unique(np.concatenate([c for c, _ in found]), return_inverse=True)
+    counts = np.zeros(len(codes), np.int64)
+    np.add.at(counts, place, np.concatenate([n for _, n in found]))
+    return codes, counts
 
 
 def top_grams(codes: np.ndarray, counts: np.ndarray, keep: int = PROFILE) -> np.ndarray:
