@@ -141,12 +141,18 @@ def document_weights(docs: DataFrame) -> np.ndarray:
         yield pa.record_batch({"part": pa.array(range(64), pa.int32()), "counts": [p.tobytes() for p in parts],
                                "rows": pa.array([rows] * 64, pa.int64())})
 
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.int32).astype(np.int64) for c in rows["counts"])
+    def add(rows: pd.DataFrame, given: type) -> pd.DataFrame:
+        total = np.zeros(CELLS // 64, np.int64)
+        for counts in rows["counts"]:
+            total += np.frombuffer(counts, given)
         return pd.DataFrame({"part": rows["part"][:1], "counts": [total.tobytes()], "rows": [rows["rows"].sum()]})
 
+    # first the counters of up to 256 tasks are summed, then these sums, so that no group holds a row of every task
     kind = "part int, counts binary, rows long"
-    sums = docs.select("text").mapInArrow(count, kind).groupBy("part").applyInPandas(add, kind).orderBy("part").collect()
+    bundle = F.floor(F.spark_partition_id() / 256)
+    some = docs.select("text").mapInArrow(count, kind).withColumn("bundle", bundle).groupBy("part", "bundle").applyInPandas(
+        lambda rows: add(rows, np.int32), kind)
+    sums = some.groupBy("part").applyInPandas(lambda rows: add(rows, np.int64), kind).orderBy("part").collect()
     if not sums:
         return np.ones(CELLS, np.float32)
     share = np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sums]) / max(1, sums[0]["rows"])
