@@ -21,7 +21,8 @@ from wardstar.session import fresh_dir
 CENTROIDS = 64  # of each half
 SAMPLE = 16_384  # vectors the codebooks are fitted on, at most
 SHARE = 0.5  # of all vectors, how many the visited cells hold at least; see the recall in the tests
-BLOCK = 8_192  # vectors of neighbouring cells that a task compares with the queries that visit them
+BLOCK = 8_192  # vectors of neighbouring cells that a task compares with queries that visit them
+ASKING = 8_192  # queries that a task compares with a block, about; more are split into parts
 
 
 def matrix(vectors: pd.Series) -> np.ndarray:
@@ -115,12 +116,15 @@ def search(vectors: DataFrame, is_query, k: int, share: float = SHARE) -> DataFr
                 out += [(goal, rows["id"].iat[i], rows["vector"].iat[i], limit) for goal in goals.tolist()]
             yield pd.DataFrame(out, columns=["block", "id", "vector", "bound"])
 
-    queries = entries.filter(is_query(F.col("id"))).select("id", "vector").mapInPandas(
-        send, f"block long, id {kind}, vector array<double>, bound double")
+    asked = entries.filter(is_query(F.col("id"))).select("id", "vector")
+    turns = max(1, -(-asked.count() // ASKING))  # parts of the queries; each meets every block that it visits
+    queries = asked.mapInPandas(send, f"block long, id {kind}, vector array<double>, bound double").withColumn(
+        "turn", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(turns)))
     where, cut = F.array(*map(F.lit, block.tolist())), F.array(*map(F.lit, parts.tolist()))
     placed = entries.select(
         (F.get(where, "first") + F.pmod(F.xxhash64("id"), F.get(cut, "first"))).cast("long").alias("block"),
-        "id", "vector", F.lit(None).cast("double").alias("bound"))
+        "id", "vector", F.lit(None).cast("double").alias("bound"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(turns - 1).cast("long"))).alias("turn"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         asks = rows["bound"].notna().to_numpy()
@@ -142,7 +146,7 @@ def search(vectors: DataFrame, is_query, k: int, share: float = SHARE) -> DataFr
                 out.append(pd.DataFrame({"query_id": query, "id": ids[seen][best], "score": score[best]}))
         return pd.concat(out)
 
-    found = placed.union(queries.select("block", "id", "vector", "bound")).groupBy("block").applyInPandas(
+    found = placed.unionByName(queries).groupBy("block", "turn").applyInPandas(
         compare, f"query_id {kind}, id {kind}, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
