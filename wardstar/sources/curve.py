@@ -30,7 +30,7 @@ def curve_position(rows: DataFrame, columns: tuple[str, ...]) -> Column:
     bounds = rows.agg(*[F.percentile_approx(in_order(c, kinds[c]), shares).alias(f"c{i}") for i, c in enumerate(columns)]).first()
     place = F.lit(0).cast("long")
     for i, column in enumerate(columns):
-        cuts = F.array(*map(F.lit, sorted(set(bounds[i] or [])))).cast("array<long>")
+        cuts = F.array(*map(F.lit, bounds[i] or [])).cast("array<long>")
         number = in_order(column, kinds[column])
         part = F.coalesce(F.aggregate(cuts, F.lit(0).cast("long"), lambda n, cut: n + (number >= cut).cast("long")), F.lit(0))
         for bit in range(BITS):
