@@ -71,3 +71,19 @@ def test_booking_stream_upserts_by_sequence_and_quarantines(spark):
     got = [(r.appt_id, r.change_seq, r.status, r.appt_month) for r in read_current(spark, target, schema).collect()]
     assert got == [("A1", 3, "NoShow", "2025-03")]
     assert ingest.latest_attempts(spark.read.parquet(quarantine)).count() == 3
+
+
+def land_in_files(spark, landing, name, rows, table="ed_visit"):
+    raw(spark, table, rows).repartition(len(rows)).write.parquet(f"{landing}/{name}")
+
+
+def batches_in(spark, folder):
+    return spark.read.parquet(folder).select("batch_id").distinct().count()
+
+
+def test_board_takes_a_delivery_in_many_files_as_one_batch(spark):
+    base = fresh_dir(spark, "board-files-test")
+    landing, out = f"{base}/landing", f"{base}/board"
+    land_in_files(spark, landing, "part-000", [visit(f"X{n}", "1", "2025-01-01 11:00", facility=f"F{n:02d}") for n in range(6)])
+    ingest.arrivals_board(spark, f"{landing}/part-*", out, f"{base}/ckpt")
+    assert batches_in(spark, out) == 1 and ingest.read_board(spark, out).count() == 6

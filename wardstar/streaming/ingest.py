@@ -21,10 +21,15 @@ from wardstar.model import APPT_STATUSES, DISPOSITIONS, RAW_SCHEMAS
 from wardstar.sources.tables import table_exists, upsert
 
 
-def _read_stream(spark: SparkSession, landing: str, table: str, files_per_batch: int) -> DataFrame:
+# A micro-batch takes waiting files up to this size. Each batch also looks at what earlier ones stored, so the
+# number of batches must not grow with the number of files that a delivery is cut into.
+BATCH_BYTES = 2**30
+
+
+def _read_stream(spark: SparkSession, landing: str, table: str, batch_bytes: int) -> DataFrame:
     return (
         spark.readStream.schema(RAW_SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(landing)
     )
 
@@ -65,7 +70,7 @@ def validate_bookings(batch: DataFrame, clinic_ids: DataFrame) -> DataFrame:
 
 
 def ingest_bookings(spark: SparkSession, landing: str, clinic_ids: DataFrame, target: str, quarantine: str,
-                    checkpoint: str, files_per_batch: int = 1) -> None:
+                    checkpoint: str, batch_bytes: int = BATCH_BYTES) -> None:
     """Validate each micro-batch of booking changes, quarantine bad rows, upsert the rest by change_seq."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -76,7 +81,7 @@ def ingest_bookings(spark: SparkSession, landing: str, clinic_ids: DataFrame, ta
         upsert(batch.sparkSession, target, accepted, F.col("appt_id"), "appt_id", "change_seq",
                lambda: F.date_format("appt_dt", "yyyy-MM"), "appt_month", "appt_dt", ("clinic_id",))
 
-    _run(_read_stream(spark, landing, "appointment", files_per_batch).writeStream.foreachBatch(apply), checkpoint)
+    _run(_read_stream(spark, landing, "appointment", batch_bytes).writeStream.foreachBatch(apply), checkpoint)
 
 
 # ---------------------------------------------------------------- emergency visits
@@ -95,7 +100,7 @@ VISIT_COLUMNS = ["ed_encounter_id", "patient_id", "facility_id", "arrival_dt", "
 
 
 def ingest_visits(spark: SparkSession, landing: str, target: str, quarantine: str, checkpoint: str,
-                  files_per_batch: int = 1) -> None:
+                  batch_bytes: int = BATCH_BYTES) -> None:
     """Keep the first application of each visit; bad acuity goes to quarantine.
 
     A batch writes only visits whose key is not stored by an earlier batch, into
@@ -121,7 +126,7 @@ def ingest_visits(spark: SparkSession, landing: str, target: str, quarantine: st
             first = first.join(same_days.select("ed_encounter_id"), "ed_encounter_id", "left_anti")
         first.select(*VISIT_COLUMNS).write.mode("errorifexists").parquet(_attempt_path(target, batch_id))
 
-    _run(_read_stream(spark, landing, "ed_visit", files_per_batch).writeStream.foreachBatch(apply), checkpoint)
+    _run(_read_stream(spark, landing, "ed_visit", batch_bytes).writeStream.foreachBatch(apply), checkpoint)
 
 
 def read_visits(spark: SparkSession, target: str) -> DataFrame:
@@ -131,7 +136,7 @@ def read_visits(spark: SparkSession, target: str) -> DataFrame:
 # ---------------------------------------------------------------- live arrivals board
 
 
-def arrivals_board(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def arrivals_board(spark: SparkSession, landing: str, out: str, checkpoint: str, batch_bytes: int = BATCH_BYTES) -> None:
     """Arrivals per facility and clock hour, updated as files land.
 
     Redelivered visits are dropped by their id (the dedup state keeps every id,
@@ -139,7 +144,7 @@ def arrivals_board(spark: SparkSession, landing: str, out: str, checkpoint: str,
     watermark, a late visit still updates its hour. Each micro-batch writes
     the windows it changed with their new totals under its batch id.
     """
-    visits = _read_stream(spark, landing, "ed_visit", files_per_batch)
+    visits = _read_stream(spark, landing, "ed_visit", batch_bytes)
     acuity = trimmed_int("esi_acuity")
     counts = (
         visits.dropDuplicates(["ed_encounter_id"])
