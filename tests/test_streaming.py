@@ -87,3 +87,11 @@ def test_board_takes_a_delivery_in_many_files_as_one_batch(spark):
     land_in_files(spark, landing, "part-000", [visit(f"X{n}", "1", "2025-01-01 11:00", facility=f"F{n:02d}") for n in range(6)])
     ingest.arrivals_board(spark, f"{landing}/part-*", out, f"{base}/ckpt")
     assert batches_in(spark, out) == 1 and ingest.read_board(spark, out).count() == 6
+
+
+def test_visits_of_a_delivery_in_many_files_are_stored_as_one_batch(spark):
+    base = fresh_dir(spark, "visit-files-test")
+    landing, target = f"{base}/landing", f"{base}/visits"
+    land_in_files(spark, landing, "part-000", [visit(f"X{n}", "1", "2025-01-01 11:00") for n in range(6)])
+    ingest.ingest_visits(spark, f"{landing}/part-*", target, f"{base}/quarantine", f"{base}/ckpt")
+    assert batches_in(spark, target) == 1 and ingest.read_visits(spark, target).count() == 6
