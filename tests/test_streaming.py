@@ -95,3 +95,15 @@ def test_visits_of_a_delivery_in_many_files_are_stored_as_one_batch(spark):
     land_in_files(spark, landing, "part-000", [visit(f"X{n}", "1", "2025-01-01 11:00") for n in range(6)])
     ingest.ingest_visits(spark, f"{landing}/part-*", target, f"{base}/quarantine", f"{base}/ckpt")
     assert batches_in(spark, target) == 1 and ingest.read_visits(spark, target).count() == 6
+
+
+def test_bookings_of_a_delivery_in_many_files_are_applied_as_one_batch(spark):
+    base = fresh_dir(spark, "booking-files-test")
+    landing, target, quarantine = (f"{base}/{x}" for x in ("landing", "bookings", "quarantine"))
+    rows = [dict(appt_id=f"A{n}", patient_id="P1", clinic_id="C1", facility_id="F01", provider_id="D1", payer_id="PY01",
+                 appt_type_id="AT1", scheduled_dt=ts("2025-01-01 08:00"), appt_dt=ts("2025-02-03 09:00"), status="Maybe",
+                 planned_duration_min=15, change_seq=n, changed_at=ts("2025-01-01 08:00")) for n in range(6)]
+    land_in_files(spark, landing, "part-000", rows, "appointment")
+    clinics = spark.createDataFrame([("C1",)], "clinic_id string")
+    ingest.ingest_bookings(spark, f"{landing}/part-*", clinics, target, quarantine, f"{base}/ckpt")
+    assert batches_in(spark, quarantine) == 1 and ingest.latest_attempts(spark.read.parquet(quarantine)).count() == 6
