@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -72,6 +73,21 @@ def test_long_texts_are_counted_in_pieces(monkeypatch):
             assert (got[0].tolist(), got[1].tolist()) == (codes.tolist(), counts.tolist())
 
 
+def test_a_profile_counts_every_labelled_text(spark):
+    # made-up texts; those with the letter q have the highest hashes of their ids
+    ids = spark.range(2000).orderBy(F.pmod(F.xxhash64("id"), F.lit(2**31)).desc())
+    rows = [(r.id, "q" * 50 if n < 500 else "b", "x") for n, r in enumerate(ids.collect())]
+    profiles = language.profiles_of(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert profiles["x"][0] == ord("q") and ord("b") in profiles["x"]
+
+
+def test_the_low_score_is_that_of_all_texts():
+    scores = np.repeat([0.2, 0.5, 0.9], [3, 40, 157])
+    counts = pd.DataFrame({"score": [0.2, 0.5, 0.9], "count": [3, 40, 157]})
+    for share in (0.0, 0.01, 0.013, 0.2, 1.0):
+        assert np.isclose(language.low_score(counts, share), np.quantile(scores, share))
+
+
 def test_only_texts_in_a_known_language_are_kept(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
     rng = np.random.default_rng(6)

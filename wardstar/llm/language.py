@@ -12,20 +12,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstar.llm.columns import free_name
-from wardstar.llm.sampling import labelled_sample, not_in_fold
+from wardstar.llm.sampling import not_in_fold
 from wardstar.llm.text_bytes import use_text_batches
 
 PROFILE = 400  # n-grams in a profile and in a document's list
 PIECE = 500_000  # letters whose n-grams are counted at once
 EDGE = 1  # stands for the edge of a word; no letter has this code point
-SAMPLE = 1500  # labelled documents a language's profile is learned from, at most
 UNKNOWN = "und"
 LENGTHS = (5, 10, 20, 40, 80, 160, 320, 640, 1280, 10**9)  # characters of labelled texts that are scored
-SCORED = 300  # labelled documents of each language that are scored at these lengths, at most
 NEAR = 0.7  # of the score that 99 in 100 labelled texts reach, what a text in a known language reaches at least
 
 
@@ -66,26 +64,29 @@ def top_grams(codes: np.ndarray, counts: np.ndarray, keep: int = PROFILE) -> np.
     return codes[np.lexsort((codes, -counts))][:keep]
 
 
-def learn_profiles(sample: DataFrame) -> dict[str, np.ndarray]:
-    """A profile for each label of a bounded (text, label) sample. The counting is distributed;
-    each task sends its counts, and the sums of one language meet in one group."""
+def learn_profiles(labelled: DataFrame) -> dict[str, np.ndarray]:
+    """A profile for each label of (text, label) rows, from the n-grams of all their texts. The counting is
+    distributed: each task sends its sums, and only the profiles reach the driver."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         letters, totals = letter_table(), {}
         for rows in batches:
-            for text, label in zip(rows["text"], rows["label"]):
+            for label, texts in rows.dropna().groupby("label")["text"]:
                 mine = totals.setdefault(label, {})
-                for code, n in zip(*(x.tolist() for x in grams(text, letters))):
+                # no n-gram reaches across a line break, so texts joined by one have the n-grams that each has
+                for code, n in zip(*(x.tolist() for x in grams("\n".join(texts), letters))):
                     mine[code] = mine.get(code, 0) + n
         for label, mine in totals.items():
             yield pd.DataFrame({"label": label, "code": list(mine), "n": list(mine.values())})
 
-    counted = sample.select("text", F.col("label").cast("string").alias("label")).mapInPandas(
+    counted = labelled.select("text", F.col("label").cast("string").alias("label")).mapInPandas(
         count, "label string, code long, n long")
     sums = counted.groupBy("label", "code").agg(F.sum("n").alias("n"))
-    best = sums.groupBy("label").agg(F.slice(F.sort_array(F.collect_list(
-        F.struct((-F.col("n")).alias("n"), "code"))), 1, PROFILE).alias("top")).select("label", "top.code")
-    return {r["label"]: np.array(r["code"], dtype=np.int64) for r in best.collect()}
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("n"), "code"))
+    profiles: dict[str, list[int]] = {}
+    for row in sums.withColumn("place", place).filter(F.col("place") <= PROFILE).orderBy("label", "place").collect():
+        profiles.setdefault(row["label"], []).append(row["code"])
+    return {label: np.array(codes, dtype=np.int64) for label, codes in profiles.items()}
 
 
 def language_column(text: Column, profiles: dict[str, np.ndarray], least: np.ndarray | None = None) -> Column:
@@ -94,10 +95,10 @@ def language_column(text: Column, profiles: dict[str, np.ndarray], least: np.nda
     distance to the nearest profile over the greatest possible distance; ties go to the first language in
     code order. With ``least`` (a score for each length of the list), a text below it is ``und`` too."""
     names = sorted(profiles)
-    tables = []
-    for name in names:
-        order = np.argsort(profiles[name])
-        tables.append((profiles[name][order], order))
+    known = np.unique(np.concatenate([np.zeros(0, np.int64), *profiles.values()]))
+    places = np.full((len(names), len(known) + 1), -2 * PROFILE)  # of each known n-gram in each profile; the last is no n-gram
+    for own, name in zip(places, names):
+        own[np.searchsorted(known, profiles[name])] = np.arange(len(profiles[name]))
 
     def nearest(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         letters = letter_table()
@@ -107,11 +108,10 @@ def language_column(text: Column, profiles: dict[str, np.ndarray], least: np.nda
                 top = top_grams(*grams(value.as_py() or "", letters))
                 lang, score = UNKNOWN, 0.0
                 if len(top) and names:
-                    ranks = np.arange(len(top))
-                    away = []
-                    for codes, places in tables:
-                        at = np.minimum(np.searchsorted(codes, top), len(codes) - 1)
-                        away.append(np.where(codes[at] == top, np.abs(places[at] - ranks), PROFILE).sum())
+                    at = np.minimum(np.searchsorted(known, top), len(known) - 1)
+                    at = np.where(known[at] == top, at, len(known))
+                    # an n-gram that a profile lacks is further out of place than any other, which counts as PROFILE
+                    away = np.minimum(np.abs(places[:, at] - np.arange(len(top))), PROFILE).sum(axis=1)
                     best = int(np.argmin(away))
                     score = 1.0 - float(away[best]) / (PROFILE * len(top))
                     if least is None or score >= least[len(top)]:
@@ -127,27 +127,39 @@ def language_column(text: Column, profiles: dict[str, np.ndarray], least: np.nda
     return F.arrow_udf(nearest, "lang string, score double, grams int").asNondeterministic()(text)
 
 
-def least_scores(sample: DataFrame, profiles: dict[str, np.ndarray]) -> np.ndarray:
+def least_scores(texts: DataFrame, profiles: dict[str, np.ndarray]) -> np.ndarray:
     """For each length of a text's n-gram list, the score below which its language isn't a known one.
 
-    The texts of a bounded labelled sample are scored whole and cut to ``LENGTHS``, since short texts score
-    differently from long ones. Lengths within a factor of two share a bound; one that no labelled text
-    has takes the lowest of the others.
+    All labelled texts are scored whole and cut to ``LENGTHS``, since short texts score differently from long
+    ones. Lengths within a factor of two share a bound; one that no labelled text has takes the lowest of the
+    others. The driver gets the number of texts for each such group and score, to four decimals.
     """
-    pieces = sample.select(F.explode(F.array_distinct(F.array(
+    pieces = texts.select(F.explode(F.array_distinct(F.array(
         *[F.substring("text", 1, n) for n in LENGTHS]))).alias("text"))
-    scored = pieces.select(language_column(F.col("text"), profiles).alias("f")).select("f.grams", "f.score")
-    rows = np.array(scored.filter("grams > 0").collect(), dtype=float).reshape(-1, 2)
-    group = lambda sizes: np.log2(np.maximum(1, sizes)).astype(int)
-    bounds = {g: NEAR * np.quantile(rows[group(rows[:, 0]) == g, 1], 0.01) for g in np.unique(group(rows[:, 0]))}
-    return np.array([bounds.get(g, min(bounds.values(), default=0.0)) for g in group(np.arange(PROFILE + 1))])
+    scored = pieces.select(language_column(F.col("text"), profiles).alias("f")).filter("f.grams > 0")
+    group = F.length(F.bin("f.grams")) - 1  # the whole part of the binary logarithm
+    counts = scored.groupBy(group.alias("size"), F.round("f.score", 4).alias("score")).count().toPandas()
+    bounds = {size: NEAR * low_score(own.sort_values("score")) for size, own in counts.groupby("size")}
+    return np.array([bounds.get(max(1, n).bit_length() - 1, min(bounds.values(), default=0.0)) for n in range(PROFILE + 1)])
 
 
-def profiles_of(docs: DataFrame, eligible=None) -> dict[str, np.ndarray]:
-    """Profiles learned from documents that carry a language, at most ``SAMPLE`` for each."""
+def low_score(counts: pd.DataFrame, share: float = 0.01) -> float:
+    """The score that this share of texts is below, from the number of texts (count) at each rising score."""
+    at, ends = share * (counts["count"].sum() - 1), counts["count"].cumsum()
+    low, high = (counts["score"].iloc[np.searchsorted(ends, place, "right")] for place in (np.floor(at), np.ceil(at)))
+    return float(low + (at - np.floor(at)) * (high - low))
+
+
+def labelled_texts(docs: DataFrame, eligible=None) -> DataFrame:
+    """(text, label) of every document that carries a language."""
     use_text_batches(docs.sparkSession)
-    labels = docs.select("doc_id", F.col("lang").alias("label"))
-    return learn_profiles(labelled_sample(docs, labels, SAMPLE, eligible))
+    rows = docs if eligible is None else docs.filter(eligible(F.col("doc_id")))
+    return rows.filter(F.col("lang").isNotNull()).select("text", F.col("lang").alias("label"))
+
+
+def profiles_of(docs: DataFrame, eligible=None) -> dict[str, np.ndarray]:
+    """Profiles learned from all documents that carry a language."""
+    return learn_profiles(labelled_texts(docs, eligible))
 
 
 def identify_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -164,8 +176,7 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents in one of the languages that ``docs`` has labels for: text with letters, and about as
     near to a profile as labelled texts of its length are. Columns and their order stay, and so do repeated ids."""
     profiles = profiles_of(docs)
-    labels = docs.select("doc_id", F.col("lang").alias("label"))
-    least = least_scores(labelled_sample(docs, labels, SCORED), profiles)
+    least = least_scores(labelled_texts(docs), profiles)
     found = free_name(docs, "_found")
     return docs.withColumn(found, language_column(F.col("text"), profiles, least)).filter(
         F.col(found).lang != UNKNOWN).select(*docs.columns)
