@@ -15,7 +15,7 @@ from wardstar.operators.measures import visit_rows
 from wardstar.plans import loads, patients
 from wardstar.session import fresh_dir
 from wardstar.sources import tables as TB
-from wardstar.sources.curve import write_on_curve
+from wardstar.sources.curve import range_number, write_on_curve
 from wardstar.sources.extracts import Extracts
 from wardstar.sources.indexed import IndexedTable, apply_logged
 
@@ -47,6 +47,14 @@ def indexed_stays(spark, feed):
                         unlogged=("extracted_at",), buckets=8)
 
 
+def test_range_number_counts_the_cuts_that_a_value_has_reached(spark):
+    cuts = sorted([5] * 20 + list(range(-10, 33)))
+    values = [None, -11, -10, 4, 5, 6, 31, 32, 99]
+    rows = spark.createDataFrame([(v,) for v in values], "v long")
+    got = [tuple(r) for r in rows.select("v", range_number(F.col("v"), cuts), range_number(F.col("v"), None)).collect()]
+    assert got == [(v, 0 if v is None else sum(v >= c for c in cuts), 0) for v in values]
+
+
 def test_small_batch_is_logged_and_leaves_other_months_and_buckets(spark):
     first = raw(spark, "encounter", [stay(f"E{i}", "P1", f"2025-{i % 6 + 1:02d}-03 08:00", seq=i + 1) for i in range(40)])
     table = indexed_stays(spark, first)

@@ -20,6 +20,14 @@ def in_order(column: str, kind: str) -> Column:
     return F.unix_date(column).cast("long") if kind == "date" else F.col(column).cast("long")
 
 
+def range_number(number: Column, cuts: list[int] | None) -> Column:
+    """How many of the ``2**BITS - 1`` rising cuts a number has reached, found by halving; 0 for null."""
+    if not cuts:
+        return F.lit(0).cast("long")
+    bounds, steps = F.lit(cuts).cast("array<long>"), F.lit([2**bit for bit in reversed(range(BITS))])
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(number >= F.get(bounds, n + step - 1), n + step).otherwise(n)).cast("long")
+
+
 def curve_position(rows: DataFrame, columns: tuple[str, ...]) -> Column:
     """The place of a row on the curve through ``columns`` (texts, dates, whole numbers or flags; at most ten).
 
@@ -30,9 +38,7 @@ def curve_position(rows: DataFrame, columns: tuple[str, ...]) -> Column:
     bounds = rows.agg(*[F.percentile_approx(in_order(c, kinds[c]), shares).alias(f"c{i}") for i, c in enumerate(columns)]).first()
     place = F.lit(0).cast("long")
     for i, column in enumerate(columns):
-        cuts = F.array(*map(F.lit, bounds[i] or [])).cast("array<long>")
-        number = in_order(column, kinds[column])
-        part = F.coalesce(F.aggregate(cuts, F.lit(0).cast("long"), lambda n, cut: n + (number >= cut).cast("long")), F.lit(0))
+        part = range_number(in_order(column, kinds[column]), bounds[i])
         for bit in range(BITS):
             place = place.bitwiseOR(F.shiftleft(F.shiftright(part, bit).bitwiseAND(F.lit(1)), bit * len(columns) + i))
     return place
