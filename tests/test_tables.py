@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rows import raw, stay, ts
 from wardstar.functions import month_str
+from wardstar.plans.loads import _batches
 from wardstar.session import fresh_dir
 from wardstar.sources import maintenance as M
 from wardstar.sources import tables as TB
@@ -69,6 +70,25 @@ def test_upsert_moves_a_months_only_row_and_ignores_older_changes(spark):
     assert snapshot(spark, target) == [("B", 5, "2025-02")]
 
 
+def test_months_that_several_upserts_wrote_are_read_in_one_scan(spark):
+    target = f"{fresh_dir(spark, 'upsert-scan')}/t"
+    for month in (1, 2, 3):
+        upsert_stays(spark, target, raw(spark, "encounter", [stay(f"E{month}", "P1", f"2025-0{month}-10 08:00", seq=month)]))
+    plan = stored(spark, target)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1
+    assert snapshot(spark, target) == [(f"E{m}", m, f"2025-0{m}") for m in (1, 2, 3)]
+
+
+def test_a_feed_is_split_so_that_each_batch_reads_only_its_own_files(spark):
+    days = ["2025-01-01 00:00", "2025-02-28 23:59", "2025-03-31 23:59", "2025-04-01 00:00"]
+    feed = raw(spark, "encounter", [stay(f"E{i}", "P1", "2025-01-01 08:00", seq=i, extracted_at=ts(d)) for i, d in enumerate(days)])
+    seqs = lambda period: {p: sorted(r.record_seq for r in b.collect()) for p, b in _batches(feed, "extracted_at", period).items()}
+    assert seqs("quarter") == {"2025-01": [0, 1, 2], "2025-04": [3]}
+    assert seqs("month") == {"2025-01": [0], "2025-02": [1], "2025-03": [2], "2025-04": [3]}
+    files = [set(b.inputFiles()) for b in _batches(feed, "extracted_at", "month").values()]
+    assert len(set.union(*files)) == sum(map(len, files))
+
+
 def test_maintenance_merges_files_and_deletes_what_no_kept_version_uses(spark):
     target = f"{fresh_dir(spark, 'maintain')}/t"
     schema = raw(spark, "encounter", []).withColumn("admit_month", F.lit("")).schema

@@ -27,20 +27,16 @@ from wardstar.sources.maintenance import maintain, versions
 from wardstar.sources.writers import read_table, schema_with_month, write_clustered, write_plain
 
 
-def _batches_by_quarter(df: DataFrame, ts: str) -> list[DataFrame]:
-    """The feed split into extraction quarters, oldest first.
+def _batches(df: DataFrame, ts: str, period: str) -> dict[str, DataFrame]:
+    """The feed split by the quarter or month of ``ts``, oldest first, by the first month of each.
 
-    Each batch is a range predicate on the extraction time, which reaches the
-    Parquet scan so row groups outside the quarter are skipped.
+    The feed is dealt into one folder per period first, so that it is read once and not for every batch.
     """
-    starts = [r[0] for r in df.select(F.date_trunc("quarter", ts).cast("date").alias("q")).distinct()
-              .orderBy("q").collect()]
-    batches = []
-    for q in starts:
-        lo = F.lit(q).cast("timestamp_ntz")
-        hi = F.add_months(F.lit(q), 3).cast("timestamp_ntz")
-        batches.append(df.filter((F.col(ts) >= lo) & (F.col(ts) < hi)))
-    return batches
+    spark, staged = df.sparkSession, fresh_dir(df.sparkSession, "feed")
+    df.filter(F.col(ts).isNotNull()).withColumn("feed_period", month_str(F.date_trunc(period, ts))).write.partitionBy(
+        "feed_period").parquet(staged)
+    return {p: read_table(spark, f"{staged}/feed_period={p}", df.schema)
+            for p in sorted(TB.written_months(spark, staged, df.schema, "feed_period"))}
 
 
 # ---------------------------------------------------------------- change feeds
@@ -54,7 +50,7 @@ def upsert_encounter_changes(spark: SparkSession, root: str) -> DataFrame:
     """Apply the stay change feed quarter by quarter; the greatest record_seq per stay wins."""
     feed = Warehouse(spark, root).raw["encounter"]
     target = f"{fresh_dir(spark, 'stays')}/stays"
-    for batch in _batches_by_quarter(feed, "extracted_at"):
+    for batch in _batches(feed, "extracted_at", "quarter").values():
         TB.upsert(spark, target, batch, rtrim("encounter_id"), "encounter_id", "record_seq",
                   lambda: month_str("admit_dt"), "admit_month", "admit_dt", ("facility_id",))
     schema = feed.withColumn("admit_month", F.lit("")).schema
@@ -83,7 +79,7 @@ def upsert_appointment_changes(spark: SparkSession, root: str) -> DataFrame:
     """Apply the booking change feed quarter by quarter; reschedules move a booking to its new month."""
     feed = canonical_bookings(Warehouse(spark, root).raw["appointment"])
     target = f"{fresh_dir(spark, 'bookings')}/bookings"
-    for batch in _batches_by_quarter(feed, "changed_at"):
+    for batch in _batches(feed, "changed_at", "quarter").values():
         TB.upsert(spark, target, batch, F.col("appt_id"), "appt_id", "change_seq",
                   lambda: month_str("appt_dt"), "appt_month", "appt_dt", ("clinic_id",))
     schema = feed.withColumn("appt_month", F.lit("")).schema

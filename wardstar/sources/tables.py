@@ -13,6 +13,7 @@ list of affected month keys pass through the driver.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from wardstar.operators.current import latest_by
 from wardstar.session import fresh_dir
 from wardstar.sources.writers import read_table, write_clustered
 
@@ -30,6 +30,31 @@ WRITTEN_HERE: set[str] = set()
 
 MANIFEST_SCHEMA = "seq long, month string, path string, base string"
 
+# Version folders are named like a partition column, so that one scan can read months of several.
+VERSION = "stored_version="
+
+
+def new_version(target: str) -> str:
+    """A new folder for rows of a copy-on-write table, which this process may delete later."""
+    base = f"{target}/data/{VERSION}v{uuid.uuid4().hex}"
+    WRITTEN_HERE.add(base)
+    return base
+
+
+def write_manifest(spark: SparkSession, target: str, name: str, rows: list[tuple]) -> None:
+    """Add a manifest of (seq, month, path, base), one JSON object per line; a table without rows has one without a month."""
+    WRITTEN_HERE.add(f"{target}/manifest/{name}")
+    fields = [f.split()[0] for f in MANIFEST_SCHEMA.split(", ")]
+    lines = "\n".join(json.dumps(dict(zip(fields, row))) for row in rows)
+    spark.range(0, 1, 1, 1).select(F.lit(lines)).write.mode("errorifexists").text(f"{target}/manifest/{name}")
+
+
+def written_months(spark: SparkSession, base: str, schema: T.StructType, month_col: str) -> set[str]:
+    """The months that a version folder holds, by the names of its files."""
+    files = spark.read.schema(schema).parquet(base).inputFiles()
+    folders = {name.rsplit("/", 2)[1] for name in files}
+    return {f.split("=", 1)[1] for f in folders if f.startswith(f"{month_col}=")} - {"__HIVE_DEFAULT_PARTITION__"}
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
@@ -69,13 +94,15 @@ def read_current(spark: SparkSession, target: str, schema: T.StructType) -> Data
 
 
 def read_months(spark: SparkSession, rows: list, schema: T.StructType) -> DataFrame:
-    """The contents that rows of a manifest name."""
-    by_base: dict[str, list[str]] = {}
+    """The contents that rows of a manifest name: one scan, however many versions wrote them."""
+    by_root: dict[str, list[str]] = {}
     for r in rows:
-        by_base.setdefault(r.base, []).append(r.path)
-    parts = [spark.read.schema(schema).option("basePath", base).parquet(*paths) for base, paths in by_base.items()]
+        parent, name = r.base.rsplit("/", 1)
+        by_root.setdefault(parent if name.startswith(VERSION) else r.base, []).append(r.path)
+    parts = [spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.names)
+             for root, paths in by_root.items()]
     if not parts:
-        return spark.createDataFrame([], schema)
+        return spark.range(1).filter(F.lit(False)).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -91,16 +118,13 @@ def commit_months(spark: SparkSession, target: str, rows: DataFrame, month_col:
     month without rows leaves the manifest.
     """
     seq, current = newest_manifest(spark, target)
-    base = f"{target}/data/{uuid.uuid4().hex}"
-    WRITTEN_HERE.update((base, f"{target}/manifest/{seq + 1:012d}"))
+    base = new_version(target)
     write_clustered(rows, base, date_col, sort_by, month_col=month_col, mode="errorifexists")
-    written = set(month_keys(spark.read.parquet(base), month_col)) if table_exists(spark, base) else set()
+    written = written_months(spark, base, rows.schema, month_col)
     touched = set(months) | written
-    entries = [(r.month, r.path, r.base) for r in current if r.month not in touched]
-    entries += [(m, f"{base}/{month_col}={m}", base) for m in sorted(written)]
-    manifest = [(seq + 1, m, p, b) for m, p, b in entries] or [(seq + 1, None, None, None)]
-    spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-        f"{target}/manifest/{seq + 1:012d}")
+    entries = [(seq + 1, r.month, r.path, r.base) for r in current if r.month not in touched]
+    entries += [(seq + 1, m, f"{base}/{month_col}={m}", base) for m in sorted(written)]
+    write_manifest(spark, target, f"{seq + 1:012d}", entries or [(seq + 1, None, None, None)])
 
 
 def recent_rows(stored: DataFrame, ts: str, lookback_days: float, month_col: str) -> Callable[[DataFrame], DataFrame]:
@@ -156,22 +180,28 @@ def upsert(spark: SparkSession, target: str, changes: DataFrame, key: Column, ke
     get a new version; a row whose month changed leaves its old month.
     Returns the number of changes applied.
     """
-    winners = latest_by(changes, key, seq, key_name).withColumn(month_col, month_of())
-    stored = read_current(spark, target, winners.schema)
-    index = stored.select(key_name, F.col(seq).alias("_old_seq"), F.col(month_col).alias("_old_month"))
+    # The rows of a batch often lie together in one file: dealt out by sequence, all tasks look for the newest.
+    others = [c for c in changes.columns if c != key_name]
+    winners = changes.repartition(F.col(seq)).groupBy(key.alias(key_name)).agg(
+        F.max_by(F.struct(*others), seq).alias("_newest")).select(key_name, "_newest.*").withColumn(month_col, month_of())
+    current = newest_manifest(spark, target)[1]
+    # The stored keys grow with the table, and a batch with the feed: both are shuffled, never sent to the driver.
+    index = read_months(spark, current, winners.schema).select(
+        key_name, F.col(seq).alias("_old_seq"), F.col(month_col).alias("_old_month")).hint("merge")
     applied = winners.join(index, key_name, "left").filter(
         F.col("_old_seq").isNull() | (F.col(seq) > F.col("_old_seq")))
     stage = fresh_dir(spark, "changes")
     applied.write.mode("errorifexists").parquet(stage)
     applied = read_table(spark, stage, applied.schema)
-    n = applied.count()
-    if n == 0:
+    moves = applied.groupBy(month_col, "_old_month").count().collect()
+    if not moves:
         return 0
-    months = sorted(set(month_keys(applied, month_col)) | set(month_keys(applied, "_old_month")))
-    kept = stored.filter(F.col(month_col).isin(months)).join(applied.select(key_name), key_name, "left_anti")
-    rows = kept.unionByName(applied.drop("_old_seq", "_old_month").select(*stored.columns))
-    commit_months(spark, target, rows, month_col, date_col, sort_by, months)
-    return n
+    months = {m for r in moves for m in (r[month_col], r["_old_month"]) if m is not None}
+    stored = read_months(spark, [r for r in current if r.month in months], winners.schema)
+    kept = stored.join(applied.select(key_name).hint("shuffle_hash"), key_name, "left_anti")
+    rows = kept.select(*winners.columns).unionByName(applied.select(*winners.columns))
+    commit_months(spark, target, rows, month_col, date_col, sort_by, sorted(months))
+    return sum(r["count"] for r in moves)
 
 
 def replace_snapshot(spark: SparkSession, target: str, rows: DataFrame, date_col: str, start: str, end: str,
