@@ -89,6 +89,24 @@ def test_a_feed_is_split_so_that_each_batch_reads_only_its_own_files(spark):
     assert len(set.union(*files)) == sum(map(len, files))
 
 
+def test_maintenance_merges_months_of_several_versions_together(spark):
+    target = f"{fresh_dir(spark, 'maintain-together')}/t"
+    schema = raw(spark, "encounter", []).withColumn("admit_month", F.lit("")).schema
+    rows = raw(spark, "encounter", [stay(f"E{i}", "P1", f"2025-0{1 + i % 3}-10 08:00", seq=i) for i in range(12)]).withColumn(
+        "admit_month", month_str("admit_dt"))
+    for month in ("2025-01", "2025-02", "2025-03"):  # each in a version of its own, in several files
+        base = TB.new_version(target)
+        rows.filter(F.col("admit_month") == month).repartition(3).write.partitionBy("admit_month").parquet(base)
+        number, known = TB.newest_manifest(spark, target)
+        TB.write_manifest(spark, target, f"{number + 1:012d}", [
+            *[(number + 1, r.month, r.path, r.base) for r in known], (number + 1, month, f"{base}/admit_month={month}", base)])
+    before = snapshot(spark, target)
+    assert M.maintain(spark, target, schema, "admit_month", ("admit_dt",), keep=1) == []
+    kept = versions(spark, target)[3][1]
+    assert snapshot(spark, target) == before and len({r.base for r in kept}) == 1
+    assert M.files_by_month(TB.read_months(spark, kept, schema), "admit_month") == {r.month: (1, 1) for r in kept}
+
+
 def test_maintenance_merges_files_and_deletes_what_no_kept_version_uses(spark):
     target = f"{fresh_dir(spark, 'maintain')}/t"
     schema = raw(spark, "encounter", []).withColumn("admit_month", F.lit("")).schema

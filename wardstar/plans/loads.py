@@ -88,13 +88,10 @@ def upsert_appointment_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def compact_and_expire_versions(spark: SparkSession, root: str) -> DataFrame:
     """Apply the booking feed month by month, keep the last three versions in merged files, and count each one's bookings."""
-    feed = canonical_bookings(Warehouse(spark, root).raw["appointment"]).withColumn("changed_month", month_str("changed_at"))
-    schema = feed.drop("changed_month").withColumn("appt_month", F.lit("")).schema
+    feed = canonical_bookings(Warehouse(spark, root).raw["appointment"])
+    schema = feed.withColumn("appt_month", F.lit("")).schema
     target, batch_of = f"{fresh_dir(spark, 'bookings')}/bookings", {}
-    for month in [r[0] for r in feed.select("changed_month").distinct().orderBy("changed_month").collect()]:
-        start = F.to_date(F.lit(f"{month}-01"))
-        batch = feed.drop("changed_month").filter((F.col("changed_at") >= start.cast("timestamp_ntz"))
-                                                  & (F.col("changed_at") < F.add_months(start, 1).cast("timestamp_ntz")))
+    for month, batch in _batches(feed, "changed_at", "month").items():
         TB.upsert(spark, target, batch, F.col("appt_id"), "appt_id", "change_seq", lambda: month_str("appt_dt"), "appt_month",
                   "appt_dt", ("clinic_id",))
         batch_of[TB.current_number(spark, target)] = month

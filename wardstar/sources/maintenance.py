@@ -8,13 +8,11 @@ lifecycle rule of the store. Run it while no job reads the table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardstar.sources.tables import MANIFEST_SCHEMA, WRITTEN_HERE, read_months
+from wardstar.sources.tables import MANIFEST_SCHEMA, WRITTEN_HERE, new_version, read_months, write_manifest
 
 FILE_BYTES = 128 * 2**20  # a file of a merged month holds about this much
 
@@ -39,6 +37,24 @@ def files_by_month(rows: DataFrame, month_col: str) -> dict[str, tuple[int, int]
     return {r[month_col]: (r.files, r.needed) for r in counts.collect()}
 
 
+def merge_files(spark: SparkSession, target: str, months: dict, schema: T.StructType, month_col: str,
+                sort_by: tuple[str, ...]) -> dict[str, tuple[str, str]]:
+    """Write months that lie in too many files again, all in one job; returns the new path and base of each old path."""
+    if not months:
+        return {}
+    counts = files_by_month(read_months(spark, list(months.values()), schema), month_col)
+    needed = {month: need for month, (files, need) in counts.items() if files > need}
+    if not needed:
+        return {}
+    base = new_version(target)
+    files = F.create_map(*[F.lit(x) for item in sorted(needed.items()) for x in item])[F.col(month_col)]
+    rows = read_months(spark, [months[m] for m in sorted(needed)], schema)
+    # rows of one month go to as many tasks as it needs files
+    rows.repartition(sum(needed.values()), month_col, F.pmod(F.xxhash64(*sort_by), files)).sortWithinPartitions(
+        month_col, *sort_by).write.partitionBy(month_col).parquet(base)
+    return {months[m].path: (f"{base}/{month_col}={m}", base) for m in needed}
+
+
 def delete(spark: SparkSession, folder: str) -> None:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
@@ -52,28 +68,17 @@ def maintain(spark: SparkSession, target: str, schema: T.StructType, month_col:
     found = versions(spark, target)
     kept = dict(sorted(found.items())[-keep:])
     months = {r.path: r for _, rows in kept.values() for r in rows}
-    crowded = {}
-    for base in {r.base for r in months.values()}:
-        own = {r.month: r for r in months.values() if r.base == base}
-        for month, (files, needed) in files_by_month(read_months(spark, list(own.values()), schema), month_col).items():
-            if files > needed:
-                crowded[own[month].path] = needed
-    if crowded:
-        base = f"{target}/data/{uuid.uuid4().hex}"
-        WRITTEN_HERE.add(base)
-        moved = {}
-        for number, (path, needed) in enumerate(sorted(crowded.items())):
-            old = months[path]
-            own = f"{base}/{number}"
-            rows = read_months(spark, [old], schema)
-            rows.repartition(needed).sortWithinPartitions(*sort_by).write.partitionBy(month_col).parquet(own)
-            moved[path] = (f"{own}/{month_col}={old.month}", own)
+    moved: dict[str, tuple[str, str]] = {}
+    seen: set[str] = set()
+    for _, rows in kept.values():  # a version holds a month once, so its new folders can be counted and merged together
+        own = {r.month: r for r in rows if r.path not in seen}
+        seen.update(r.path for r in own.values())
+        moved |= merge_files(spark, target, own, schema, month_col, sort_by)
+    if moved:
         for number, (name, rows) in kept.items():
             turn = int(name.split("-")[1]) + 1 if "-" in name else 1
-            fresh = f"{number:012d}-{turn:04d}"
             rows = [(r.seq, r.month, *moved.get(r.path, (r.path, r.base))) for r in rows] or [(number, None, None, None)]
-            WRITTEN_HERE.add(f"{target}/manifest/{fresh}")
-            spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.json(f"{target}/manifest/{fresh}")
+            write_manifest(spark, target, f"{number:012d}-{turn:04d}", rows)
         kept = dict(sorted(versions(spark, target).items())[-keep:])
     names = {name for name, _ in kept.values()}
     used = {r.path for _, rows in kept.values() for r in rows}
