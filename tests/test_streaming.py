@@ -107,3 +107,10 @@ def test_bookings_of_a_delivery_in_many_files_are_applied_as_one_batch(spark):
     clinics = spark.createDataFrame([("C1",)], "clinic_id string")
     ingest.ingest_bookings(spark, f"{landing}/part-*", clinics, target, quarantine, f"{base}/ckpt")
     assert batches_in(spark, quarantine) == 1 and ingest.latest_attempts(spark.read.parquet(quarantine)).count() == 6
+
+
+def test_ids_of_stored_visits_are_not_broadcast(spark):
+    new, stored = (raw(spark, "ed_visit", [visit(x, "1", "2025-01-01 11:00") for x in ids]) for ids in (["X1", "X2"], ["X1"]))
+    found = ingest.not_stored(new, stored)
+    assert [r.ed_encounter_id for r in found.collect()] == ["X2"]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

@@ -99,6 +99,11 @@ VISIT_COLUMNS = ["ed_encounter_id", "patient_id", "facility_id", "arrival_dt", "
                  "disposition", "esi_acuity"]
 
 
+def not_stored(visits: DataFrame, stored: DataFrame) -> DataFrame:
+    """Visits without a stored row. Stored ids grow with the table, so they are shuffled and never broadcast."""
+    return visits.join(stored.select("ed_encounter_id").hint("merge"), "ed_encounter_id", "left_anti")
+
+
 def ingest_visits(spark: SparkSession, landing: str, target: str, quarantine: str, checkpoint: str,
                   batch_bytes: int = BATCH_BYTES) -> None:
     """Keep the first application of each visit; bad acuity goes to quarantine.
@@ -121,9 +126,10 @@ def ingest_visits(spark: SparkSession, landing: str, target: str, quarantine: st
         first = first.withColumn("patient_id", rtrim("patient_id")).withColumn("arrival_date", F.to_date("arrival_dt"))
         if table_exists(session, target):
             earlier = latest_attempts(session.read.parquet(target)).filter(F.col("batch_id") < batch_id)
-            days = first.agg(F.min("arrival_date").alias("first"), F.max("arrival_date").alias("last")).first()
+            day = F.to_date("arrival_dt")
+            days = ok.agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
             same_days = earlier.filter(F.col("arrival_date").between(F.lit(days["first"]), F.lit(days["last"])))
-            first = first.join(same_days.select("ed_encounter_id"), "ed_encounter_id", "left_anti")
+            first = not_stored(first, same_days)
         first.select(*VISIT_COLUMNS).write.mode("errorifexists").parquet(_attempt_path(target, batch_id))
 
     _run(_read_stream(spark, landing, "ed_visit", batch_bytes).writeStream.foreachBatch(apply), checkpoint)
