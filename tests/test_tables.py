@@ -79,6 +79,12 @@ def test_months_that_several_upserts_wrote_are_read_in_one_scan(spark):
     assert snapshot(spark, target) == [(f"E{m}", m, f"2025-0{m}") for m in (1, 2, 3)]
 
 
+def test_a_batch_is_shuffled_once_to_find_its_newest_rows(spark):
+    newest = TB.newest_changes(raw(spark, "encounter", FEED), F.rtrim("encounter_id"), "encounter_id", "record_seq")
+    assert newest._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.encounter_id, r.record_seq) for r in newest.collect()) == [("A", 4), ("B", 5), ("C", 6)]
+
+
 def test_a_feed_is_split_so_that_each_batch_reads_only_its_own_files(spark):
     days = ["2025-01-01 00:00", "2025-02-28 23:59", "2025-03-31 23:59", "2025-04-01 00:00"]
     feed = raw(spark, "encounter", [stay(f"E{i}", "P1", "2025-01-01 08:00", seq=i, extracted_at=ts(d)) for i, d in enumerate(days)])

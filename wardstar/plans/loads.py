@@ -27,6 +27,11 @@ from wardstar.sources.maintenance import maintain, versions
 from wardstar.sources.writers import read_table, schema_with_month, write_clustered, write_plain
 
 
+def _dealt(batch: DataFrame, seq: str) -> DataFrame:
+    """The rows of a batch often lie together in one file: dealt out by sequence, all tasks look for the newest."""
+    return batch.repartition(F.col(seq))
+
+
 def _batches(df: DataFrame, ts: str, period: str) -> dict[str, DataFrame]:
     """The feed split by the quarter or month of ``ts``, oldest first, by the first month of each.
 
@@ -51,7 +56,7 @@ def upsert_encounter_changes(spark: SparkSession, root: str) -> DataFrame:
     feed = Warehouse(spark, root).raw["encounter"]
     target = f"{fresh_dir(spark, 'stays')}/stays"
     for batch in _batches(feed, "extracted_at", "quarter").values():
-        TB.upsert(spark, target, batch, rtrim("encounter_id"), "encounter_id", "record_seq",
+        TB.upsert(spark, target, _dealt(batch, "record_seq"), rtrim("encounter_id"), "encounter_id", "record_seq",
                   lambda: month_str("admit_dt"), "admit_month", "admit_dt", ("facility_id",))
     schema = feed.withColumn("admit_month", F.lit("")).schema
     return TB.read_current(spark, target, schema).select(*ENCOUNTER_UPSERT_COLUMNS)
@@ -80,7 +85,7 @@ def upsert_appointment_changes(spark: SparkSession, root: str) -> DataFrame:
     feed = canonical_bookings(Warehouse(spark, root).raw["appointment"])
     target = f"{fresh_dir(spark, 'bookings')}/bookings"
     for batch in _batches(feed, "changed_at", "quarter").values():
-        TB.upsert(spark, target, batch, F.col("appt_id"), "appt_id", "change_seq",
+        TB.upsert(spark, target, _dealt(batch, "change_seq"), F.col("appt_id"), "appt_id", "change_seq",
                   lambda: month_str("appt_dt"), "appt_month", "appt_dt", ("clinic_id",))
     schema = feed.withColumn("appt_month", F.lit("")).schema
     return TB.read_current(spark, target, schema).select(*APPOINTMENT_UPSERT_COLUMNS)
@@ -92,8 +97,8 @@ def compact_and_expire_versions(spark: SparkSession, root: str) -> DataFrame:
     schema = feed.withColumn("appt_month", F.lit("")).schema
     target, batch_of = f"{fresh_dir(spark, 'bookings')}/bookings", {}
     for month, batch in _batches(feed, "changed_at", "month").items():
-        TB.upsert(spark, target, batch, F.col("appt_id"), "appt_id", "change_seq", lambda: month_str("appt_dt"), "appt_month",
-                  "appt_dt", ("clinic_id",))
+        TB.upsert(spark, target, _dealt(batch, "change_seq"), F.col("appt_id"), "appt_id", "change_seq",
+                  lambda: month_str("appt_dt"), "appt_month", "appt_dt", ("clinic_id",))
         batch_of[TB.current_number(spark, target)] = month
     maintain(spark, target, schema, "appt_month", ("appt_dt", "clinic_id"))
     counts = [F.count_if(F.col("status") == status).alias(name) for status, name in

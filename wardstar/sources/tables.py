@@ -170,6 +170,13 @@ def load_incremental(spark: SparkSession, target: str, source: DataFrame, key: s
     return count
 
 
+def newest_changes(changes: DataFrame, key: Column, key_name: str, seq: str) -> DataFrame:
+    """The row of greatest ``seq`` per key. Each task first reduces its own rows, so they are shuffled only once."""
+    others = [c for c in changes.columns if c != key_name]
+    return changes.groupBy(key.alias(key_name)).agg(
+        F.max_by(F.struct(*others), seq).alias("_newest")).select(key_name, "_newest.*")
+
+
 def upsert(spark: SparkSession, target: str, changes: DataFrame, key: Column, key_name: str, seq: str,
            month_of: Callable[[], Column], month_col: str, date_col: str, sort_by: tuple[str, ...] = ()) -> int:
     """Apply a change batch so that the greatest ``seq`` per key wins, whatever the batch order.
@@ -180,10 +187,7 @@ def upsert(spark: SparkSession, target: str, changes: DataFrame, key: Column, ke
     get a new version; a row whose month changed leaves its old month.
     Returns the number of changes applied.
     """
-    # The rows of a batch often lie together in one file: dealt out by sequence, all tasks look for the newest.
-    others = [c for c in changes.columns if c != key_name]
-    winners = changes.repartition(F.col(seq)).groupBy(key.alias(key_name)).agg(
-        F.max_by(F.struct(*others), seq).alias("_newest")).select(key_name, "_newest.*").withColumn(month_col, month_of())
+    winners = newest_changes(changes, key, key_name, seq).withColumn(month_col, month_of())
     current = newest_manifest(spark, target)[1]
     # The stored keys grow with the table, and a batch with the feed: both are shuffled, never sent to the driver.
     index = read_months(spark, current, winners.schema).select(

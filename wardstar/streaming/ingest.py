@@ -13,7 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions import canonical, canonical_nospace, rtrim, trimmed_int
@@ -21,17 +21,14 @@ from wardstar.model import APPT_STATUSES, DISPOSITIONS, RAW_SCHEMAS
 from wardstar.sources.tables import table_exists, upsert
 
 
-# A micro-batch takes waiting files up to this size. Each batch also looks at what earlier ones stored, so the
-# number of batches must not grow with the number of files that a delivery is cut into.
-BATCH_BYTES = 2**30
+def _read_stream(spark: SparkSession, landing: str, table: str, batch_bytes: int | None) -> DataFrame:
+    """New files of a landing folder; a micro-batch takes all that wait, or as many as ``batch_bytes`` allows.
 
-
-def _read_stream(spark: SparkSession, landing: str, table: str, batch_bytes: int) -> DataFrame:
-    return (
-        spark.readStream.schema(RAW_SCHEMAS[table])
-        .option("maxBytesPerTrigger", batch_bytes)
-        .parquet(landing)
-    )
+    Each batch also reads and rewrites some of what earlier ones stored, so a delivery cut into a number of
+    batches that grows with its size would take time that grows with the square of it.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
+    return (reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)).parquet(landing)
 
 
 def _attempt_path(folder: str, batch_id: int) -> str:
@@ -53,6 +50,11 @@ def _run(stream_writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def _reasons(bad: dict[str, Column]) -> Column:
+    """The names of the conditions that hold; array_compact would take these rows out of generated code."""
+    return F.array_remove(F.array(*[F.when(cond, F.lit(name)).otherwise(F.lit("")) for name, cond in bad.items()]), "")
+
+
 # ---------------------------------------------------------------- bookings
 
 
@@ -61,16 +63,15 @@ def validate_bookings(batch: DataFrame, clinic_ids: DataFrame) -> DataFrame:
     clinics = clinic_ids.select(F.col("clinic_id").alias("_clinic")).distinct()
     checked = batch.withColumn("status", canonical_nospace("status", APPT_STATUSES)).join(
         clinics, F.col("clinic_id") == F.col("_clinic"), "left")
-    reasons = F.array_compact(F.array(
-        F.when(F.col("_clinic").isNull(), F.lit("clinic_id")),
-        F.when(~F.coalesce(F.col("planned_duration_min") > 0, F.lit(False)), F.lit("planned_duration_min")),
-        F.when(F.col("status").isNull(), F.lit("status")),
-    ))
-    return checked.withColumn("reasons", reasons).drop("_clinic")
+    return checked.withColumn("reasons", _reasons({
+        "clinic_id": F.col("_clinic").isNull(),
+        "planned_duration_min": ~F.coalesce(F.col("planned_duration_min") > 0, F.lit(False)),
+        "status": F.col("status").isNull(),
+    })).drop("_clinic")
 
 
 def ingest_bookings(spark: SparkSession, landing: str, clinic_ids: DataFrame, target: str, quarantine: str,
-                    checkpoint: str, batch_bytes: int = BATCH_BYTES) -> None:
+                    checkpoint: str, batch_bytes: int | None = None) -> None:
     """Validate each micro-batch of booking changes, quarantine bad rows, upsert the rest by change_seq."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -91,8 +92,7 @@ def validate_visits(batch: DataFrame) -> DataFrame:
     acuity = trimmed_int("esi_acuity")
     return batch.withColumn("esi_acuity", acuity).withColumn(
         "disposition", canonical("disposition", DISPOSITIONS)).withColumn(
-        "reasons", F.array_compact(F.array(
-            F.when(F.col("esi_acuity").isNull() | ~F.col("esi_acuity").between(1, 5), F.lit("esi_acuity")))))
+        "reasons", _reasons({"esi_acuity": F.col("esi_acuity").isNull() | ~F.col("esi_acuity").between(1, 5)}))
 
 
 VISIT_COLUMNS = ["ed_encounter_id", "patient_id", "facility_id", "arrival_dt", "arrival_date", "departure_dt",
@@ -105,7 +105,7 @@ def not_stored(visits: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def ingest_visits(spark: SparkSession, landing: str, target: str, quarantine: str, checkpoint: str,
-                  batch_bytes: int = BATCH_BYTES) -> None:
+                  batch_bytes: int | None = None) -> None:
     """Keep the first application of each visit; bad acuity goes to quarantine.
 
     A batch writes only visits whose key is not stored by an earlier batch, into
@@ -142,7 +142,7 @@ def read_visits(spark: SparkSession, target: str) -> DataFrame:
 # ---------------------------------------------------------------- live arrivals board
 
 
-def arrivals_board(spark: SparkSession, landing: str, out: str, checkpoint: str, batch_bytes: int = BATCH_BYTES) -> None:
+def arrivals_board(spark: SparkSession, landing: str, out: str, checkpoint: str, batch_bytes: int | None = None) -> None:
     """Arrivals per facility and clock hour, updated as files land.
 
     Redelivered visits are dropped by their id (the dedup state keeps every id,
