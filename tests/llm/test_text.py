@@ -39,6 +39,15 @@ def test_tokenize_keeps_other_columns_and_replaces_clashing_ones(texts):
     assert bpe.tokenize(texts.limit(0), bpe.read_ranks()).count() == 0
 
 
+def test_a_task_with_many_words_leaves_none_to_its_process():
+    ranks = bpe.read_ranks()
+    for count, kept in ((100, True), (bpe.KEPT_WORDS + 1, False)):
+        text = " ".join(f"{i:x}".translate(str.maketrans("0123456789", "ghijklmnop")) for i in range(count))  # made-up words
+        (found,) = bpe.round_trips(iter([pa.array([text])]), ranks)
+        assert found[0]["decoded"].as_py() == text.encode()
+        assert bool(bpe._encoders) == kept
+
+
 def test_decoding_skips_null_lists_and_unknown_ids(spark):
     ids = spark.sql("SELECT * FROM VALUES (1, array(1000000)), (2, CAST(NULL AS array<int>)) AS t(k, ids)")
     got = ids.select("k", bpe.decode_column(F.col("ids"), bpe.read_ranks()).alias("b")).collect()

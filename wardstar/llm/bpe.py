@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import chain, repeat
 
 import duckdb
@@ -27,11 +28,13 @@ from wardstar.llm.text_bytes import slices, use_text_batches
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SLICE = 3_000_000  # bytes of text encoded at once
+SLICE = 1_000_000  # bytes of text encoded at once
 BORDER = "\u2028"  # white space that texts hardly ever hold; those that do are split as a whole
 MERGED = 20_000  # words in one recursive query
+DECODED = 250_000  # ids decoded at once, unless one text has more
 STEPS = 64  # merges of a word in one recursive query; longer words go on in the next one
 KNOWN_WORDS, KNOWN_STRETCHES = 350_000, 220_000  # how many a process remembers before it starts afresh
+KEPT_WORDS = 100_000  # how many it may still remember when a task has ended
 
 # Rows of a word that can't merge any more leave with done = true. A pair's key holds its rank, the left token's
 # position and that token's size, from the high bits down, so the least key is the leftmost pair of lowest rank.
@@ -99,12 +102,13 @@ class Encoder:
     """Encodes texts with a merge table held in DuckDB. One lives in each Python process."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        rows = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t))
-                if t[:i] in ranks and t[i:] in ranks]
-        columns = [pa.array(c, pa.int32()) for c in (zip(*rows) if rows else ((), (), ()))]
+        rows = ((ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t))
+                if t[:i] in ranks and t[i:] in ranks)
+        first, second, merged = np.fromiter(chain.from_iterable(rows), dtype=np.int32).reshape(-1, 3).T.copy()
         self.db = connect()
-        self.db.register("given", pa.table(columns, names=["first", "second", "merged"]))
+        self.db.register("given", pa.table({"first": first, "second": second, "merged": merged}))
         self.db.execute("CREATE TABLE merges AS SELECT * FROM given")
+        self.db.unregister("given")
         self.whole = ranks
         self.of_byte = np.array([ranks.get(bytes([b]), -1) for b in range(256)], dtype=np.int32)
         self.split = regex.compile(PATTERN).findall
@@ -169,7 +173,7 @@ class Encoder:
         new = np.flatnonzero(codes == -2).tolist()
         if new:
             fresh = {stretches[i] for i in new}
-            plain = [p for p in fresh if p and not (p[0].isspace() or p[-1].isspace() or BORDER in p)]
+            plain = [p for p in fresh if p and p == p.strip() and BORDER not in p]
             known.update(dict.fromkeys(fresh, -1))
             known.update(zip(plain, self.learn([before + p for p in plain])))
             codes[new] = [known[stretches[i]] for i in new]
@@ -228,6 +232,18 @@ def encoder_of(ranks: dict[bytes, int]) -> Encoder:
     return _encoders[mark]
 
 
+@contextmanager
+def task_encoder(ranks: dict[bytes, int]) -> Iterator[Encoder]:
+    """The process's encoder for one task. Python processes outlive their tasks and do other work next, so an
+    encoder that has learned many words is given up with its database; a new one takes little time beside them."""
+    encoder = encoder_of(ranks)
+    try:
+        yield encoder
+    finally:
+        if len(encoder.words) > KEPT_WORDS:
+            _encoders.clear()
+
+
 def list_array(flat: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(flat, pa.int32()))
 
@@ -255,7 +271,7 @@ class Decoder:
         out, start = [b""] * len(lists), 0
         while start < len(lists):
             done = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, done + 1_000_000, side="right")))
+            stop = max(start + 1, int(np.searchsorted(ends, done + DECODED, side="right")))
             doc = np.repeat(np.arange(start, stop, dtype=np.int32), counts[start:stop])
             self.db.register("tokens", pa.table({"doc": doc, "pos": np.arange(len(doc), dtype=np.int32),
                                                  "token": flat[done : done + len(doc)]}))
@@ -270,8 +286,9 @@ def encode_column(text: Column, ranks: dict[bytes, int]) -> Column:
     """The token ids of a text; none for an empty or null text."""
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield encode_texts(texts, encoder_of(ranks))
+        with task_encoder(ranks) as encoder:
+            for texts in batches:
+                yield encode_texts(texts, encoder)
 
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
@@ -288,14 +305,21 @@ def decode_column(ids: Column, ranks: dict[bytes, int]) -> Column:
     return F.arrow_udf(decode, "binary").asNondeterministic()(ids)
 
 
+def round_trips(batches: Iterator[pa.Array], ranks: dict[bytes, int]) -> Iterator[pa.Array]:
+    """For each batch of texts, their ids and the bytes that these decode to."""
+    with task_encoder(ranks) as encoder:
+        decoder = Decoder(ranks)
+        for texts in batches:
+            ids = encode_texts(texts, encoder)
+            yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], names=["ids", "decoded"])
+            pa.default_memory_pool().release_unused()  # else what a large batch took stays with the process
+
+
 def round_trip_column(text: Column, ranks: dict[bytes, int]) -> Column:
     """struct(ids, decoded): a text's ids and the bytes they decode to, in one Python process."""
 
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = Decoder(ranks)
-        for texts in batches:
-            ids = encode_texts(texts, encoder_of(ranks))
-            yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], names=["ids", "decoded"])
+        yield from round_trips(batches, ranks)
 
     return F.arrow_udf(both, "ids array<int>, decoded binary").asNondeterministic()(text)
 
